@@ -10,6 +10,7 @@ from tagseries.functions.scalars import (
     format_ts,
     micros_between,
     ntz,
+    ntz_micros,
     parse_stamp,
     quote_literal,
     tag_from_formula,
@@ -27,6 +28,7 @@ __all__ = [
     "format_ts",
     "micros_between",
     "ntz",
+    "ntz_micros",
     "parse_stamp",
     "quote_literal",
     "tag_from_formula",

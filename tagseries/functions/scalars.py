@@ -66,14 +66,46 @@ def tag_from_formula(formula) -> Column:
     return F.when(F.length(trimmed) >= 10, F.replace(inner, F.lit("/"), F.lit("\\")))
 
 
+def ntz_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, from its date and time parts.
+
+    Built from parts because ``timestamp_diff`` and ``date_format`` read a
+    zone-less time through the session zone, which moves times that fall in a
+    daylight-saving gap.
+    """
+    c = _col(ts)
+    days = F.unix_date(F.to_date(c)).cast("long")
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long")
+    frac = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + frac
+
+
 def format_ts(c, style: str = "seconds") -> Column:
-    """Format a timestamp in one of ``TS_STYLES`` (or a raw pattern)."""
-    return F.date_format(_col(c), TS_STYLES.get(style, style))
+    """Format a ``timestamp_ntz`` as one of ``TS_STYLES``, independent of the session zone."""
+    t = _col(c)
+    d = F.to_date(t)
+    sec = F.extract(F.lit("SECOND"), t)
+    whole = F.floor(sec).cast("int")
+    millis = F.floor((sec - F.floor(sec)) * 1000).cast("int")
+    parts = {
+        "seconds": ("%04d-%02d-%02d %02d:%02d:%02d", [F.year(d), F.month(d), F.dayofmonth(d), F.hour(t),
+                                                     F.minute(t), whole]),
+        "millis": ("%04d-%02d-%02d %02d:%02d:%02d.%03d", [F.year(d), F.month(d), F.dayofmonth(d), F.hour(t),
+                                                          F.minute(t), whole, millis]),
+        "compact": ("%04d%02d%02d%02d%02d%02d", [F.year(d), F.month(d), F.dayofmonth(d), F.hour(t), F.minute(t),
+                                                  whole]),
+        "ddmmyy": ("%02d%02d%02d", [F.dayofmonth(d), F.month(d), F.pmod(F.year(d), F.lit(100))]),
+        "date": ("%04d-%02d-%02d", [F.year(d), F.month(d), F.dayofmonth(d)]),
+    }
+    if style not in parts:
+        return F.date_format(t, style)
+    fmt, cols = parts[style]
+    return F.when(t.isNotNull(), F.format_string(fmt, *cols))
 
 
 def micros_between(start, end) -> Column:
-    """Whole microseconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Whole microseconds from ``start`` to ``end`` (both ``timestamp_ntz``), zone-independent."""
+    return ntz_micros(end) - ntz_micros(start)
 
 
 def add_micros(ts, micros) -> Column:

@@ -99,7 +99,7 @@ def normalize(df: DataFrame, tag: str = "tag", value: str = "value", out: str =
     return (
         df.join(ranges, tag, "left")
         .withColumn(out, F.when(span != 0, (v - F.col("min_value")) / span))
-        .drop("min_value", "max_value")
+        .select(*df.columns, out)
     )
 
 

@@ -34,6 +34,14 @@ def open_filesystem(folder: str):
     return pafs.LocalFileSystem(), folder
 
 
+def path_exists(path: str) -> bool:
+    """True when a file or folder exists at ``path`` (local path or URI)."""
+    import pyarrow.fs as pafs
+
+    fs, p = open_filesystem(path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
+
+
 def _file_writer(folder: str, encoding: str, newline: str):
     def write(batches):
         import uuid

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagseries.functions.scalars import TS_STYLES
+from tagseries.functions.scalars import TS_STYLES, format_ts
 
 _NEEDS_QUOTES = r'[,"\r\n]'
 
@@ -27,7 +27,9 @@ def field_text(df: DataFrame, name: str, ts_style: str = "millis") -> Column:
     """Text of one column: timestamps in ``ts_style``, numbers and text via cast."""
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return format_ts(c, ts_style)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, TS_STYLES.get(ts_style, ts_style))
     if isinstance(dtype, T.StringType):
         return c
