@@ -72,3 +72,33 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one job run."""
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers, once per application.
+
+    The jobs that run Python on executors (file and workbook writers,
+    workbook decoding, the stateful change filter) call this. The package is
+    zipped on the driver and handed to ``addPyFile``, which distributes it
+    with the job; an installed copy on the workers works as well.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="tagseries-pkg-"), "tagseries.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagseries.session import ensure_checkpoint_dir
+from tagseries.session import ensure_checkpoint_dir, ship_package
 
 MANIFEST_SCHEMA = "file_name string, line_count long, byte_count long"
 
@@ -103,6 +103,7 @@ def write_named_files(lines: DataFrame, folder: str, order_by: list[Column] | No
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     placed = lines if prepartitioned else lines.repartition(n, "file_name")
     ordered = placed.sortWithinPartitions("file_name", *(order_by or []))

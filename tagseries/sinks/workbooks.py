@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagseries.session import ensure_checkpoint_dir
+from tagseries.session import ensure_checkpoint_dir, ship_package
 from tagseries.sinks.files import open_filesystem
 
 WORKBOOK_MANIFEST = "file_name string, sheets long, row_count long"
@@ -67,6 +67,7 @@ def write_workbooks(df: DataFrame, folder: str, file_col: str, sheet_col: str, c
     manifest ``file_name, sheets, row_count``.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    ship_package(df.sparkSession)
     keep = list(dict.fromkeys(columns + ([row_col] if row_col else []) + (sort_cols or [])))
     data = df.select(F.col(file_col).alias("_wb_file"), F.col(sheet_col).alias("_wb_sheet"),
                      F.lit(0).alias("_wb_marker"), *keep)

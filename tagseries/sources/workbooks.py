@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tagseries.session import ship_package
+
 CELLS_SCHEMA = "workbook string, sheet string, row_no long, names array<string>, cell_values array<string>"
 
 
@@ -42,6 +44,7 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None, glo
     and ``cells`` (map of header name to cell text). With ``sheet``, other
     sheets are not decoded and workbooks lacking it contribute nothing.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
     decoded = files.mapInPandas(_decoder(sheet), CELLS_SCHEMA)
     return decoded.select("workbook", "sheet", "row_no",

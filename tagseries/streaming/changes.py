@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tagseries.session import ship_package
 from tagseries.streaming.common import as_instant
 
 OUTPUT_SCHEMA = "ts timestamp_ntz, tag_name string, raw_value string"
@@ -78,6 +79,7 @@ def _change_filter(delay_ms: int):
 
 def stream_changes(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Change-only rows (``ts, tag_name, raw_value``) of a stream of samples, per tag across micro-batches."""
+    ship_package(stream.sparkSession)
     widened = f"{_delay_ms(delay) + 1} milliseconds"
     timed = stream.select("ts", "tag_name", "raw_value", as_instant("ts").alias("event_time"))
     return (timed.withWatermark("event_time", widened)
