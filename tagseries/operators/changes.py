@@ -6,12 +6,11 @@ values exactly and null-safely. This is what a historian's delta retrieval
 returns; here it runs on raw tables.
 
 Scale: one tag can hold a third of all rows, so the history is never grouped
-by tag alone. Rows are grouped by (tag, time bucket); ``lag`` runs inside each
-bucket. The first row of a bucket is compared with the last row of the tag's
-previous non-empty bucket, which comes from a small per-(tag, bucket)
-aggregate (partial aggregation first, then a window over one row per
-bucket). The per-bucket result joins back on (tag, bucket), the same keys the
-row window is partitioned by, so the sample rows are shuffled once.
+by tag alone. Rows are shuffled once by (tag, time bucket); one window pass
+gives every row the row before it in its bucket and the bucket's last value.
+Only the first row of each bucket (one row per tag and bucket, a small side)
+goes through a second window per tag, which hands it the last value of the
+tag's previous non-empty bucket.
 
 When the reduction restarts in every export window (each window fetched by
 its own request), the window itself is the bucket and no cross-bucket check
@@ -55,21 +54,19 @@ def changes(samples: DataFrame, tag: str = "tag_name", ts: str = "ts", value: st
     bucket_us = width_micros(bucket_seconds)
     bucketed = samples.withColumn("_chg_bucket", floor_div(micros_between(ntz(_EPOCH), F.col(ts)), bucket_us))
     keys = [tag, "_chg_bucket"]
-
-    # last row of every (tag, bucket) in (ts, value nulls first) order; struct
-    # ordering puts null fields first, matching the sort
-    last = bucketed.groupBy(*keys).agg(
-        F.max(F.struct(F.col(ts).alias("t"), F.col(value).alias("v"))).alias("_chg_last"))
-    per_tag = Window.partitionBy(tag).orderBy("_chg_bucket")
-    edges = last.select(
-        *keys, F.lag(F.struct(F.col("_chg_last")["v"].alias("v")), 1).over(per_tag).alias("_chg_before"))
-
     w = Window.partitionBy(*keys).orderBy(*_order(ts, value))
-    prev = F.coalesce(F.lag(F.struct(F.col(value).alias("v")), 1).over(w), F.col("_chg_before"))
-    keep = prev.isNull() | ~prev["v"].eqNullSafe(F.col(value))
-    return (
-        bucketed.join(edges, keys, "inner")
-        .withColumn("_chg_keep", keep)
-        .where("_chg_keep")
-        .select(*cols)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scanned = bucketed.select(
+        *cols, "_chg_bucket",
+        F.lag(F.struct(F.col(value).alias("v")), 1).over(w).alias("_chg_prev"),
+        F.last(F.struct(F.col(value).alias("v"))).over(whole).alias("_chg_last"),
     )
+    # rows after the first of their bucket: compare with the row before them
+    inner = scanned.where(F.col("_chg_prev").isNotNull()).where(~F.col("_chg_prev")["v"].eqNullSafe(F.col(value)))
+    # the first row of each bucket (one row per tag and bucket): compare with the
+    # last value of the tag's previous non-empty bucket
+    firsts = scanned.where(F.col("_chg_prev").isNull())
+    before = F.lag(F.col("_chg_last"), 1).over(Window.partitionBy(tag).orderBy("_chg_bucket"))
+    firsts = firsts.withColumn("_chg_before", before).where(
+        F.col("_chg_before").isNull() | ~F.col("_chg_before")["v"].eqNullSafe(F.col(value)))
+    return inner.select(*cols).unionByName(firsts.select(*cols))

@@ -42,13 +42,14 @@ def numbered_lines(lines: DataFrame, order_by: list[Column]) -> DataFrame:
                             .cast("long"))
 
 
-def write_window_files(rows: DataFrame, files: DataFrame, folder: str, columns: list[str],
+def write_window_files(rows: DataFrame, files: DataFrame | None, folder: str, columns: list[str],
                        order_by: list[str], dialect: str = "rfc4180", preamble: list[str] | None = None,
                        encoding: str = "utf-8", newline: str = "\r\n", prepartitioned: bool = False) -> DataFrame:
     """Write each window's rows into its file, files for empty windows included.
 
     ``rows`` has ``file_name`` and the ``columns``/``order_by`` columns;
-    ``files`` lists every file (``file_name``) to write. Lines are sorted by
+    ``files`` lists every file (``file_name``) to write, or is None when every
+    file has rows. Lines are sorted by
     ``order_by`` (nulls first). With ``preamble`` every file starts with
     those lines. Returns the writer's manifest.
     """
@@ -56,7 +57,7 @@ def write_window_files(rows: DataFrame, files: DataFrame, folder: str, columns:
     data = render_rows(rows, columns, dialect).select(
         "file_name", F.lit(1).alias("_section"), F.lit(0).alias("_pos"), *order_by, "line")
     if preamble:
-        pre = preamble_rows(files, preamble)
+        pre = preamble_rows(files if files is not None else rows.select("file_name").distinct(), preamble)
         for c in order_by:
             pre = pre.withColumn(c, F.lit(None).cast(data.schema[c].dataType))
         data = data.unionByName(pre.select(*data.columns))

@@ -330,3 +330,41 @@ SELECT ts, raw_value, tag_name FROM (
   WINDOW w AS (PARTITION BY tag_name ORDER BY ts, raw_value NULLS FIRST)
 ) WHERE rn = 1 OR prev IS DISTINCT FROM raw_value
 """
+
+
+def tag_history_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag and day: samples, changed values, numeric range and the share of non-numeric text.
+
+    Dead tags (few changes), noisy tags (a change on nearly every sample) and tags that
+    mostly carry text show up here before an export is planned. Changes restart each day.
+    """
+    history = _history(spark, folder).select("ts", "tag_name", "raw_value")
+    days = history.withColumn("day", F.to_date("ts"))
+    changed = changes(days, per="day").groupBy("tag_name", "day").agg(F.count(F.lit(1)).alias("changes"))
+    numbered = with_number(days)
+    text = F.col("raw_value").isNotNull() & F.col("value").isNull()
+    stats = numbered.groupBy("tag_name", "day").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.count(F.when(text, 1)).alias("_text"),
+    )
+    return stats.join(changed, ["tag_name", "day"], "left").select(
+        "tag_name", "day", F.col("samples").cast("long").alias("samples"),
+        F.coalesce("changes", F.lit(0)).cast("long").alias("changes"), "min_value", "max_value",
+        (F.col("_text") / F.col("samples")).alias("text_share"))
+
+
+TAG_HISTORY_DAILY_SUMMARY_SQL = f"""
+WITH d AS (SELECT tag_name, CAST(ts AS DATE) AS day, ts, raw_value, {NUMBER_SQL.format(c='raw_value')} AS value
+           FROM tag_history),
+     c AS (SELECT tag_name, day, count(*) AS changes FROM (
+             SELECT tag_name, day, raw_value, row_number() OVER w AS rn, lag(raw_value) OVER w AS prev FROM d
+             WINDOW w AS (PARTITION BY tag_name, day ORDER BY ts, raw_value NULLS FIRST))
+           WHERE rn = 1 OR prev IS DISTINCT FROM raw_value GROUP BY tag_name, day)
+SELECT d.tag_name, d.day, count(*) AS samples, any_value(c.changes) AS changes, min(value) AS min_value,
+       max(value) AS max_value,
+       count(*) FILTER (WHERE raw_value IS NOT NULL AND value IS NULL) / count(*) AS text_share
+FROM d JOIN c ON d.tag_name = c.tag_name AND d.day = c.day
+GROUP BY d.tag_name, d.day
+"""

@@ -107,3 +107,37 @@ LAB_CHILD_SAMPLE_EXTRACT_SQL = _extract_sql(
 CHUNK_NUMBERS_SQL = f"""
 SELECT dataitem_id, {_chunk_cols('created_at NULLS LAST, dataitem_id')} FROM lab_data_items
 """
+
+
+def _rfc_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN '' WHEN regexp_matches({c}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END")
+
+
+LAB_CHUNK_LINES_SQL = f"""
+WITH n AS ({LAB_REQUEST_EXTRACT_SQL})
+SELECT file_name, row_no - (chunk_no - 1) * {CHUNK_SIZE} + CASE WHEN chunk_no = 1 THEN 1 ELSE 0 END AS line_no,
+       {_rfc_sql('request_id')} || ',' || {_rfc_sql('department')} || ',' ||
+       coalesce(strftime(created_at, '%Y-%m-%d %H:%M:%S'), '') || ',' || {_rfc_sql('request_status')} || ',' ||
+       {_rfc_sql('requested_by')} || ',' || {_rfc_sql('description')} AS line
+FROM n
+UNION ALL
+SELECT DISTINCT file_name, CAST(1 AS BIGINT),
+       'request_id,department,created_at,request_status,requested_by,description'
+FROM n WHERE chunk_no = 1
+"""
+
+
+def _report_sql(table: str, extract_sql: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, chunk_no, any_value(file_name) AS file_name, count(*) AS row_count,
+       chunk_no = 1 AS has_header
+FROM ({extract_sql}) GROUP BY chunk_no"""
+
+
+LAB_EXTRACT_SQL = " UNION ALL ".join([
+    _report_sql("lab_requests", LAB_REQUEST_EXTRACT_SQL),
+    _report_sql("lab_samples", LAB_SAMPLE_EXTRACT_SQL),
+    _report_sql("lab_data_items", LAB_DATA_ITEM_EXTRACT_SQL),
+    _report_sql("lab_child_samples", LAB_CHILD_SAMPLE_EXTRACT_SQL),
+])

@@ -44,35 +44,48 @@ def _change_filter(delay_ms: int):
             b_ts, b_val, b_null = list(b_ts or []), list(b_val or []), list(b_null or [])
         else:
             has_last, last_value, last_null, b_ts, b_val, b_null = False, None, False, [], [], []
+        frames = [pd.DataFrame({"ts": pd.Series(b_ts, dtype="int64"), "value": pd.Series(b_val, dtype=object),
+                                "null": pd.Series(b_null, dtype=bool)})]
         for pdf in pdfs:
             micros = ((pd.to_datetime(pdf["ts"]) - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
-            b_ts.extend(micros.tolist())
-            b_val.extend(["" if v is None else v for v in pdf["raw_value"].where(pdf["raw_value"].notna(), None)])
-            b_null.extend(pdf["raw_value"].isna().tolist())
+            frames.append(pd.DataFrame({"ts": micros.to_numpy(), "value": pdf["raw_value"].fillna("").to_numpy(),
+                                        "null": pdf["raw_value"].isna().to_numpy()}))
         watermark = state.getCurrentWatermarkMs()
         limit_us = (watermark + 1) * 1000 if watermark > 0 else None
-        buf = pd.DataFrame({"ts": b_ts, "value": b_val, "null": b_null})
-        out = []
+        buf = pd.concat([f for f in frames if len(f)], ignore_index=True) if any(len(f) for f in frames) \
+            else frames[0]
+        out = None
         if limit_us is not None and len(buf):
             # nulls sort first among equal times
             buf = buf.sort_values(["ts", "null", "value"], ascending=[True, False, True], kind="stable")
             ready = buf[buf["ts"] <= limit_us]
             buf = buf[buf["ts"] > limit_us]
-            for ts_us, value, is_null in ready.itertuples(index=False, name=None):
-                same = has_last and (is_null == last_null) and (is_null or value == last_value)
-                if not same:
-                    out.append((ts_us, None if is_null else value))
-                has_last, last_value, last_null = True, (None if is_null else value), bool(is_null)
+            if len(ready):
+                # the value before each ready row, the first one compared with the last released value
+                vals = ready["value"].where(~ready["null"], None)
+                prev = vals.shift(1)
+                prev_null = ready["null"].shift(1, fill_value=last_null)
+                if has_last:
+                    prev.iloc[0] = last_value
+                same = (ready["null"] & prev_null) | (~ready["null"] & ~prev_null & (vals == prev))
+                if not has_last:
+                    same.iloc[0] = False
+                out = ready[~same.to_numpy()]
+                tail = ready.iloc[-1]
+                has_last, last_null = True, bool(tail["null"])
+                last_value = None if last_null else tail["value"]
         state.update((has_last, last_value, last_null, buf["ts"].tolist(), buf["value"].tolist(),
                       buf["null"].tolist()))
         if len(buf):
             first_ms = int(buf["ts"].min()) // 1000
             state.setTimeoutTimestamp(max(first_ms - 2, (watermark if watermark > 0 else 0) + 1))
-        if out:
-            frame = pd.DataFrame(out, columns=["us", "raw_value"])
-            frame["ts"] = epoch + pd.to_timedelta(frame["us"], unit="us")
-            frame["tag_name"] = tag
-            yield frame[["ts", "tag_name", "raw_value"]]
+        if out is not None and len(out):
+            frame = pd.DataFrame({
+                "ts": epoch + pd.to_timedelta(out["ts"].to_numpy(), unit="us"),
+                "tag_name": tag,
+                "raw_value": out["value"].where(~out["null"], None).to_numpy(),
+            })
+            yield frame
 
     return step
 

@@ -54,19 +54,20 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
             rows.unpersist()
 
     def _export_rows(spark, rows: DataFrame, batch_id: int) -> None:
-        windows = rows.select("window_start", "window_end").distinct().checkpoint(eager=True)
-        if windows.isEmpty():
+        # the closed windows of one micro-batch: a handful of rows, read as metadata
+        windows = [(r.window_start, r.window_end) for r in rows.select("window_start", "window_end").distinct()
+                   .collect()]
+        if not windows:
             return
         kept = changes(rows, per=["window_start"]).withColumn("value", to_number("raw_value"))
         kept = kept.withColumn("file_name", file_name_for("range"))
-        files = windows.select(file_name_for("range").alias("file_name"))
-        write_window_files(kept, files, folder, HISTORY_FILE_COLUMNS, ["tag_name", "ts", "raw_value"],
+        write_window_files(kept, None, folder, HISTORY_FILE_COLUMNS, ["tag_name", "ts", "raw_value"],
                            dialect="rfc4180")
         if rows_path:
             (kept.select("window_start", "window_end", "ts", "value", "tag_name")
              .write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}"))
-        new_log = windows.select(F.lit(export_type).alias("export_type"),
-                                 F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time"))
+        new_log = spark.createDataFrame([(export_type, s, e) for s, e in windows],
+                                        "export_type string, start_time timestamp_ntz, end_time timestamp_ntz")
         if path_exists(log_path):
             existing = spark.read.parquet(log_path).select(*LOG_COLUMNS)
             new_log = new_log.join(existing, LOG_COLUMNS, "left_anti")
