@@ -3,7 +3,9 @@
 Rows arrive out of order, so a tag's rows are buffered in its state until
 the watermark passes them; then they are released in (time, value nulls
 first) order and compared with the last released value, which the state
-keeps across micro-batches and restarts. The watermark delay is widened by
+keeps across micro-batches and restarts. State is keyed by a hash bucket of
+the tag, so each call handles many tags with vectorised pandas operations
+instead of paying a Python call per tag. The watermark delay is widened by
 one millisecond so that a row exactly ``delay`` behind the largest time seen
 still counts, and rows up to ``delay`` behind are released. Per call, a
 tag's memory is its buffered rows plus the micro-batch's rows for it, which
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -23,8 +26,9 @@ from tagseries.session import ship_package
 from tagseries.streaming.common import as_instant
 
 OUTPUT_SCHEMA = "ts timestamp_ntz, tag_name string, raw_value string"
-STATE_SCHEMA = ("has_last boolean, last_value string, last_null boolean, "
-                "buf_ts array<long>, buf_value array<string>, buf_null array<boolean>")
+STATE_SCHEMA = ("last_tag array<string>, last_value array<string>, last_null array<boolean>, "
+                "buf_tag array<string>, buf_ts array<long>, buf_value array<string>, buf_null array<boolean>")
+DEFAULT_KEY_BUCKETS = 64
 
 
 def _delay_ms(delay: str) -> int:
@@ -34,70 +38,79 @@ def _delay_ms(delay: str) -> int:
     return int(float(amount) * scale)
 
 
-def _change_filter(delay_ms: int):
+def _frame(tags, ts, values, nulls) -> pd.DataFrame:
+    return pd.DataFrame({"tag": pd.Series(tags, dtype=object), "ts": pd.Series(ts, dtype="int64"),
+                         "value": pd.Series(values, dtype=object), "null": pd.Series(nulls, dtype=bool)})
+
+
+def _change_filter():
+    """State per key bucket: the last released value of each of its tags, and rows not yet released."""
     epoch = pd.Timestamp("1970-01-01")
 
     def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        tag = key[0]
         if state.exists:
-            has_last, last_value, last_null, b_ts, b_val, b_null = state.get
-            b_ts, b_val, b_null = list(b_ts or []), list(b_val or []), list(b_null or [])
+            l_tag, l_val, l_null, b_tag, b_ts, b_val, b_null = state.get
+            last = _frame(l_tag or [], [0] * len(l_tag or []), l_val or [], l_null or []).drop(columns="ts")
+            frames = [_frame(b_tag or [], b_ts or [], b_val or [], b_null or [])]
         else:
-            has_last, last_value, last_null, b_ts, b_val, b_null = False, None, False, [], [], []
-        frames = [pd.DataFrame({"ts": pd.Series(b_ts, dtype="int64"), "value": pd.Series(b_val, dtype=object),
-                                "null": pd.Series(b_null, dtype=bool)})]
+            last = _frame([], [], [], []).drop(columns="ts")
+            frames = []
         for pdf in pdfs:
             micros = ((pd.to_datetime(pdf["ts"]) - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
-            frames.append(pd.DataFrame({"ts": micros.to_numpy(), "value": pdf["raw_value"].fillna("").to_numpy(),
-                                        "null": pdf["raw_value"].isna().to_numpy()}))
+            frames.append(_frame(pdf["tag_name"].to_numpy(), micros.to_numpy(), pdf["raw_value"].fillna("").to_numpy(),
+                                 pdf["raw_value"].isna().to_numpy()))
+        frames = [f for f in frames if len(f)]
+        buf = pd.concat(frames, ignore_index=True) if frames else _frame([], [], [], [])
         watermark = state.getCurrentWatermarkMs()
-        limit_us = (watermark + 1) * 1000 if watermark > 0 else None
-        buf = pd.concat([f for f in frames if len(f)], ignore_index=True) if any(len(f) for f in frames) \
-            else frames[0]
         out = None
-        if limit_us is not None and len(buf):
-            # nulls sort first among equal times
-            buf = buf.sort_values(["ts", "null", "value"], ascending=[True, False, True], kind="stable")
+        if watermark > 0 and len(buf):
+            limit_us = (watermark + 1) * 1000
             ready = buf[buf["ts"] <= limit_us]
             buf = buf[buf["ts"] > limit_us]
             if len(ready):
-                # the value before each ready row, the first one compared with the last released value
-                vals = ready["value"].where(~ready["null"], None)
-                prev = vals.shift(1)
-                prev_null = ready["null"].shift(1, fill_value=last_null)
-                if has_last:
-                    prev.iloc[0] = last_value
-                same = (ready["null"] & prev_null) | (~ready["null"] & ~prev_null & (vals == prev))
-                if not has_last:
-                    same.iloc[0] = False
+                # per tag: time, then nulls first, then value
+                ready = ready.assign(has=~ready["null"]).sort_values(["tag", "ts", "has", "value"], kind="stable")
+                prev_val = ready.groupby("tag", sort=False)["value"].shift(1)
+                prev_null = ready.groupby("tag", sort=False)["null"].shift(1)
+                first = prev_null.isna()
+                carried = ready[["tag"]].merge(last, on="tag", how="left")
+                prev_val = prev_val.where(~first, carried["value"].to_numpy())
+                prev_null = prev_null.where(~first, carried["null"].to_numpy())
+                known = prev_null.notna()
+                pn = prev_null.eq(True)
+                same = known & ((ready["null"] & pn) | (~ready["null"] & ~pn & (ready["value"] == prev_val)))
                 out = ready[~same.to_numpy()]
-                tail = ready.iloc[-1]
-                has_last, last_null = True, bool(tail["null"])
-                last_value = None if last_null else tail["value"]
-        state.update((has_last, last_value, last_null, buf["ts"].tolist(), buf["value"].tolist(),
-                      buf["null"].tolist()))
+                tails = ready.groupby("tag", sort=False).tail(1)[["tag", "value", "null"]]
+                last = pd.concat([last[~last["tag"].isin(tails["tag"])], tails], ignore_index=True)
+        state.update((last["tag"].tolist(), last["value"].tolist(), last["null"].tolist(), buf["tag"].tolist(),
+                      buf["ts"].tolist(), buf["value"].tolist(), buf["null"].tolist()))
         if len(buf):
             first_ms = int(buf["ts"].min()) // 1000
             state.setTimeoutTimestamp(max(first_ms - 2, (watermark if watermark > 0 else 0) + 1))
         if out is not None and len(out):
-            frame = pd.DataFrame({
+            yield pd.DataFrame({
                 "ts": epoch + pd.to_timedelta(out["ts"].to_numpy(), unit="us"),
-                "tag_name": tag,
+                "tag_name": out["tag"].to_numpy(),
                 "raw_value": out["value"].where(~out["null"], None).to_numpy(),
             })
-            yield frame
 
     return step
 
 
-def stream_changes(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Change-only rows (``ts, tag_name, raw_value``) of a stream of samples, per tag across micro-batches."""
+def stream_changes(stream: DataFrame, delay: str = "2 hours", key_buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
+    """Change-only rows (``ts, tag_name, raw_value``) of a stream of samples, per tag across micro-batches.
+
+    State is keyed by a hash bucket of the tag (``key_buckets`` keys), so one
+    vectorised call handles all tags of a bucket; a tag's rows always share a key.
+    """
     ship_package(stream.sparkSession)
     widened = f"{_delay_ms(delay) + 1} milliseconds"
-    timed = stream.select("ts", "tag_name", "raw_value", as_instant("ts").alias("event_time"))
+    bucket = F.pmod(F.xxhash64("tag_name"), F.lit(key_buckets))
+    timed = stream.select("ts", "tag_name", "raw_value", as_instant("ts").alias("event_time"),
+                          bucket.alias("_tag_bucket"))
     return (timed.withWatermark("event_time", widened)
-            .groupBy("tag_name")
-            .applyInPandasWithState(_change_filter(_delay_ms(delay)), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+            .groupBy("_tag_bucket")
+            .applyInPandasWithState(_change_filter(), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
