@@ -3,6 +3,7 @@
 from tagseries.functions.scalars import (
     FINITE_NUMBER_PATTERN,
     add_micros,
+    clip,
     file_name_counter,
     file_name_end,
     file_name_range,
@@ -13,6 +14,7 @@ from tagseries.functions.scalars import (
     ntz_micros,
     parse_stamp,
     quote_literal,
+    run_clock,
     tag_from_formula,
     to_number,
     valid_formula,
@@ -21,6 +23,7 @@ from tagseries.functions.scalars import (
 __all__ = [
     "FINITE_NUMBER_PATTERN",
     "add_micros",
+    "clip",
     "file_name_counter",
     "file_name_end",
     "file_name_range",
@@ -31,6 +34,7 @@ __all__ = [
     "ntz_micros",
     "parse_stamp",
     "quote_literal",
+    "run_clock",
     "tag_from_formula",
     "to_number",
     "valid_formula",

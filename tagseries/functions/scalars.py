@@ -115,6 +115,19 @@ def add_micros(ts, micros) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _col(ts))
 
 
+def run_clock(now=None) -> _dt.datetime:
+    """The run's clock, read once: ``now`` when given (tests, reruns), else the local wall clock."""
+    if now is None:
+        return _dt.datetime.now().replace(microsecond=0)
+    return now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
+
+
+def clip(c, upper) -> Column:
+    """Cap a time at ``upper`` (a column or a literal time)."""
+    bound = upper if isinstance(upper, Column) else ntz(upper)
+    return F.least(_col(c), bound)
+
+
 def file_stamp_text(name) -> Column:
     """The part of a file's base name after its last '_' (whole name if none), up to the first '.'."""
     return F.substring_index(F.substring_index(_col(name), "_", -1), ".", 1)

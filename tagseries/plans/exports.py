@@ -23,14 +23,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagseries.functions.scalars import to_number
+from tagseries.functions.scalars import run_clock, to_number
 from tagseries.operators.changes import changes
 from tagseries.operators.series import export_map, join_tags, nan_to_null, time_slice
 from tagseries.operators.windows import (
     assign_windows,
     log_of_type,
     pending_windows,
-    to_datetime,
     width_micros,
     window_grid,
 )
@@ -118,8 +117,8 @@ def export_backfill(spark: SparkSession, samples: DataFrame, tags: DataFrame, lo
     """Export the window(s) before the oldest logged window of ``export_type``.
 
     Run r (1..``runs``) exports ``[F - r*width, F - (r-1)*width)`` where F is
-    the earliest logged start, or ``now`` when the log has no row of the
-    type. That is exactly what ``runs`` consecutive single runs do, each
+    the earliest logged start, or the run clock (``now``, read once; the
+    local time when not given) when the log has no row of the type. That is exactly what ``runs`` consecutive single runs do, each
     reading the log the previous one appended, so all runs share one plan.
     Values stay as text; change-only runs per tag and window, then the tag
     list is joined, so a tag listed n times yields each kept row n times.
@@ -131,7 +130,7 @@ def export_backfill(spark: SparkSession, samples: DataFrame, tags: DataFrame, lo
     ensure_checkpoint_dir(spark)
     log = spark.read.parquet(log_path)
     frontier = log_frontier_value(log, export_type)
-    f = frontier if frontier is not None else to_datetime(now)
+    f = frontier if frontier is not None else run_clock(now)
     w = _dt.timedelta(microseconds=width_micros(width))
     start = f - runs * w
     windows = window_grid(spark, start, f, w, clip=False).withColumn(

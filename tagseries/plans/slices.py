@@ -58,10 +58,10 @@ def slice_and_normalize(spark: SparkSession, folder: str, start, end, tags: list
                        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
             if out:
                 (picked.select(F.col("ts").alias("timestamp"), "value", "tag")
-                 .write.mode("overwrite").options(**options).csv(out))
+                 .write.mode("errorifexists").options(**options).csv(out))
             if norm_out:
                 (result.select(F.col("ts").alias("timestamp"), F.col("normalized").alias("value"), "tag")
-                 .write.mode("overwrite").options(**options).csv(norm_out))
+                 .write.mode("errorifexists").options(**options).csv(norm_out))
     return result
 
 

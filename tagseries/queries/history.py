@@ -236,7 +236,7 @@ def csv_plain_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A day of history rendered in the bulk-copy text format (unquoted, no header); also written out."""
     day = _day_rows(spark, folder)
     lines = day.select(csv_line(day, ["ts", "raw_value", "tag_name"], "plain").alias("line"))
-    lines.write.mode("overwrite").text(new_run_dir(spark, "plain_lines"))
+    lines.write.mode("errorifexists").text(new_run_dir(spark, "plain_lines"))
     return lines
 
 

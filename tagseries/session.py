@@ -21,8 +21,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                   extra: dict | None = None) -> SparkSession:
     """Return a session with the settings the jobs are written for.
 
-    AQE is on (partition coalescing and skew-join splitting), the session zone
-    is UTC so zone-less times never shift, and the web UI is off.
+    AQE is on (partition coalescing and skew-join splitting), streaming state
+    lives in RocksDB (off-heap, so open windows may exceed executor memory),
+    the session zone is UTC, and the web UI is off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -35,6 +36,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -7,10 +7,31 @@ from pyspark.sql import functions as F
 
 LOG_COLUMNS = ["export_type", "start_time", "end_time"]
 
+# staging tables this process created; only these are ever replaced
+_OWN_TABLES: set[str] = set()
+
+
+class ForeignTableError(FileExistsError):
+    """Refusal to replace a table this run did not create."""
+
 
 def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` (truncate then insert, as one write)."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the staging table at ``path`` with ``df`` (truncate then insert, as one write).
+
+    The first fill creates the table; later fills in the same run replace it,
+    so it never mixes windows. A table that already existed before this run
+    is never replaced: that raises ``ForeignTableError``.
+    """
+    from tagseries.sinks.files import path_exists
+
+    key = path.rstrip("/")
+    if key in _OWN_TABLES:
+        df.write.mode("overwrite").parquet(key)
+        return
+    if path_exists(key):
+        raise ForeignTableError(f"{key} was not created by this run; give the staging table a new path")
+    df.write.mode("errorifexists").parquet(key)
+    _OWN_TABLES.add(key)
 
 
 def append_log(windows: DataFrame, export_type: str, log_path: str) -> None:
@@ -24,5 +45,5 @@ def append_log(windows: DataFrame, export_type: str, log_path: str) -> None:
 
 
 def seed_log(log: DataFrame, log_path: str) -> None:
-    """Start a log table at ``log_path`` holding ``log``'s rows (for a run against a given log)."""
-    log.select(*LOG_COLUMNS).write.mode("overwrite").parquet(log_path)
+    """Start a new log table at ``log_path`` holding ``log``'s rows (for a run against a given log)."""
+    log.select(*LOG_COLUMNS).write.mode("errorifexists").parquet(log_path)

@@ -43,7 +43,9 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
         p = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).df()
+    result = con.execute(sql)
+    fetch = getattr(result, "to_arrow_table", None) or result.fetch_arrow_table
+    return fetch().to_pandas(date_as_object=True)
 
 
 def _norm(v):

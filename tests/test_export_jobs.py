@@ -85,3 +85,16 @@ def test_interval_resume_rewrites_the_stopped_window_identically(spark, scratch)
     assert sorted(os.listdir(full)) == sorted(os.listdir(parts))
     for name in os.listdir(full):
         assert open(f"{full}/{name}", "rb").read() == open(f"{parts}/{name}", "rb").read()
+
+
+def test_staging_table_is_replaced_only_when_this_run_made_it(spark, scratch):
+    from tagseries.sinks.tables import ForeignTableError, overwrite_table
+
+    path = f"{scratch}/staging"
+    overwrite_table(spark.range(3), path)
+    overwrite_table(spark.range(5), path)
+    assert spark.read.parquet(path).count() == 5
+    foreign = f"{scratch}/foreign"
+    spark.range(1).write.parquet(foreign)
+    with pytest.raises(ForeignTableError):
+        overwrite_table(spark.range(2), foreign)

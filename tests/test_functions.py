@@ -57,3 +57,16 @@ def test_formatting_ignores_the_session_zone():
         assert row.c == "20240310023000"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_layout_concat_clock_and_clip(spark):
+    import datetime as _dt
+
+    from tagseries.functions import clip, run_clock
+    from tagseries.operators.series import concat, to_layout
+
+    df = spark.createDataFrame([("t", 1.0, _dt.datetime(2024, 1, 1, 2))], "tag_name string, value double, ts timestamp_ntz")
+    assert to_layout(df, "tag_time_value", {"tag": "tag_name"}).columns == ["tag", "ts", "value"]
+    assert concat([df, df]).count() == 2
+    assert run_clock("2024-04-01 12:00:00") == _dt.datetime(2024, 4, 1, 12)
+    assert df.select(clip("ts", "2024-01-01 01:00:00")).first()[0] == _dt.datetime(2024, 1, 1, 1)
