@@ -47,3 +47,28 @@ def test_unstamped_files_read_unpruned_or_rejected(spark, folder):
         read_exports(spark, folder, "2024-01-01 00:00:00", "2024-01-01 01:45:00", HOUR, strict=True)
     stamps = {r.file_name: r.stamp for r in file_stamps(spark, folder).collect()}
     assert stamps["notes.csv"] is None and len(stamps) == 4
+
+
+def _files_read(df) -> int:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName().startswith("AdaptiveSparkPlan"):
+        plan = plan.executedPlan()
+    stack = [plan]
+    while stack:
+        node = stack.pop()
+        if "Scan" in node.nodeName() and node.metrics().contains("numFiles"):
+            return node.metrics().apply("numFiles").value()
+        it = node.children().iterator()
+        while it.hasNext():
+            stack.append(it.next())
+    raise AssertionError("no file scan in the plan")
+
+
+def test_pruned_files_are_never_opened(spark, folder):
+    # the only file that can hold 00:00-00:45 is stamped 01:00, after the range: stamp pruning skips it
+    df = read_exports(spark, folder, "2024-01-01 00:00:00", "2024-01-01 00:45:00", HOUR, prune="stamp")
+    assert _files_read(df) == 0
+    df = read_exports(spark, folder, "2024-01-01 00:00:00", "2024-01-01 00:45:00", HOUR, prune="safe")
+    assert _files_read(df) == 1
+    assert _files_read(read_exports(spark, folder)) == 3
