@@ -36,8 +36,9 @@ from tagseries.operators.windows import (
 from tagseries.plans.window_files import file_name_for, numbered_lines, preamble_rows, render_rows, \
     write_window_files
 from tagseries.session import ensure_checkpoint_dir
-from tagseries.sinks.files import write_named_files
+from tagseries.sinks.files import path_exists, write_named_files
 from tagseries.sinks.tables import append_log
+from tagseries.sources.tables import SCHEMAS
 
 HISTORY_FILE_COLUMNS = ["ts", "value", "tag_name"]
 INTERVAL_PREAMBLE = ["[Data]", "Tagname,TimeStamp,Value"]
@@ -92,7 +93,7 @@ def export_range(spark: SparkSession, samples: DataFrame, tags: DataFrame, log_p
     rows (``file_name, window_start, window_end, ts, value, tag_name``).
     """
     ensure_checkpoint_dir(spark)
-    log = spark.read.parquet(log_path)
+    log = read_log(spark, log_path)
     pending = pending_windows(spark, log, export_type, start, end, width).checkpoint(eager=True)
     rows = range_rows(samples, tags, pending, start, end, width, naming="range")
     manifest = None
@@ -105,6 +106,13 @@ def export_range(spark: SparkSession, samples: DataFrame, tags: DataFrame, log_p
     return ExportResult(out, manifest, pending)
 
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The export log at ``log_path``; an empty log when none has been written yet."""
+    if path_exists(log_path):
+        return spark.read.parquet(log_path)
+    return spark.createDataFrame([], SCHEMAS["export_log"])
+
+
 def log_frontier_value(log: DataFrame, export_type: str):
     """The earliest logged start of ``export_type`` (a single value read by the driver), or None."""
     row = log_of_type(log, export_type).agg(F.min("start_time").alias("f")).collect()[0]
@@ -128,7 +136,7 @@ def export_backfill(spark: SparkSession, samples: DataFrame, tags: DataFrame, lo
     raw_value, tag_name``.
     """
     ensure_checkpoint_dir(spark)
-    log = spark.read.parquet(log_path)
+    log = read_log(spark, log_path)
     frontier = log_frontier_value(log, export_type)
     f = frontier if frontier is not None else run_clock(now)
     w = _dt.timedelta(microseconds=width_micros(width))

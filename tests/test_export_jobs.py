@@ -98,3 +98,10 @@ def test_staging_table_is_replaced_only_when_this_run_made_it(spark, scratch):
     spark.range(1).write.parquet(foreign)
     with pytest.raises(ForeignTableError):
         overwrite_table(spark.range(2), foreign)
+
+
+def test_first_run_without_a_log(spark, scratch):
+    log = f"{scratch}/new_log"
+    res = export_range(spark, _history(spark), _tags(spark), log, "2024-01-01 00:00:00", "2024-01-01 02:00:00",
+                       HOUR, f"{scratch}/files", "csv")
+    assert res.windows.count() == 2 and spark.read.parquet(log).count() == 2
