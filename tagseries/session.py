@@ -55,7 +55,7 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
+        sc_dir = _context(spark).getCheckpointDir() if _context(spark) is not None else None
         if sc_dir:
             root = sc_dir
     if not root:
@@ -65,9 +65,19 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
     """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared folder."""
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        return  # a remote session checkpoints into the server's spark.checkpoint.dir
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root or work_root(spark), "checkpoints"))
 
@@ -88,8 +98,8 @@ def ship_package(spark: SparkSession) -> None:
     zipped on the driver and handed to ``addPyFile``, which distributes it
     with the job; an installed copy on the workers works as well.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
+    sc = _context(spark)
+    app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "remote")
     if app in _SHIPPED:
         return
     import zipfile
@@ -103,5 +113,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(zip_path)
+    if sc is not None:
+        sc.addPyFile(zip_path)
+    else:
+        spark.addArtifacts(zip_path, pyfile=True)
     _SHIPPED.add(app)
