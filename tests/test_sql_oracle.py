@@ -16,16 +16,10 @@ def test_query_matches_sql(spark, tables_root, name):
     assert compare(fn(spark, folder), sql, folder) is None
 
 
-ODD_SAFE = ["time_slice_half_open", "tag_filter", "value_cast", "change_only", "tag_ranges", "tag_list_audit",
-            "formula_tag_names", "tag_map_audit", "pending_windows", "log_coverage_gaps", "sheet_lookup_join",
-            "tag_numbering", "tag_batch_lists", "chunk_numbers", "lab_child_sample_extract", "backfill_walk"]
-
-
-@pytest.mark.parametrize("name", ODD_SAFE)
+@pytest.mark.parametrize("name", sorted(PAIRS))
 def test_query_matches_sql_on_odd_rows(spark, tables_root, name):
     """The odd copy holds nulls, repeated rows and repeated keys."""
-    folder = os.path.join(os.path.dirname(tables_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(tables_root, "odd")) else os.path.join(tables_root, "odd")
+    folder = os.path.join(tables_root, "odd")
     if not os.path.exists(os.path.join(folder, "tag_history.parquet")):
         pytest.skip("no odd tables")
     fn, sql = PAIRS[name]
