@@ -43,9 +43,12 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
         p = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    result = con.execute(sql)
-    fetch = getattr(result, "to_arrow_table", None) or result.fetch_arrow_table
-    return fetch().to_pandas(date_as_object=True)
+    rel = con.sql(sql)
+    fetch = getattr(rel, "to_arrow_table", None) or rel.arrow
+    table = fetch()
+    if not hasattr(table, "to_pandas"):
+        table = table.read_all()
+    return table.to_pandas(date_as_object=True)
 
 
 def _norm(v):
