@@ -52,14 +52,19 @@ def changes(samples: DataFrame, tag: str = "tag_name", ts: str = "ts", value: st
         return samples.withColumn("_chg_keep", keep).where("_chg_keep").select(*cols)
 
     bucket_us = width_micros(bucket_seconds)
-    bucketed = samples.withColumn("_chg_bucket", floor_div(micros_between(ntz(_EPOCH), F.col(ts)), bucket_us))
+    # one explicit struct column, so both branches below share an identical shuffle (reused, not repeated)
+    bucketed = samples.select(
+        *cols,
+        floor_div(micros_between(ntz(_EPOCH), F.col(ts)), bucket_us).alias("_chg_bucket"),
+        F.struct(F.col(value).alias("v")).alias("_chg_v"),
+    )
     keys = [tag, "_chg_bucket"]
     w = Window.partitionBy(*keys).orderBy(*_order(ts, value))
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scanned = bucketed.select(
         *cols, "_chg_bucket",
-        F.lag(F.struct(F.col(value).alias("v")), 1).over(w).alias("_chg_prev"),
-        F.last(F.struct(F.col(value).alias("v"))).over(whole).alias("_chg_last"),
+        F.lag(F.col("_chg_v"), 1).over(w).alias("_chg_prev"),
+        F.last(F.col("_chg_v")).over(whole).alias("_chg_last"),
     )
     # rows after the first of their bucket: compare with the row before them
     inner = scanned.where(F.col("_chg_prev").isNotNull()).where(~F.col("_chg_prev")["v"].eqNullSafe(F.col(value)))
