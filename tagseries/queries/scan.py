@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagseries.functions.scalars import tag_from_formula
 from tagseries.operators.series import map_tags, nan_to_null
