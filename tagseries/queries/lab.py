@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +51,23 @@ def lab_child_sample_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lab_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """All four extracts written as chunk files; one report row per file written."""
+    """All four extracts written as chunk files; one report row per file written.
+
+    The four tables are independent, so their Spark jobs are submitted
+    concurrently from separate threads and share the cluster.
+    """
     out = new_run_dir(spark, "lab_extract")
-    reports = None
-    for spec in _specs(spark, folder):
+
+    def run(spec):
         numbered = numbered_extract(spec, CHUNK_SIZE, RUN_DATE)
-        manifest = write_chunks(numbered, spec.columns, out)
-        report = extract_report(spec, manifest)
-        reports = report if reports is None else reports.unionByName(report)
-    return reports
+        return extract_report(spec, write_chunks(numbered, spec.columns, out))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(run, _specs(spark, folder)))
+    result = reports[0]
+    for report in reports[1:]:
+        result = result.unionByName(report)
+    return result
 
 
 def lab_chunk_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -88,6 +89,7 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -100,8 +102,13 @@ def ship_package(spark: SparkSession) -> None:
     """
     sc = _context(spark)
     app = sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "remote")
-    if app in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if app not in _SHIPPED:
+            _ship(spark, sc)
+            _SHIPPED.add(app)
+
+
+def _ship(spark: SparkSession, sc) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -117,4 +124,3 @@ def ship_package(spark: SparkSession) -> None:
         sc.addPyFile(zip_path)
     else:
         spark.addArtifacts(zip_path, pyfile=True)
-    _SHIPPED.add(app)

@@ -60,12 +60,15 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
         if not windows:
             return
         kept = changes(rows, per=["window_start"]).withColumn("value", to_number("raw_value"))
-        kept = kept.withColumn("file_name", file_name_for("range"))
-        write_window_files(kept, None, folder, HISTORY_FILE_COLUMNS, ["tag_name", "ts", "raw_value"],
-                           dialect="rfc4180")
-        if rows_path:
-            (kept.select("window_start", "window_end", "ts", "value", "tag_name")
-             .write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}"))
+        kept = kept.withColumn("file_name", file_name_for("range")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_window_files(kept, None, folder, HISTORY_FILE_COLUMNS, ["tag_name", "ts", "raw_value"],
+                               dialect="rfc4180")
+            if rows_path:
+                (kept.select("window_start", "window_end", "ts", "value", "tag_name")
+                 .write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}"))
+        finally:
+            kept.unpersist()
         new_log = spark.createDataFrame([(export_type, s, e) for s, e in windows],
                                         "export_type string, start_time timestamp_ntz, end_time timestamp_ntz")
         if path_exists(log_path):
