@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagseries.functions.scalars import to_number
 from tagseries.operators.changes import changes
 from tagseries.plans.window_files import file_name_for, write_window_files
-from tagseries.sinks.files import path_exists
+from tagseries.sinks.files import path_exists, write_named_files
 from tagseries.sinks.tables import LOG_COLUMNS
 from tagseries.streaming.common import as_instant, as_local
 
@@ -42,7 +42,30 @@ def closed_window_samples(stream: DataFrame, tags: DataFrame, width: str = "1 ho
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type: str):
+def _range_name(start, end) -> str:
+    return f"ExportData_{start:%Y%m%d%H%M%S}_{end:%Y%m%d%H%M%S}.csv"
+
+
+def _empty_windows(log, export_type: str, windows: list[tuple]) -> list[tuple]:
+    """Closed windows without rows: those between the type's last logged end and the latest
+    window closed now that got no row. Once a window closes, every earlier one has closed too."""
+    width = windows[0][1] - windows[0][0]
+    latest = max(e for _, e in windows)
+    last = None
+    if log is not None:
+        last = log.where(F.col("export_type") == export_type).agg(F.max("end_time")).first()[0]
+    if last is None:
+        last = min(s for s, _ in windows)
+    have = {s for s, _ in windows}
+    gaps, start = [], last
+    while start + width <= latest:
+        if start not in have:
+            gaps.append((start, start + width))
+        start += width
+    return gaps
+
+
+def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type: str, empty_windows: bool):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(as_local(F.col("w.start")).alias("window_start"),
@@ -69,10 +92,17 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
                  .write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}"))
         finally:
             kept.unpersist()
-        new_log = spark.createDataFrame([(export_type, s, e) for s, e in windows],
+        existing = spark.read.parquet(log_path).select(*LOG_COLUMNS) if path_exists(log_path) else None
+        closed = list(windows)
+        if empty_windows:
+            gaps = _empty_windows(existing, export_type, windows)
+            if gaps:
+                files = spark.createDataFrame([(_range_name(a, b),) for a, b in gaps], "file_name string")
+                write_named_files(files.withColumn("line", F.lit(None).cast("string")), folder)
+                closed += gaps
+        new_log = spark.createDataFrame([(export_type, a, b) for a, b in closed],
                                         "export_type string, start_time timestamp_ntz, end_time timestamp_ntz")
-        if path_exists(log_path):
-            existing = spark.read.parquet(log_path).select(*LOG_COLUMNS)
+        if existing is not None:
             new_log = new_log.join(existing, LOG_COLUMNS, "left_anti")
         new_log.write.mode("append").parquet(log_path)
 
@@ -81,16 +111,18 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
 
 def stream_export(stream: DataFrame, tags: DataFrame, folder: str, log_path: str, checkpoint: str,
                   export_type: str = "HistorianToCsv", width: str = "1 hour", delay: str = "2 hours",
-                  rows_path: str | None = None, available_now: bool = True):
+                  rows_path: str | None = None, available_now: bool = True, empty_windows: bool = True):
     """Start the streaming export; returns the ``StreamingQuery``.
 
     ``stream`` has ``ts, tag_name, raw_value``; ``tags`` is a static tag list.
     With ``available_now`` the query processes what is there and stops; a
-    later start with the same ``checkpoint`` resumes.
+    later start with the same ``checkpoint`` resumes. With ``empty_windows``
+    closed windows that got no row still get their (empty) file and log row,
+    as in the batch export, once a later window closes.
     """
     closed = closed_window_samples(stream, tags, width, delay)
     writer = (closed.writeStream.outputMode("append")
-              .foreachBatch(_export_batch(folder, log_path, rows_path, export_type))
+              .foreachBatch(_export_batch(folder, log_path, rows_path, export_type, empty_windows))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -64,5 +64,22 @@ def test_stream_window_export_once_per_window(spark, scratch):
     assert sorted(os.listdir(args["folder"])) == ["ExportData_20240101000000_20240101010000.csv",
                                                   "ExportData_20240101010000_20240101020000.csv",
                                                   "ExportData_20240101020000_20240101030000.csv"]
+
+
+def test_stream_window_export_writes_closed_empty_windows(spark, scratch):
+    src = f"{scratch}/src"
+    tags = spark.createDataFrame([("a",)], "tag_name string")
+    _put(src, 0, [(5, "a", "1")])
+    _put(src, 1, [(200, "a", "2")])
+    _put(src, 2, [(400, "a", "3")])
+    args = dict(folder=f"{scratch}/files", log_path=f"{scratch}/log", checkpoint=f"{scratch}/ck",
+                rows_path=f"{scratch}/rows", width="1 hour", delay="1 hour")
     run_available(stream_export(read_ordered_stream(spark, src, SCHEMAS["tag_history"]), tags, **args))
-    assert spark.read.parquet(args["log_path"]).count() == 3
+    # windows 0 and 3 close with rows; 1 and 2 closed without rows in between and get empty files.
+    # Window 4 closed too but nothing later has closed yet, so it is not known to be final here.
+    names = sorted(os.listdir(args["folder"]))
+    want = [f"ExportData_20240101{h:02d}0000_20240101{h + 1:02d}0000.csv" for h in range(4)]
+    assert names == want
+    sizes = [os.path.getsize(os.path.join(args["folder"], n)) for n in names]
+    assert [size == 0 for size in sizes] == [False, True, True, False]
+    assert spark.read.parquet(args["log_path"]).count() == 4
