@@ -51,27 +51,41 @@ def changes(samples: DataFrame, tag: str = "tag_name", ts: str = "ts", value: st
         keep = prev.isNull() | ~prev["v"].eqNullSafe(F.col(value))
         return samples.withColumn("_chg_keep", keep).where("_chg_keep").select(*cols)
 
+    with_prev = with_previous(samples, [value], tag=tag, ts=ts, order=_order(ts, value),
+                              bucket_seconds=bucket_seconds, name="_chg_prev")
+    keep = F.col("_chg_prev").isNull() | ~F.col("_chg_prev")[value].eqNullSafe(F.col(value))
+    return with_prev.where(keep).select(*cols)
+
+
+def with_previous(samples: DataFrame, carry: list[str], tag: str = "tag_name", ts: str = "ts",
+                  order: list[Column] | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  name: str = "previous") -> DataFrame:
+    """Add ``name``: the ``carry`` columns (a struct) of the row before, in each tag's whole history.
+
+    Rows are ordered by ``order`` (default: ``ts``); the tag's first row gets
+    null. The history is shuffled once by (tag, time bucket); one window pass
+    gives every row the row before it in its bucket and the bucket's last
+    row. Only the first row of each bucket (one row per tag and bucket)
+    goes through a second window per tag, which hands it the last row of the
+    tag's previous non-empty bucket. A hot tag is spread over its buckets.
+    """
+    cols = samples.columns
+    order = order or [F.col(ts).asc()]
     bucket_us = width_micros(bucket_seconds)
     # one explicit struct column, so both branches below share an identical shuffle (reused, not repeated)
     bucketed = samples.select(
         *cols,
-        floor_div(micros_between(ntz(_EPOCH), F.col(ts)), bucket_us).alias("_chg_bucket"),
-        F.struct(F.col(value).alias("v")).alias("_chg_v"),
+        floor_div(micros_between(ntz(_EPOCH), F.col(ts)), bucket_us).alias("_seq_bucket"),
+        F.struct(*[F.col(c) for c in carry]).alias("_seq_v"),
     )
-    keys = [tag, "_chg_bucket"]
-    w = Window.partitionBy(*keys).orderBy(*_order(ts, value))
+    w = Window.partitionBy(tag, "_seq_bucket").orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     scanned = bucketed.select(
-        *cols, "_chg_bucket",
-        F.lag(F.col("_chg_v"), 1).over(w).alias("_chg_prev"),
-        F.last(F.col("_chg_v")).over(whole).alias("_chg_last"),
+        *cols, "_seq_bucket",
+        F.lag(F.col("_seq_v"), 1).over(w).alias("_seq_prev"),
+        F.last(F.col("_seq_v")).over(whole).alias("_seq_last"),
     )
-    # rows after the first of their bucket: compare with the row before them
-    inner = scanned.where(F.col("_chg_prev").isNotNull()).where(~F.col("_chg_prev")["v"].eqNullSafe(F.col(value)))
-    # the first row of each bucket (one row per tag and bucket): compare with the
-    # last value of the tag's previous non-empty bucket
-    firsts = scanned.where(F.col("_chg_prev").isNull())
-    before = F.lag(F.col("_chg_last"), 1).over(Window.partitionBy(tag).orderBy("_chg_bucket"))
-    firsts = firsts.withColumn("_chg_before", before).where(
-        F.col("_chg_before").isNull() | ~F.col("_chg_before")["v"].eqNullSafe(F.col(value)))
-    return inner.select(*cols).unionByName(firsts.select(*cols))
+    inner = scanned.where(F.col("_seq_prev").isNotNull()).select(*cols, F.col("_seq_prev").alias(name))
+    before = F.lag(F.col("_seq_last"), 1).over(Window.partitionBy(tag).orderBy("_seq_bucket"))
+    firsts = scanned.where(F.col("_seq_prev").isNull()).select(*cols, before.alias(name))
+    return inner.unionByName(firsts)
