@@ -89,3 +89,21 @@ def with_previous(samples: DataFrame, carry: list[str], tag: str = "tag_name", t
     before = F.lag(F.col("_seq_last"), 1).over(Window.partitionBy(tag).orderBy("_seq_bucket"))
     firsts = scanned.where(F.col("_seq_prev").isNull()).select(*cols, before.alias(name))
     return inner.unionByName(firsts)
+
+
+def sampling_gaps(samples: DataFrame, min_gap_seconds: float, tag: str = "tag_name", ts: str = "ts",
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Each stretch longer than ``min_gap_seconds`` between two consecutive samples of a tag.
+
+    Returns (``tag``, gap_start, gap_end, gap_seconds): gap_start is the
+    sample before the gap, gap_end the sample that ends it. Rows without a
+    tag or a time are not part of any sequence. Samples sharing a time count
+    as one; a gap that spans empty time buckets is still found once, whole,
+    because the previous row comes from the tag's whole history.
+    """
+    timed = samples.where(F.col(tag).isNotNull() & F.col(ts).isNotNull()).select(tag, ts)
+    with_prev = with_previous(timed, [ts], tag=tag, ts=ts, bucket_seconds=bucket_seconds, name="_gap_prev")
+    micros = micros_between(F.col("_gap_prev")[ts], F.col(ts))
+    return with_prev.where(micros > F.lit(int(round(min_gap_seconds * 1_000_000)))).select(
+        tag, F.col("_gap_prev")[ts].alias("gap_start"), F.col(ts).alias("gap_end"),
+        (micros / F.lit(1_000_000.0)).alias("gap_seconds"))

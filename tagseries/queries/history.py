@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagseries.operators.changes import changes
+from tagseries.operators.changes import changes, sampling_gaps
 from tagseries.operators.ordinals import with_ordinal
 from tagseries.operators.series import join_tags, normalize, select_tags, tag_ranges as tag_value_ranges, \
     time_slice, with_number
@@ -368,3 +368,23 @@ SELECT d.tag_name, d.day, count(*) AS samples, any_value(c.changes) AS changes,
 FROM d JOIN c ON d.tag_name = c.tag_name AND d.day = c.day
 GROUP BY d.tag_name, d.day
 """
+
+
+RECORDING_GAP_SECONDS = 2 * 3600
+
+
+def tag_sampling_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of more than two hours without a sample, per tag, over the whole history.
+
+    A tag that stops recording leaves holes that an export would silently carry;
+    this lists each hole with the samples on both sides and its length in seconds.
+    """
+    return sampling_gaps(_history(spark, folder), RECORDING_GAP_SECONDS)
+
+
+TAG_SAMPLING_GAPS_SQL = f"""
+SELECT tag_name, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+FROM (SELECT tag_name, lag(ts) OVER (PARTITION BY tag_name ORDER BY ts) AS gap_start, ts AS gap_end
+      FROM tag_history WHERE tag_name IS NOT NULL AND ts IS NOT NULL)
+WHERE epoch_us(gap_end) - epoch_us(gap_start) > {RECORDING_GAP_SECONDS * 1_000_000}
+"""
