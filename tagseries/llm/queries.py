@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagseries.llm.bpe import BytePairCodec, read_ranks
+from tagseries.llm.embeddings import near_vectors
 from tagseries.llm.licenses import license_findings
+from tagseries.llm.mixing import draw_mixture, source_targets, with_size
 from tagseries.llm.neighbours import neighbour_score, train_neighbours
+from tagseries.llm.outliers import STATISTICS, mark_outliers, text_statistics
 from tagseries.llm.simhash import near_duplicates
 from tagseries.llm.toxicity import toxicity_score, train_toxicity
 
@@ -69,3 +72,26 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles and its group of near copies (four bits or fewer apart)."""
     found = near_duplicates(read(spark, folder, "documents"), shingle_words=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, and its group."""
+    return near_vectors(read(spark, folder, "embeddings"), cosine=0.95)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether rules and robust outlier tests keep it."""
+    docs = read(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    judged = mark_outliers(text_statistics(docs).drop("text").checkpoint())
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix takes, with its source's size and target."""
+    sized = with_size(read(spark, folder, "documents")).select("doc_id", "source", "size", "slot").checkpoint()
+    targets = source_targets(sized).checkpoint()
+    drawn = draw_mixture(sized, targets).groupBy("slot", "size", "copies").agg(F.sum("words").alias("words"))
+    taken = F.coalesce(F.expr("words div copies"), F.lit(0))
+    docs = sized.join(drawn, ["slot", "size"], "left").select("doc_id", "source", "size", taken.alias("taken"))
+    named = targets.withColumnRenamed("source", "from")
+    return docs.join(named, docs["source"].eqNullSafe(named["from"])).select("doc_id", "size", "source_size", "target", "taken")
