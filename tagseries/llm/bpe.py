@@ -279,6 +279,11 @@ class BytePairCodec:
         self._key = f"{len(ranks)}-{hash(frozenset(ranks.items()))}"
         self._ranks = spark.sparkContext.broadcast(ranks)
 
+    @property
+    def worker_key(self) -> tuple:
+        """What ``worker_tables`` takes, for tasks that call the codec themselves."""
+        return self._key, self._ranks
+
     def encode(self, text: Column) -> Column:
         """Binary column: the ids of each text, four little-endian bytes each."""
         key, ranks = self._key, self._ranks

@@ -143,9 +143,12 @@ def robust_moments(rows: DataFrame, by: list[str]) -> DataFrame:
 
 
 def mark_outliers(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """``docs`` (with the columns of ``text_statistics``) and base_failed, distance and kept; such columns are replaced."""
+    """``docs`` (with the columns of ``text_statistics``) and base_failed, distance and kept; such columns are replaced.
+
+    The statistics are saved once: filters pushed below them would count every text several times.
+    """
     by = list(by)
-    docs = docs.drop("base_failed", "distance", "kept")
+    docs = docs.drop("base_failed", "distance", "kept").checkpoint()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = docs.where(~failed).select(*by, _features().alias("x")).checkpoint()
     shared = robust_moments(rows.withColumn("all", F.lit(1)), ["all"]).select(F.col("centre").alias("centre_all"), F.col("covariance").alias("covariance_all"))

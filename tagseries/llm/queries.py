@@ -13,15 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagseries.llm.bpe import BytePairCodec, read_ranks
+from tagseries.llm.chat import format_conversations, read_back
 from tagseries.llm.embeddings import near_vectors
 from tagseries.llm.licenses import license_findings
 from tagseries.llm.mixing import draw_mixture, source_targets, with_size
 from tagseries.llm.neighbours import neighbour_score, train_neighbours
 from tagseries.llm.outliers import STATISTICS, mark_outliers, text_statistics
+from tagseries.llm.shards import write_training_order
 from tagseries.llm.simhash import near_duplicates
 from tagseries.llm.toxicity import toxicity_score, train_toxicity
+from tagseries.session import new_run_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+END_OF_TEXT = 50256
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,7 +76,7 @@ def licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles and its group of near copies (four bits or fewer apart)."""
     found = near_duplicates(read(spark, folder, "documents"), shingle_words=4, distance=4)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +87,7 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether rules and robust outlier tests keep it."""
     docs = read(spark, folder, "documents").select("doc_id", "lang", "source", "text")
-    judged = mark_outliers(text_statistics(docs).drop("text").checkpoint())
+    judged = mark_outliers(text_statistics(docs).drop("text"))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
 
@@ -95,3 +100,18 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     docs = sized.join(drawn, ["slot", "size"], "left").select("doc_id", "source", "size", taken.alias("taken"))
     named = targets.withColumnRenamed("source", "from")
     return docs.join(named, docs["source"].eqNullSafe(named["from"])).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def chat_digests(conversations: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Format conversations, read turns and learned texts back from the output, and return digests of both."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], CHAT_TOKENIZER), encoding="utf-8") as file:
+        definition = file.read()
+    read = read_back(format_conversations(conversations, definition), definition)
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's tokens in training order to binary files under the session's shared folder."""
+    return write_training_order(read(spark, folder, "documents"), codec(spark), new_run_dir(spark, "tokens"), END_OF_TEXT)

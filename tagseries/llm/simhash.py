@@ -125,14 +125,17 @@ def _cost(rows: int, share: np.ndarray, differ: np.ndarray, reach: int) -> float
     return 20 * keys.sum() + rows * apart.sum()
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """(key, fingerprint, component_id) for each row of ``docs``.
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 4, distance: int = 4,
+                    carry: dict[str, Column] | None = None) -> DataFrame:
+    """(key, fingerprint, component_id, group) for each row of ``docs``, and the narrow columns of ``carry``.
 
     The component is the smallest key that links lead to, its own included. Documents with
     equal fingerprints are searched as one, so copies cost no comparisons. A row without a
-    key keeps its fingerprint and joins its group; a group without any key has a null component.
+    key keeps its fingerprint and joins its group; a group without any key has a null
+    component, and ``group`` tells such groups apart.
     """
-    prints = docs.select(F.col(key).alias("id"), fingerprints(docs, text, shingle_words).alias("code")).checkpoint()
+    carry = carry or {}
+    prints = docs.select(F.col(key).alias("id"), fingerprints(docs, text, shingle_words).alias("code"), *(c.alias(n) for n, c in carry.items())).checkpoint()
     codes = prints.groupBy("code").agg(F.min("id").alias("first")).checkpoint()
     parts = split_bits(*bit_counts(codes), distance)
 
@@ -145,5 +148,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     groups = components(in_whole_groups(places, TASK, ["cleared"], link, "a long, b long"))
     named = codes.join(groups, codes["code"] == groups["node"], "left").select("code", "first", F.coalesce("component", "code").alias("group"))
     smallest = named.groupBy("group").agg(F.min("first").alias("component_id"))
-    found = named.join(smallest, "group").select("code", "component_id")
-    return prints.join(found, "code").select(F.col("id").alias(key), F.col("code").alias("fingerprint"), "component_id")
+    found = named.join(smallest, "group").select("code", "component_id", "group")
+    return prints.join(found, "code").select(F.col("id").alias(key), F.col("code").alias("fingerprint"), "component_id", "group", *carry)
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest key (rows without a key last)."""
+    content = [F.col(f"`{c}`") for c in docs.columns]
+    row = {"_row": F.xxhash64(*content), "_also": F.xxhash64(F.lit(1), *content)}  # together they stand for the whole row
+    found = near_duplicates(docs, key, text, carry=row, **settings)
+    first = F.min(F.struct(F.col(key).isNull().alias("without"), key, "_row", "_also")).alias("first")
+    kept = found.groupBy("group").agg(first).select("first._row", "first._also")
+    # repeated rows meet before the join, where each task already drops its own
+    return docs.withColumns(row).dropDuplicates(list(row)).join(kept, list(row), "left_semi").select(docs.columns)
