@@ -15,8 +15,9 @@ of their own.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
@@ -117,29 +118,30 @@ def _moments(rows: DataFrame, by: list[str]) -> DataFrame:
 def _with(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
     """``rows`` with their group's columns."""
     named = groups.withColumnsRenamed({c: f"_{c}" for c in by})
-    return rows.join(named, reduce(lambda x, c: x & F.col(c).eqNullSafe(F.col(f"_{c}")), by, F.lit(True))).drop(*(f"_{c}" for c in by))
+    return rows.join(named, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by))).drop(*(f"_{c}" for c in by))
 
 
 def robust_moments(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Minimum-covariance-determinant centre and covariance of ``x`` in each group.
+    """Minimum-covariance-determinant centre and covariance of ``x`` in each group, and over all rows (``pooled``).
 
     One start is the rows nearest to the middle in each feature, the other the whole group; of
-    the two results the one with the smaller determinant stays.
+    the two results the one with the smaller determinant stays. Both starts of all estimates
+    advance together, so the number of jobs doesn't depend on them.
     """
     n = range(len(LEAST_SPREAD))
-    middle = rows.groupBy(*by).agg(*(F.expr(f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75)) AS q{i}") for i in n))
-    off = F.expr(" + ".join(f"pow((x[{i}] - q{i}[1]) / (q{i}[2] - q{i}[0] + {LEAST_SPREAD[i]}D), 2)" for i in n))
-    starts = [_with(rows, middle, by).select(*by, "x", off.alias("d")), rows.select(*by, "x", F.lit(0.0).alias("d"))]
-    results = []
-    for start in starts:
-        near = start
-        for _ in range(CONCENTRATION_STEPS):
-            limit = near.groupBy(*by).agg(F.percentile_approx("d", SUBSET, 1000).alias("limit"))
-            moments = _moments(_with(near, limit, by).where("d <= limit"), by).checkpoint()
-            near = _with(rows, moments, by).select(*by, "x", _distance("x", "centre", "inverse").alias("d"))
-        results.append(moments)
+    kinds = dict(rows.dtypes)
+    fits = [F.struct(*(F.lit(None).cast(kinds[c]).alias(c) if pooled else F.col(c) for c in by), F.lit(pooled).alias("pooled"), F.lit(start).alias("start"))
+            for pooled in (False, True) for start in (0, 1)]
+    rows, group = rows.select("x", F.explode(F.array(*fits)).alias("fit")).select("fit.*", "x"), [*by, "pooled", "start"]
+    middle = rows.groupBy(*group).agg(*(F.expr(f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75)) AS q{i}") for i in n))
+    off = " + ".join(f"pow((x[{i}] - q{i}[1]) / (q{i}[2] - q{i}[0] + {LEAST_SPREAD[i]}D), 2)" for i in n)
+    near = _with(rows, middle, group).select(*group, "x", F.expr(f"IF(start = 0, {off}, 0D)").alias("d"))
+    for _ in range(CONCENTRATION_STEPS):
+        limit = near.groupBy(*group).agg(F.percentile_approx("d", SUBSET, 1000).alias("limit"))
+        moments = _moments(_with(near, limit, group).where("d <= limit"), group).checkpoint()
+        near = _with(rows, moments, group).select(*group, "x", _distance("x", "centre", "inverse").alias("d"))
     best = F.min_by(F.struct("rows", "centre", "covariance"), "log_det").alias("best")
-    return results[0].union(results[1]).groupBy(*by).agg(best).select(*by, "best.*")
+    return moments.groupBy(*by, "pooled").agg(best).select(*by, "pooled", "best.*")
 
 
 def mark_outliers(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
@@ -151,14 +153,16 @@ def mark_outliers(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) ->
     docs = docs.drop("base_failed", "distance", "kept").checkpoint()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = docs.where(~failed).select(*by, _features().alias("x")).checkpoint()
-    shared = robust_moments(rows.withColumn("all", F.lit(1)), ["all"]).select(F.col("centre").alias("centre_all"), F.col("covariance").alias("covariance_all"))
+    over_all = F.first(F.when(F.col("pooled"), F.struct("centre", "covariance")), ignorenulls=True).over(Window.partitionBy())
+    estimates = (robust_moments(rows, by).withColumn("all", over_all).where(~F.col("pooled"))
+                 .select(*by, "rows", "centre", "covariance", F.col("all.centre").alias("centre_all"), F.col("all.covariance").alias("covariance_all")))
     share = f"(rows / (rows + {SHARED_WEIGHT}D))"
     centre = F.expr(f"zip_with(centre, centre_all, (a, b) -> a * {share} + b * (1 - {share}))")
     covariance = F.expr(f"zip_with(covariance, covariance_all, (r, q) -> zip_with(r, q, (a, b) -> a * {share} + b * (1 - {share})))")
-    groups = (robust_moments(rows, by).join(F.broadcast(shared)).select(*by, centre.alias("_centre"), covariance.alias("_covariance"))
+    groups = (estimates.select(*by, centre.alias("_centre"), covariance.alias("_covariance"))
               .withColumn("_inverse", _inverse("_covariance")["m"]).drop("_covariance").checkpoint())
     named = groups.withColumnsRenamed({c: f"_{c}" for c in by})
-    joined = docs.join(named, reduce(lambda x, c: x & docs[c].eqNullSafe(named[f"_{c}"]), by, F.lit(True)), "left")
+    joined = docs.join(named, reduce(and_, (docs[c].eqNullSafe(named[f"_{c}"]) for c in by)), "left")
     return (joined.withColumn("_x", _features())
             .withColumns({"base_failed": failed, "distance": F.when(~failed, _distance("_x", "_centre", "_inverse"))})
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True)))
