@@ -3,7 +3,6 @@
 from tagseries.functions.scalars import (
     FINITE_NUMBER_PATTERN,
     add_micros,
-    clip,
     file_name_counter,
     file_name_end,
     file_name_range,
@@ -23,7 +22,6 @@ from tagseries.functions.scalars import (
 __all__ = [
     "FINITE_NUMBER_PATTERN",
     "add_micros",
-    "clip",
     "file_name_counter",
     "file_name_end",
     "file_name_range",

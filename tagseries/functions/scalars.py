@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Plain finite decimal or exponent text: optional sign, digits with an optional
 # point, optional exponent. Rejects NaN, inf, hex floats, 'd'/'f' suffixes and
 # comma decimals, which Spark's own cast would otherwise accept or misread.
-FINITE_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Timestamp text styles used by the export files and lab extracts.
 TS_STYLES = {
@@ -122,12 +122,6 @@ def run_clock(now=None) -> _dt.datetime:
     return now if isinstance(now, _dt.datetime) else _dt.datetime.fromisoformat(str(now))
 
 
-def clip(c, upper) -> Column:
-    """Cap a time at ``upper`` (a column or a literal time)."""
-    bound = upper if isinstance(upper, Column) else ntz(upper)
-    return F.least(_col(c), bound)
-
-
 def file_stamp_text(name) -> Column:
     """The part of a file's base name after its last '_' (whole name if none), up to the first '.'."""
     return F.substring_index(F.substring_index(_col(name), "_", -1), ".", 1)

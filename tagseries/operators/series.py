@@ -8,29 +8,6 @@ from pyspark.sql import functions as F
 from tagseries.functions.scalars import ntz, tag_from_formula, to_number
 from tagseries.operators.windows import to_datetime
 
-# column orders of the export file layouts
-LAYOUTS = {
-    # (time, value, tag): the historian export files
-    "time_value_tag": ("ts", "value", "tag"),
-    # (tag, time, value): the interval export files
-    "tag_time_value": ("tag", "ts", "value"),
-}
-
-
-def to_layout(df: DataFrame, layout: str, names: dict[str, str] | None = None) -> DataFrame:
-    """Select and order the columns of an export layout; ``names`` maps layout columns to ``df`` columns."""
-    names = names or {}
-    return df.select(*[F.col(names.get(c, c)).alias(c) for c in LAYOUTS[layout]])
-
-
-def concat(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping duplicates (a union, not a distinct)."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
-
-
 def time_slice(df: DataFrame, start, end, closed: str = "left", ts: str = "ts") -> DataFrame:
     """Rows with ``ts`` between ``start`` and ``end``.
 
@@ -121,8 +98,3 @@ def normalize(df: DataFrame, tag: str = "tag", value: str = "value", out: str =
 def with_number(df: DataFrame, raw: str = "raw_value", out: str = "value") -> DataFrame:
     """Add ``out``: ``raw`` as a double when it is plain finite numeric text, else null."""
     return df.withColumn(out, to_number(raw))
-
-
-def order_samples(df: DataFrame, tag: str = "tag_name", ts: str = "ts") -> DataFrame:
-    """Sort by tag, then time (a global sort with range partitioning)."""
-    return df.orderBy(F.col(tag).asc_nulls_first(), F.col(ts).asc())

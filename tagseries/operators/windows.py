@@ -203,11 +203,6 @@ def coverage_gaps(spark: SparkSession, log: DataFrame, export_type: str, start,
     )
 
 
-def window_of(ts: Column, start, width) -> Column:
-    """Window number of ``ts`` on a grid anchored at ``start`` (may be negative before it)."""
-    return floor_div(micros_between(ntz(to_datetime(start)), ts), width_micros(width))
-
-
 __all__ = [
     "add_micros",
     "assign_windows",
@@ -221,7 +216,6 @@ __all__ = [
     "width_micros",
     "window_count",
     "window_grid",
-    "window_of",
     "window_status",
 ]
 

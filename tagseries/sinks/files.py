@@ -26,9 +26,13 @@ MANIFEST_SCHEMA = "file_name string, line_count long, byte_count long"
 
 
 def open_filesystem(folder: str):
-    """(filesystem, path) for a folder given as a local path or a URI."""
+    """(filesystem, path) for a folder given as a local path or a URI, in any form Spark takes."""
     import pyarrow.fs as pafs
 
+    if folder.startswith("file:"):  # Spark also writes file:/path
+        return pafs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
+    if folder.startswith(("s3a://", "s3n://")):
+        folder = "s3" + folder[3:]
     if "://" in folder:
         return pafs.FileSystem.from_uri(folder)
     return pafs.LocalFileSystem(), folder

@@ -33,7 +33,11 @@ def field_text(df: DataFrame, name: str, ts_style: str = "millis") -> Column:
         return F.date_format(c, TS_STYLES.get(ts_style, ts_style))
     if isinstance(dtype, T.StringType):
         return c
-    return c.cast("string")
+    text = c.cast("string")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):  # plain digits instead of 1.0E7; infinity has none
+        digits = F.regexp_replace(F.format_string("%.340f", c.cast("double")), r"[.]?0+$", "")
+        return F.when(text.contains("E"), digits).otherwise(text)
+    return text
 
 
 def quote_field(text: Column, dialect: str = "rfc4180") -> Column:

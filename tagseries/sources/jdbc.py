@@ -50,34 +50,3 @@ def read_history_windows(spark: SparkSession, url: str, table: str, windows: lis
     """Read ``table`` one window per partition (``spark.read.jdbc`` with predicates)."""
     preds = window_predicates(windows, ts_column, tags, tag_column)
     return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
-
-
-def _literal(value: str) -> str:
-    return "'" + value.replace("'", "''") + "'"
-
-
-def scoped_lab_queries(department: str, prefix: str = "S", schema: str = "", tables: dict | None = None) -> dict:
-    """SQL for the four scoped lab extracts, for running on the lab database itself.
-
-    Returns ``{table name: query}``: requests of the department; its samples
-    whose id starts with ``prefix``; their data items; their child samples
-    ordered by the parent's creation time. Each query keeps the source's own
-    columns (``t.*``) and lets the database filter, join and sort; pass it to
-    ``read_jdbc``. ``tables`` maps the logical names to source table names.
-    """
-    names = {"requests": "lab_requests", "samples": "lab_samples", "items": "lab_data_items",
-             "children": "lab_child_samples"}
-    names.update(tables or {})
-    q = {k: (f"{schema}.{v}" if schema else v) for k, v in names.items()}
-    dept, like = _literal(department), _literal(prefix + "%")
-    scope = f"s.department = {dept} AND s.sample_id LIKE {like}"
-    return {
-        names["requests"]: f"SELECT r.* FROM {q['requests']} r WHERE r.department = {dept} "
-                           f"ORDER BY r.created_at ASC NULLS LAST, r.request_id",
-        names["samples"]: f"SELECT s.* FROM {q['samples']} s WHERE {scope} "
-                          f"ORDER BY s.created_at ASC NULLS LAST, s.sample_id",
-        names["items"]: f"SELECT d.* FROM {q['items']} d JOIN {q['samples']} s ON s.sample_id = d.sample_id "
-                        f"WHERE {scope} ORDER BY d.created_at ASC NULLS LAST, d.dataitem_id",
-        names["children"]: f"SELECT c.* FROM {q['children']} c JOIN {q['samples']} s ON s.sample_id = c.sample_id "
-                           f"WHERE {scope} ORDER BY s.created_at ASC NULLS LAST, c.child_sample_id",
-    }

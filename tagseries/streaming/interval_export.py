@@ -26,9 +26,10 @@ def closed_interval_rows(stream: DataFrame, tag_map: DataFrame, width: str = "10
                          delay: str = "30 minutes") -> DataFrame:
     """Mapped samples grouped by (window, tag, time, value) with their copy count, emitted on close."""
     mapped = export_map(tag_map)
-    joined = stream.join(mapped, stream["pv_short_name"] == mapped["short_name"], "inner")
-    timed = joined.select("tag", "ts", nan_to_null("num_data").alias("value"), as_instant("ts").alias("event_time"))
-    return (timed.withWatermark("event_time", delay)
+    # every sample moves the watermark, also those without a mapped tag
+    timed = stream.withColumn("event_time", as_instant("ts")).withWatermark("event_time", delay)
+    joined = timed.join(mapped, timed["pv_short_name"] == mapped["short_name"], "inner")
+    return (joined.select("tag", "ts", nan_to_null("num_data").alias("value"), "event_time")
             .groupBy(F.window("event_time", width).alias("w"), "tag", "ts", "value")
             .agg(F.count(F.lit(1)).alias("copies")))
 

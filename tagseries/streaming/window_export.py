@@ -35,9 +35,10 @@ def closed_window_samples(stream: DataFrame, tags: DataFrame, width: str = "1 ho
                           delay: str = "2 hours") -> DataFrame:
     """Distinct (window, tag, time, value) of listed tags, emitted when their window closes."""
     keys = tags.where(F.col("tag_name").isNotNull()).select(F.col("tag_name").alias("_tag_key")).distinct()
-    listed = stream.join(keys, stream["tag_name"] == keys["_tag_key"], "left_semi")
-    timed = listed.select("ts", "tag_name", "raw_value", as_instant("ts").alias("event_time"))
-    return (timed.withWatermark("event_time", delay)
+    # every sample moves the watermark, also those of tags that aren't listed
+    timed = (stream.select("ts", "tag_name", "raw_value", as_instant("ts").alias("event_time"))
+             .withWatermark("event_time", delay))
+    return (timed.join(keys, timed["tag_name"] == keys["_tag_key"], "left_semi")
             .groupBy(F.window("event_time", width).alias("w"), "tag_name", "ts", "raw_value")
             .agg(F.count(F.lit(1)).alias("copies")))
 
@@ -46,18 +47,20 @@ def _range_name(start, end) -> str:
     return f"ExportData_{start:%Y%m%d%H%M%S}_{end:%Y%m%d%H%M%S}.csv"
 
 
-def _empty_windows(log, export_type: str, windows: list[tuple]) -> list[tuple]:
-    """Closed windows without rows: those between the type's last logged end and the latest
-    window closed now that got no row. Once a window closes, every earlier one has closed too."""
+def _closed_before(spark, closed_path: str, batch_id: int):
+    """End of the latest window that earlier batches of this stream closed; None before the first."""
+    if not path_exists(closed_path):
+        return None
+    ends = spark.read.schema("end_time timestamp_ntz, batch_id long").parquet(closed_path)
+    return ends.where(F.col("batch_id") < batch_id).agg(F.max("end_time")).first()[0]
+
+
+def _empty_windows(last, windows: list[tuple]) -> list[tuple]:
+    """Closed windows without rows, from ``last`` (the end of what this stream closed before, or
+    its first window) to the latest window closed now. Once a window closes, every earlier one has."""
     width = windows[0][1] - windows[0][0]
-    latest = max(e for _, e in windows)
-    last = None
-    if log is not None:
-        last = log.where(F.col("export_type") == export_type).agg(F.max("end_time")).first()[0]
-    if last is None:
-        last = min(s for s, _ in windows)
-    have = {s for s, _ in windows}
-    gaps, start = [], last
+    start, latest = last or min(s for s, _ in windows), max(e for _, e in windows)
+    have, gaps = {s for s, _ in windows}, []
     while start + width <= latest:
         if start not in have:
             gaps.append((start, start + width))
@@ -65,7 +68,8 @@ def _empty_windows(log, export_type: str, windows: list[tuple]) -> list[tuple]:
     return gaps
 
 
-def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type: str, empty_windows: bool):
+def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type: str, empty_windows: bool,
+                  closed_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(as_local(F.col("w.start")).alias("window_start"),
@@ -95,7 +99,7 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
         existing = spark.read.parquet(log_path).select(*LOG_COLUMNS) if path_exists(log_path) else None
         closed = list(windows)
         if empty_windows:
-            gaps = _empty_windows(existing, export_type, windows)
+            gaps = _empty_windows(_closed_before(spark, closed_path, batch_id), windows)
             if gaps:
                 files = spark.createDataFrame([(_range_name(a, b),) for a, b in gaps], "file_name string")
                 write_named_files(files.withColumn("line", F.lit(None).cast("string")), folder)
@@ -105,6 +109,8 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
         if existing is not None:
             new_log = new_log.join(existing, LOG_COLUMNS, "left_anti")
         new_log.write.mode("append").parquet(log_path)
+        latest = spark.createDataFrame([(max(e for _, e in windows),)], "end_time timestamp_ntz")
+        latest.write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")
 
     return run
 
@@ -122,7 +128,8 @@ def stream_export(stream: DataFrame, tags: DataFrame, folder: str, log_path: str
     """
     closed = closed_window_samples(stream, tags, width, delay)
     writer = (closed.writeStream.outputMode("append")
-              .foreachBatch(_export_batch(folder, log_path, rows_path, export_type, empty_windows))
+              .foreachBatch(_export_batch(folder, log_path, rows_path, export_type, empty_windows,
+                                          f"{checkpoint}/closed_windows"))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

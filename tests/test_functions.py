@@ -59,14 +59,27 @@ def test_formatting_ignores_the_session_zone():
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
-def test_layout_concat_clock_and_clip(spark):
+def test_run_clock():
     import datetime as _dt
 
-    from tagseries.functions import clip, run_clock
-    from tagseries.operators.series import concat, to_layout
+    from tagseries.functions import run_clock
 
-    df = spark.createDataFrame([("t", 1.0, _dt.datetime(2024, 1, 1, 2))], "tag_name string, value double, ts timestamp_ntz")
-    assert to_layout(df, "tag_time_value", {"tag": "tag_name"}).columns == ["tag", "ts", "value"]
-    assert concat([df, df]).count() == 2
     assert run_clock("2024-04-01 12:00:00") == _dt.datetime(2024, 4, 1, 12)
-    assert df.select(clip("ts", "2024-01-01 01:00:00")).first()[0] == _dt.datetime(2024, 1, 1, 1)
+
+
+def test_number_text_both_ways(spark):
+    from tagseries.functions import to_number
+    from tagseries.sinks.text import field_text
+
+    rows = spark.createDataFrame([("1.5",), ("1.5\n",), (" 2 ",)], "t string").select(to_number("t")).collect()
+    assert [r[0] for r in rows] == [1.5, None, 2.0]
+    values = [1e7, -1e30, 1.25e-5, 0.1, 123456789.125, 1e300]
+    numbers = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r[0] for r in numbers.select(field_text(numbers, "v")).collect()]
+    assert [float(t) for t in texts] == values and not any("E" in t for t in texts)
+
+
+def test_paths_mean_what_they_mean_to_spark():
+    from tagseries.sinks.files import open_filesystem
+
+    assert [open_filesystem(p)[1] for p in ("/a/b", "file:/a/b", "file:///a/b")] == ["/a/b"] * 3

@@ -1,26 +1,9 @@
-"""JDBC helpers that need no database: window predicates and scoped lab queries (checked on DuckDB)."""
+"""JDBC helpers that need no database."""
 
-import os
-
-import duckdb
-
-from tagseries.sources.jdbc import scoped_lab_queries, window_predicates
+from tagseries.sources.jdbc import window_predicates
 
 
 def test_window_predicates_bound_each_window_and_quote_tags():
     preds = window_predicates([("2024-03-10 00:00:00", "2024-03-10 01:00:00")], tags=["a'b", "c"])
     assert preds == ["DateTime >= '2024-03-10 00:00:00.000' AND DateTime < '2024-03-10 01:00:00.000'"
                      " AND TagName IN ('a''b','c')"]
-
-
-def test_scoped_lab_queries_run_on_a_sql_engine(tables_root):
-    folder = os.path.join(tables_root, "sf0.01")
-    con = duckdb.connect()
-    for t in ["lab_requests", "lab_samples", "lab_data_items", "lab_child_samples"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    queries = scoped_lab_queries("Anode Paste")
-    counts = {name: con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0] for name, sql in queries.items()}
-    want_samples = con.execute("SELECT count(*) FROM lab_samples WHERE department = 'Anode Paste' "
-                               "AND starts_with(sample_id, 'S')").fetchone()[0]
-    assert counts["lab_samples"] == want_samples
-    assert set(counts) == {"lab_requests", "lab_samples", "lab_data_items", "lab_child_samples"}
