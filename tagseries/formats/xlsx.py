@@ -22,7 +22,9 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 MAX_ROWS = 1_048_576
 
 _M = "{%s}" % MAIN_NS
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+# Characters that XML can't hold are written as _x0001_, and an underscore that would start such a code as _x005F_
+_TO_ENCODE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ENCODED = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -54,7 +56,7 @@ def _text_of(elem) -> str:
             continue
         if child.tag == _M + "t" and child.text:
             parts.append(child.text)
-    return "".join(parts)
+    return _ENCODED.sub(lambda m: chr(int(m[1], 16)), "".join(parts))
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -121,12 +123,24 @@ def _iter_sheet_rows(zf: zipfile.ZipFile, path: str, strings: list[str]) -> Iter
                 elem.clear()
 
 
+def unique_names(header: dict[int, str]) -> dict[int, str]:
+    """Column names by place, with ``.1``, ``.2`` ... after those that an earlier column has."""
+    names: dict[str, int] = {}
+    for place, text in sorted(header.items()):
+        name, repeat = text, 0
+        while name in names:
+            repeat += 1
+            name = f"{text}.{repeat}"
+        names[name] = place
+    return {place: name for name, place in names.items()}
+
+
 def read_workbook(content: bytes, sheet: str | None = None) -> Iterator[tuple[str, int, list[str], list[str]]]:
     """Rows of every sheet (or only ``sheet``): (sheet, row_no, column names, values).
 
     The first row of a sheet is its header; each later row with at least one
-    non-empty cell becomes a row of (header name, cell text) pairs. Other
-    sheets are not decoded when ``sheet`` is given.
+    non-empty cell becomes a row of (header name, cell text) pairs. Repeated
+    header names get a number. Other sheets are not decoded when ``sheet`` is given.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = None
@@ -138,7 +152,7 @@ def read_workbook(content: bytes, sheet: str | None = None) -> Iterator[tuple[st
             header = None
             for row_no, cells in _iter_sheet_rows(zf, path, strings):
                 if header is None:
-                    header = {i: t for i, t in cells.items()}
+                    header = unique_names(cells)
                     continue
                 names, values = [], []
                 for col, text in sorted(cells.items()):
@@ -182,7 +196,7 @@ def _cell_xml(ref: str, value) -> str:
         text = repr(int(value)) if isinstance(value, float) and value.is_integer() and abs(value) < 1e15 \
             else repr(value)
         return f'<c r="{ref}"><v>{text}</v></c>'
-    text = escape(_ILLEGAL_XML.sub("", str(value)))
+    text = escape(_TO_ENCODE.sub(lambda m: f"_x{ord(m[0]):04X}_", str(value)), {"\r": "&#13;"})
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 

@@ -9,6 +9,8 @@ window numbers instead of a loop of correlated lookups.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -221,20 +223,21 @@ __all__ = [
 
 
 def rows_in_windows(samples: DataFrame, windows: DataFrame, bucket_seconds: int = 3600, ts_col: str = "ts",
-                    bounds: tuple | None = None) -> DataFrame:
+                    spans: list[tuple] | None = None) -> DataFrame:
     """Samples inside arbitrary ``[window_start, window_end)`` windows, with the window's columns.
 
     A range join made an equi-join: each window is expanded into the time
     buckets it overlaps (``sequence``), samples get their bucket by
     arithmetic, both sides join on the bucket and the exact bounds are
-    checked after. ``bounds`` (overall start, end) becomes a literal filter
-    that reaches the scan. A sample in two overlapping windows appears twice.
+    checked after. ``spans``, the (start, end) stretches that the windows make
+    up, become a literal filter that reaches the scan, so what lies between
+    them isn't read. A sample in two overlapping windows appears twice.
     """
     b = width_micros(bucket_seconds)
     epoch = ntz("1970-01-01 00:00:00")
-    if bounds is not None:
-        samples = samples.where((F.col(ts_col) >= ntz(to_datetime(bounds[0])))
-                                & (F.col(ts_col) < ntz(to_datetime(bounds[1]))))
+    if spans:
+        inside = [(F.col(ts_col) >= ntz(to_datetime(a))) & (F.col(ts_col) < ntz(to_datetime(z))) for a, z in spans]
+        samples = samples.where(reduce(or_, inside))
     w = windows.select(
         "*",
         F.explode(F.sequence(floor_div(micros_between(epoch, F.col("window_start")), b),

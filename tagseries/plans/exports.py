@@ -7,8 +7,8 @@ per-window queries:
   covers are removed by an equi-join on window numbers;
 - samples are sliced to the period with a literal range filter (pushed to the
   scan), matched to the tag list, and given their window by arithmetic;
-- change-only reduction runs per (tag, window) in the same stage that writes
-  the window's file, so the sample rows are shuffled once;
+- change-only reduction runs per (tag, window), and only the rows it keeps are
+  shuffled to their window's file; they are saved once, for files and result;
 - every pending window gets its file (empty windows too), and only then is
   the log appended. Because the pending windows are fixed (checkpointed)
   before the append, a crash between files and log is safe to rerun: the
@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from tagseries.operators.windows import (
 from tagseries.plans.window_files import file_name_for, numbered_lines, preamble_rows, render_rows, \
     write_window_files
 from tagseries.session import ensure_checkpoint_dir
-from tagseries.sinks.files import path_exists, write_named_files
+from tagseries.sinks.files import write_named_files
 from tagseries.sinks.tables import append_log
 from tagseries.sources.tables import SCHEMAS
 
@@ -54,31 +55,22 @@ class ExportResult:
     windows: DataFrame
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def range_rows(samples: DataFrame, tags: DataFrame, windows: DataFrame, start, end, width,
-               naming: str = "range", cast_values: bool = True, prepartition: bool = True) -> DataFrame:
+               naming: str = "range", cast_values: bool = True) -> DataFrame:
     """Change-only rows of listed tags for the given grid windows.
 
     ``windows`` holds the grid windows to export (``window_no`` from 0 on the
     grid anchored at ``start``, last cut at ``end``). Tags match exactly,
     each sample once however often it is listed. Columns ``file_name,
     window_no, window_start, window_end, ts, raw_value, value, tag_name``.
-    With ``prepartition`` the rows come hash-partitioned by ``file_name``.
     """
-    spark = samples.sparkSession
     sliced = time_slice(samples.select("ts", "tag_name", "raw_value"), start, end, "left")
     listed = join_tags(sliced, tags, how="semi")
-    placed = assign_windows(listed, start, end, width).drop("window_start", "window_end")
-    named = windows.withColumn("file_name", file_name_for(naming))
-    joined = placed.join(named, "window_no", "inner")
-    if prepartition:
-        joined = joined.repartition(_partitions(spark), "file_name")
-    reduced = changes(joined, per=["window_no", "file_name"])
+    placed = assign_windows(listed, start, end, width).select("window_no", "ts", "tag_name", "raw_value")
+    reduced = changes(placed.join(windows, "window_no", "left_semi"), per="window_no")
+    named = reduced.join(windows.withColumn("file_name", file_name_for(naming)), "window_no", "inner")
     value = to_number("raw_value") if cast_values else F.col("raw_value")
-    return reduced.select("file_name", "window_no", "window_start", "window_end", "ts", "raw_value",
+    return named.select("file_name", "window_no", "window_start", "window_end", "ts", "raw_value",
                           value.alias("value"), "tag_name")
 
 
@@ -98,9 +90,10 @@ def export_range(spark: SparkSession, samples: DataFrame, tags: DataFrame, log_p
     rows = range_rows(samples, tags, pending, start, end, width, naming="range")
     manifest = None
     if write:
+        rows = rows.checkpoint(eager=True)
         files = pending.select(file_name_for("range").alias("file_name"))
         manifest = write_window_files(rows, files, folder, HISTORY_FILE_COLUMNS,
-                                      ["tag_name", "ts", "raw_value"], dialect=dialect, prepartitioned=True)
+                                      ["tag_name", "ts", "raw_value"], dialect=dialect)
         append_log(pending, export_type, log_path)
     out = rows.select("file_name", "window_start", "window_end", "ts", "value", "tag_name")
     return ExportResult(out, manifest, pending)
@@ -108,9 +101,12 @@ def export_range(spark: SparkSession, samples: DataFrame, tags: DataFrame, log_p
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """The export log at ``log_path``; an empty log when none has been written yet."""
-    if path_exists(log_path):
+    try:
         return spark.read.parquet(log_path)
-    return spark.createDataFrame([], SCHEMAS["export_log"])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS["export_log"])
 
 
 def log_frontier_value(log: DataFrame, export_type: str):
@@ -128,8 +124,8 @@ def export_backfill(spark: SparkSession, samples: DataFrame, tags: DataFrame, lo
     the earliest logged start, or the run clock (``now``, read once; the
     local time when not given) when the log has no row of the type. That is exactly what ``runs`` consecutive single runs do, each
     reading the log the previous one appended, so all runs share one plan.
-    Values stay as text; change-only runs per tag and window, then the tag
-    list is joined, so a tag listed n times yields each kept row n times.
+    Values stay as text; change-only runs per listed tag and window, then the
+    tag list is joined, so a tag listed n times yields each kept row n times.
     Each run writes ``ExportData_<end>.csv`` (lines time,value,tag unquoted,
     sorted by tag then time, also when empty) and appends its log row after
     the files. Columns ``run_no, file_name, window_start, window_end, ts,
@@ -145,7 +141,8 @@ def export_backfill(spark: SparkSession, samples: DataFrame, tags: DataFrame, lo
         "run_no", (F.lit(runs) - F.col("window_no")).cast("int"))
     windows = windows.withColumn("file_name", file_name_for("end")).checkpoint(eager=True)
     sliced = time_slice(samples.select("ts", "tag_name", "raw_value"), start, f, "left")
-    placed = assign_windows(sliced, start, f, w).select("window_no", "ts", "tag_name", "raw_value")
+    known = join_tags(sliced, tags, how="semi")
+    placed = assign_windows(known, start, f, w).select("window_no", "ts", "tag_name", "raw_value")
     reduced = changes(placed, per="window_no")
     listed = tags.where(F.col("tag_name").isNotNull()).select("tag_name")
     rows = reduced.join(listed, "tag_name", "inner").join(windows, "window_no", "inner")

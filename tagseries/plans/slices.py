@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagseries.functions.scalars import ntz
 from tagseries.operators.series import normalize, select_tags, time_slice
 from tagseries.operators.windows import to_datetime
+from tagseries.session import ensure_checkpoint_dir
 from tagseries.sources.exports import file_stamps, read_exports
 
 OUTPUT_HEADER = ["timestamp", "value", "tag"]
@@ -50,6 +51,9 @@ def slice_and_normalize(spark: SparkSession, folder: str, start, end, tags: list
     a header; nothing is written when no export file survives pruning.
     """
     picked = slice_rows(spark, folder, start, end, tags, width, prune)
+    if out or norm_out:  # the files are read once for all outputs
+        ensure_checkpoint_dir(spark)
+        picked = picked.checkpoint(eager=True)
     result = normalize(picked, tag="tag", value="value", out="normalized")
     if out or norm_out:
         if surviving_files(spark, folder, start, end, width, prune) > 0:

@@ -156,7 +156,7 @@ def export_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     status = window_status(spark, log, EXPORT_TYPE, RANGE_START, RANGE_END, HOUR)
     pending = status.where(~F.col("done")).select("window_no", "window_start", "window_end")
     rows = range_rows(load_table(spark, folder, "tag_history"), load_table(spark, folder, "export_tags"), pending,
-                      RANGE_START, RANGE_END, HOUR, prepartition=False)
+                      RANGE_START, RANGE_END, HOUR)
     counts = rows.groupBy("window_no").agg(F.count(F.lit(1)).alias("row_count"))
     return status.join(counts, "window_no", "left").select(
         "window_no", "window_start", "window_end",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from tagseries.operators.tags import tag_list_audit as audit_tag_list
 from tagseries.operators.windows import assign_windows, rows_in_windows, window_grid
 from tagseries.plans.window_files import file_name_for, write_window_files
 from tagseries.session import new_run_dir
-from tagseries.sinks.files import write_named_files
 from tagseries.sinks.tables import overwrite_table
 from tagseries.sinks.text import csv_line, header_line
 from tagseries.sources.tables import load_table
@@ -196,14 +196,10 @@ READ_DAYS = ["2024-03-10", "2024-03-12"]
 
 def history_window_read(spark: SparkSession, folder: str) -> DataFrame:
     """History for every hour of 2024-03-10 and 2024-03-12, each row tagged with its window."""
-    grids = None
-    for day in READ_DAYS:
-        start = _dt.datetime.fromisoformat(day)
-        g = window_grid(spark, start, start + _dt.timedelta(days=1), HOUR)
-        grids = g if grids is None else grids.unionByName(g)
-    bounds = (min(READ_DAYS) + " 00:00:00",
-              (_dt.datetime.fromisoformat(max(READ_DAYS)) + _dt.timedelta(days=1)).isoformat(sep=" "))
-    rows = rows_in_windows(_history(spark, folder), grids.drop("window_no"), 3600, bounds=bounds)
+    starts = [_dt.datetime.fromisoformat(day) for day in READ_DAYS]
+    spans = [(start, start + _dt.timedelta(days=1)) for start in starts]
+    grids = reduce(DataFrame.unionByName, (window_grid(spark, *span, HOUR) for span in spans))
+    rows = rows_in_windows(_history(spark, folder), grids.drop("window_no"), 3600, spans=spans)
     return rows.select("window_start", "window_end", *HISTORY_COLUMNS)
 
 
@@ -247,17 +243,19 @@ FROM tag_history WHERE ts >= TIMESTAMP '{DAY_START}' AND ts < TIMESTAMP '{DAY_EN
 
 
 def csv_header_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A day of history rendered as standard CSV with a ``timestamp,value,tag`` header; also written as one file."""
+    """A day of history rendered as standard CSV with a ``timestamp,value,tag`` header.
+
+    Also written as one file for each hour, each with the header at its top.
+    """
     day = _day_rows(spark, folder)
     data = day.select(F.lit(False).alias("is_header"),
                       csv_line(day, ["ts", "raw_value", "tag_name"], "rfc4180").alias("line"))
-    head = spark.range(1).select(F.lit(True).alias("is_header"), F.lit(header_line(["timestamp", "value", "tag"]))
-                                 .alias("line"))
-    lines = head.unionByName(data)
-    out = lines.select(F.lit("history.csv").alias("file_name"), "line",
-                       F.when(F.col("is_header"), 0).otherwise(1).alias("_first"))
-    write_named_files(out, new_run_dir(spark, "header_lines"), [F.col("_first")])
-    return lines
+    header = header_line(["timestamp", "value", "tag"])
+    placed = assign_windows(day, DAY_START, DAY_END, HOUR).withColumn("file_name", file_name_for("range"))
+    files = window_grid(spark, DAY_START, DAY_END, HOUR).select(file_name_for("range").alias("file_name"))
+    write_window_files(placed, files, new_run_dir(spark, "header_lines"), ["ts", "raw_value", "tag_name"],
+                       ["ts", "tag_name", "raw_value"], preamble=[header])
+    return spark.range(1).select(F.lit(True).alias("is_header"), F.lit(header).alias("line")).unionByName(data)
 
 
 def _rfc(c: str) -> str:

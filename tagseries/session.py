@@ -9,6 +9,7 @@ tests).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import uuid
@@ -51,8 +52,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for run outputs and checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, as in a local test, a fresh local folder is made and
-    registered so later ``checkpoint()`` calls work.
+    neither is set, a local session gets a fresh local folder, registered so
+    later ``checkpoint()`` calls work; on a cluster that is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
@@ -60,6 +61,8 @@ def work_root(spark: SparkSession) -> str:
         if sc_dir:
             root = sc_dir
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "local")):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tagseries-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     ensure_checkpoint_dir(spark, root)

@@ -17,7 +17,10 @@ distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.errors import PySparkNotImplementedError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagseries.session import ensure_checkpoint_dir, ship_package
@@ -38,6 +41,18 @@ def open_filesystem(folder: str):
     return pafs.LocalFileSystem(), folder
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI in the file system that Spark takes it for, so that writers outside Spark mean the same place."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return path
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:  # a remote session doesn't tell its default file system
+        return path
+    plain = context._jvm.org.apache.hadoop.fs.Path(path)
+    return plain.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(plain).toString()
+
+
 def path_exists(path: str) -> bool:
     """True when a file or folder exists at ``path`` (local path or URI)."""
     import pyarrow.fs as pafs
@@ -108,6 +123,7 @@ def write_named_files(lines: DataFrame, folder: str, order_by: list[Column] | No
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
+    folder = full_path(spark, folder)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     placed = lines if prepartitioned else lines.repartition(n, "file_name")
     ordered = placed.sortWithinPartitions("file_name", *(order_by or []))

@@ -15,21 +15,22 @@ class ForeignTableError(FileExistsError):
     """Refusal to replace a table this run did not create."""
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
+def overwrite_table(df: DataFrame, path: str, replace: bool = False) -> None:
     """Replace the staging table at ``path`` with ``df`` (truncate then insert, as one write).
 
     The first fill creates the table; later fills in the same run replace it,
     so it never mixes windows. A table that already existed before this run
-    is never replaced: that raises ``ForeignTableError``.
+    raises ``ForeignTableError``, unless ``replace`` says that it may go.
     """
-    from tagseries.sinks.files import path_exists
+    from tagseries.sinks.files import full_path, path_exists
 
-    key = path.rstrip("/")
-    if key in _OWN_TABLES:
+    key = full_path(df.sparkSession, path.rstrip("/"))
+    if replace or key in _OWN_TABLES:
         df.write.mode("overwrite").parquet(key)
+        _OWN_TABLES.add(key)
         return
     if path_exists(key):
-        raise ForeignTableError(f"{key} was not created by this run; give the staging table a new path")
+        raise ForeignTableError(f"{key} was not created by this run; give the staging table a new path, or replace=True")
     df.write.mode("errorifexists").parquet(key)
     _OWN_TABLES.add(key)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagseries.functions.scalars import to_number
 from tagseries.operators.changes import changes
 from tagseries.plans.window_files import file_name_for, write_window_files
-from tagseries.sinks.files import path_exists, write_named_files
+from tagseries.sinks.files import full_path, path_exists, write_named_files
 from tagseries.sinks.tables import LOG_COLUMNS
 from tagseries.streaming.common import as_instant, as_local
 
@@ -49,7 +49,7 @@ def _range_name(start, end) -> str:
 
 def _closed_before(spark, closed_path: str, batch_id: int):
     """End of the latest window that earlier batches of this stream closed; None before the first."""
-    if not path_exists(closed_path):
+    if not path_exists(full_path(spark, closed_path)):
         return None
     ends = spark.read.schema("end_time timestamp_ntz, batch_id long").parquet(closed_path)
     return ends.where(F.col("batch_id") < batch_id).agg(F.max("end_time")).first()[0]
@@ -96,7 +96,7 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
                  .write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}"))
         finally:
             kept.unpersist()
-        existing = spark.read.parquet(log_path).select(*LOG_COLUMNS) if path_exists(log_path) else None
+        existing = spark.read.parquet(log_path).select(*LOG_COLUMNS) if path_exists(full_path(spark, log_path)) else None
         closed = list(windows)
         if empty_windows:
             gaps = _empty_windows(_closed_before(spark, closed_path, batch_id), windows)

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagseries.plans.exports import export_backfill, export_intervals, export_range
 from tagseries.sinks.tables import seed_log
@@ -105,3 +106,22 @@ def test_first_run_without_a_log(spark, scratch):
     res = export_range(spark, _history(spark), _tags(spark), log, "2024-01-01 00:00:00", "2024-01-01 02:00:00",
                        HOUR, f"{scratch}/files", "csv")
     assert res.windows.count() == 2 and spark.read.parquet(log).count() == 2
+
+
+def test_staging_table_of_an_earlier_run_is_refilled_on_request(spark, scratch):
+    from tagseries.sinks.tables import overwrite_table
+
+    path = f"{scratch}/earlier"
+    spark.range(1).write.parquet(path)
+    overwrite_table(spark.range(4), path, replace=True)
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_returned_rows_are_those_in_the_files(spark, scratch):
+    source = f"{scratch}/history"
+    _history(spark).write.parquet(source)
+    res = export_range(spark, spark.read.parquet(source), _tags(spark), f"{scratch}/log", "2024-01-01 00:00:00",
+                       "2024-01-01 03:00:00", HOUR, f"{scratch}/files", "csv")
+    _history(spark).withColumn("raw_value", F.lit("late")).write.mode("overwrite").parquet(source)
+    lines = [line for name in os.listdir(f"{scratch}/files") for line in open(f"{scratch}/files/{name}")]
+    assert res.rows.count() == len(lines) == 4 and not any(r.value is None and r.ts.hour == 0 for r in res.rows.collect())

@@ -40,3 +40,26 @@ def test_dialects(spark):
     plain = df.select(csv_line(df, ["a", "b", "c", "d"], "plain")).first()[0]
     assert rfc == '"x,y","say ""hi""",, pad '
     assert plain == 'x,y,say "hi",, pad '
+
+
+def test_paths_mean_the_same_to_spark_and_to_the_writer(spark):
+    from tagseries.sinks.files import full_path, open_filesystem
+
+    assert full_path(spark, "/data/out") == "file:/data/out" and open_filesystem("file:/data/out")[1] == "/data/out"
+    assert full_path(spark, "s3a://bucket/out") == "s3a://bucket/out"
+
+
+def test_each_file_of_a_day_starts_with_the_header(spark, scratch, tables_root):
+    import glob
+    import os
+
+    from tagseries.queries.history import csv_header_lines
+    from tagseries.session import work_root
+
+    pattern = work_root(spark).removeprefix("file:") + "/runs/header_lines-*"
+    before = set(glob.glob(pattern))
+    lines = csv_header_lines(spark, os.path.join(tables_root, "sf0.001")).where("not is_header").count()
+    (made,) = set(glob.glob(pattern)) - before
+    texts = [open(path, newline="").read() for path in glob.glob(f"{made}/*.csv")]
+    assert len(texts) == 24 and all(t.startswith("timestamp,value,tag\r\n") for t in texts)
+    assert sum(t.count("\r\n2024-03-10 ") for t in texts) == lines

@@ -44,3 +44,16 @@ def test_range_rows_prune_columns_and_push_the_period(spark, folder):
 ])
 def test_no_single_partition_exchange_for_samples(spark, folder, build):
     assert "SinglePartition" not in _plan(build(spark, folder))
+
+
+def test_window_read_skips_what_lies_between_its_days(spark, folder):
+    plan = _plan(history.history_window_read(spark, folder))
+    assert "Or(And(GreaterThanOrEqual(ts,2024-03-10T00:00),LessThan(ts,2024-03-11T00:00))" in plan
+
+
+def test_range_rows_are_reduced_before_any_shuffle_by_file(spark, folder):
+    grid = window_grid(spark, "2024-03-08 00:00:00", "2024-03-09 00:00:00", 3600)
+    rows = range_rows(load_table(spark, folder, "tag_history"), load_table(spark, folder, "export_tags"), grid,
+                      "2024-03-08 00:00:00", "2024-03-09 00:00:00", 3600)
+    plan = _plan(rows)
+    assert "hashpartitioning(tag_name" in plan and "hashpartitioning(file_name" not in plan

@@ -61,3 +61,11 @@ def test_sheet_join_keys_suffixes_and_empty_sheets(spark, scratch):
     empty = list(read_workbook(open(os.path.join(scratch, "w", "s2.xlsx"), "rb").read()))
     assert empty == []
     assert {r.file_name: r.row_count for r in manifest.collect()} == {"w/s1.xlsx": 3, "w/s2.xlsx": 0}
+
+
+def test_repeated_headers_and_control_characters_survive():
+    from tagseries.formats.xlsx import read_workbook, sheet_xml, write_workbook
+
+    values = ["a\r\nb", "\x01 _x0041_", "<&>", "z"]
+    book = write_workbook([("s", sheet_xml(["n", "n", "n.1", "n"], [(2, values)]))])
+    assert list(read_workbook(book)) == [("s", 2, ["n", "n.1", "n.1.1", "n.2"], values)]
