@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tagseries.llm.bpe import BytePairCodec, worker_tables
 from tagseries.llm.textbatch import pieces
 from tagseries.session import ship_package
-from tagseries.sinks.files import open_filesystem
+from tagseries.sinks.files import full_path, open_filesystem
 
 ROUNDS = 6
 
@@ -82,7 +82,7 @@ def write_training_order(docs: DataFrame, codec: BytePairCodec, folder: str, end
     Each file is written under another name and then moved, so a repeated task does no harm.
     """
     ship_package(docs.sparkSession)
-    encoder, texts = codec.worker_key, docs.select(key, text)
+    encoder, texts, folder = codec.worker_key, docs.select(key, text), full_path(docs.sparkSession, folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = worker_tables(*encoder).encode
