@@ -121,7 +121,8 @@ def train_neighbours(docs: DataFrame, labels: DataFrame, text: str = "text", key
         return pa.array([row.tobytes() for row in rows.astype("<f2")], pa.binary())
 
     sample = labelled_texts(docs, labels, text, key, label, fit_rows)
-    rows = sample.select(column_function(terms_of, "binary")(F.col("text")).alias("terms"), "label").collect()
+    rows = sample.select("key", column_function(terms_of, "binary")(F.col("text")).alias("terms"), "label").collect()
+    rows.sort(key=lambda r: r["key"])  # sums in the same order on every run
     terms = np.frombuffer(b"".join(bytes(r["terms"]) for r in rows), "<f2").reshape(-1, TERMS).astype(np.float32)
     return fit_neighbours(terms, np.array([r["label"] for r in rows], np.float64))
 
