@@ -99,7 +99,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers, once per application.
 
     The jobs that run Python on executors (file and workbook writers,
-    workbook decoding, the stateful change filter) call this. The package is
+    workbook decoding) call this. The package is
     zipped on the driver and handed to ``addPyFile``, which distributes it
     with the job; an installed copy on the workers works as well.
     """

@@ -1,125 +1,86 @@
-"""Streaming change-only filter with per-tag state.
-
-Rows arrive out of order, so a tag's rows are buffered in its state until
-the watermark passes them; then they are released in (time, value nulls
-first) order and compared with the last released value, which the state
-keeps across micro-batches and restarts. State is keyed by a hash bucket of
-the tag, so each call handles many tags with vectorised pandas operations
-instead of paying a Python call per tag. The watermark delay is widened by
-one millisecond so that a row exactly ``delay`` behind the largest time seen
-still counts, and rows up to ``delay`` behind are released. Per call, a
-tag's memory is its buffered rows plus the micro-batch's rows for it, which
-the trigger size bounds.
+"""Streaming change-only filter over sample history.
+
+Samples arrive out of order, so they wait in Spark's aggregation state,
+grouped by (time, tag, value), until the watermark has passed them. The state
+is partitioned by that whole key: a hot tag is spread over all tasks, and
+exact repeats, which change nothing, are held once.
+
+Each micro-batch of released samples then goes through the batch reduction
+together with every tag's last released sample, and the new last samples are
+saved under the batch's number beside the stream's checkpoint. A replayed
+batch reads what the batch before it saved and rewrites its own output, so a
+restart neither loses nor repeats a row. A sample that is released after a
+later one of its tag was too late and is dropped. Samples without a time are
+not part of any sequence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tagseries.session import ship_package
-from tagseries.streaming.common import as_instant
-
-OUTPUT_SCHEMA = "ts timestamp_ntz, tag_name string, raw_value string"
-STATE_SCHEMA = ("last_tag array<string>, last_value array<string>, last_null array<boolean>, "
-                "buf_tag array<string>, buf_ts array<long>, buf_value array<string>, buf_null array<boolean>")
-DEFAULT_KEY_BUCKETS = 64
-
-
-def _delay_ms(delay: str) -> int:
-    amount, unit = delay.split()
-    unit = unit.rstrip("s").lower()
-    scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit]
-    return int(float(amount) * scale)
-
-
-def _frame(tags, ts, values, nulls) -> pd.DataFrame:
-    return pd.DataFrame({"tag": pd.Series(tags, dtype=object), "ts": pd.Series(ts, dtype="int64"),
-                         "value": pd.Series(values, dtype=object), "null": pd.Series(nulls, dtype=bool)})
-
-
-def _change_filter():
-    """State per key bucket: the last released value of each of its tags, and rows not yet released."""
-    epoch = pd.Timestamp("1970-01-01")
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            l_tag, l_val, l_null, b_tag, b_ts, b_val, b_null = state.get
-            last = _frame(l_tag or [], [0] * len(l_tag or []), l_val or [], l_null or []).drop(columns="ts")
-            frames = [_frame(b_tag or [], b_ts or [], b_val or [], b_null or [])]
-        else:
-            last = _frame([], [], [], []).drop(columns="ts")
-            frames = []
-        for pdf in pdfs:
-            micros = ((pd.to_datetime(pdf["ts"]) - epoch) // pd.Timedelta(microseconds=1)).astype("int64")
-            frames.append(_frame(pdf["tag_name"].to_numpy(), micros.to_numpy(), pdf["raw_value"].fillna("").to_numpy(),
-                                 pdf["raw_value"].isna().to_numpy()))
-        frames = [f for f in frames if len(f)]
-        buf = pd.concat(frames, ignore_index=True) if frames else _frame([], [], [], [])
-        watermark = state.getCurrentWatermarkMs()
-        out = None
-        if watermark > 0 and len(buf):
-            limit_us = (watermark + 1) * 1000
-            ready = buf[buf["ts"] <= limit_us]
-            buf = buf[buf["ts"] > limit_us]
-            if len(ready):
-                # per tag: time, then nulls first, then value
-                ready = ready.assign(has=~ready["null"]).sort_values(["tag", "ts", "has", "value"], kind="stable")
-                prev_val = ready.groupby("tag", sort=False)["value"].shift(1)
-                prev_null = ready.groupby("tag", sort=False)["null"].shift(1)
-                first = prev_null.isna()
-                carried = ready[["tag"]].merge(last, on="tag", how="left")
-                prev_val = prev_val.where(~first, carried["value"].to_numpy())
-                prev_null = prev_null.where(~first, carried["null"].to_numpy())
-                known = prev_null.notna()
-                pn = prev_null.eq(True)
-                same = known & ((ready["null"] & pn) | (~ready["null"] & ~pn & (ready["value"] == prev_val)))
-                out = ready[~same.to_numpy()]
-                tails = ready.groupby("tag", sort=False).tail(1)[["tag", "value", "null"]]
-                last = pd.concat([last[~last["tag"].isin(tails["tag"])], tails], ignore_index=True)
-        state.update((last["tag"].tolist(), last["value"].tolist(), last["null"].tolist(), buf["tag"].tolist(),
-                      buf["ts"].tolist(), buf["value"].tolist(), buf["null"].tolist()))
-        if len(buf):
-            first_ms = int(buf["ts"].min()) // 1000
-            state.setTimeoutTimestamp(max(first_ms - 2, (watermark if watermark > 0 else 0) + 1))
-        if out is not None and len(out):
-            yield pd.DataFrame({
-                "ts": epoch + pd.to_timedelta(out["ts"].to_numpy(), unit="us"),
-                "tag_name": out["tag"].to_numpy(),
-                "raw_value": out["value"].where(~out["null"], None).to_numpy(),
-            })
-
-    return step
-
-
-def stream_changes(stream: DataFrame, delay: str = "2 hours", key_buckets: int = DEFAULT_KEY_BUCKETS) -> DataFrame:
-    """Change-only rows (``ts, tag_name, raw_value``) of a stream of samples, per tag across micro-batches.
-
-    State is keyed by a hash bucket of the tag (``key_buckets`` keys), so one
-    vectorised call handles all tags of a bucket; a tag's rows always share a key.
+from tagseries.operators.changes import changes
+from tagseries.sinks.files import full_path, open_filesystem
+from tagseries.streaming.common import as_instant, as_local
+
+SAMPLE_COLUMNS = ["ts", "tag_name", "raw_value"]
+SAMPLE_SCHEMA = "ts timestamp_ntz, tag_name string, raw_value string"
+
+
+def passed_samples(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
+    """Distinct (event_time, tag, value) of a stream, each emitted once the watermark has passed it.
+
+    The watermark trails by a millisecond more, so that a sample exactly ``delay`` behind still counts.
     """
-    ship_package(stream.sparkSession)
-    widened = f"{_delay_ms(delay) + 1} milliseconds"
-    bucket = F.pmod(F.xxhash64("tag_name"), F.lit(key_buckets))
-    timed = stream.select("ts", "tag_name", "raw_value", as_instant("ts").alias("event_time"),
-                          bucket.alias("_tag_bucket"))
-    return (timed.withWatermark("event_time", widened)
-            .groupBy("_tag_bucket")
-            .applyInPandasWithState(_change_filter(), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    timed = (stream.where(F.col("ts").isNotNull()).select("tag_name", "raw_value", as_instant("ts").alias("event_time"))
+             .withWatermark("event_time", f"{delay} 1 millisecond"))
+    return timed.groupBy("event_time", "tag_name", "raw_value").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def changes_since(released: DataFrame, last: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(changed samples, new last sample of every tag) of ``released``, given each tag's ``last`` sample before it."""
+    before = last.select(F.col("tag_name").alias("_tag"), F.col("ts").alias("_last_ts"))
+    fresh = (released.join(before, F.col("tag_name").eqNullSafe(F.col("_tag")), "left")
+             .where(F.col("_last_ts").isNull() | (F.col("ts") > F.col("_last_ts"))).select(*SAMPLE_COLUMNS))
+    known = fresh.withColumn("_carried", F.lit(False)).union(last.select(*SAMPLE_COLUMNS, F.lit(True)))
+    # structs compare field by field with nulls first, which is the order of the reduction
+    newest = known.groupBy("tag_name").agg(F.max(F.struct("ts", "raw_value")).alias("newest"))
+    return changes(known).where(~F.col("_carried")).select(*SAMPLE_COLUMNS), newest.select("newest.ts", "tag_name", "newest.raw_value")
+
+
+def _write_batch(out_path: str, last_path: str):
+    saved = []  # folders of last samples that this run wrote
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        released = batch.select(as_local("event_time").alias("ts"), "tag_name", "raw_value").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            last = (spark.read.schema(SAMPLE_SCHEMA).parquet(f"{last_path}/{batch_id - 1}") if batch_id
+                    else spark.createDataFrame([], SAMPLE_SCHEMA))
+            changed, newest = changes_since(released, last)
+            changed.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            newest.write.mode("overwrite").parquet(f"{last_path}/{batch_id}")
+        finally:
+            released.unpersist()
+        saved.append(f"{last_path}/{batch_id}")
+        if len(saved) > 2:  # a replay needs the batch before it, never an older one
+            files, folder = open_filesystem(full_path(spark, saved.pop(0)))
+            files.delete_dir(folder)
+
+    return run
 
 
 def start_changes(stream: DataFrame, out_path: str, checkpoint: str, delay: str = "2 hours",
                   available_now: bool = True):
-    """Run ``stream_changes`` into a Parquet folder (exactly-once file sink); returns the query."""
-    writer = (stream_changes(stream, delay).writeStream.outputMode("append").format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
+    """Write the change-only rows of a stream of samples to a Parquet folder; returns the ``StreamingQuery``.
+
+    ``stream`` has ``ts, tag_name, raw_value``. The folder has one partition
+    ``batch_id`` per micro-batch. A later start with the same ``checkpoint``
+    resumes.
+    """
+    writer = (passed_samples(stream, delay).writeStream.outputMode("append")
+              .foreachBatch(_write_batch(out_path, f"{checkpoint}/last_samples"))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-

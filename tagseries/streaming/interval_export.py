@@ -10,6 +10,7 @@ batch rewrites the same files.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +41,14 @@ def _write_batch(folder: str, origin, width_us: int, rows_path: str | None):
         window_no = floor_div(micros_between(ntz(to_datetime(origin)), start), width_us)
         rows = batch.select(window_no.alias("window_no"), "tag", "ts", "value",
                             F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-        rows = rows.drop("_copy").withColumn("file_name", file_name_for("counter")).checkpoint(eager=True)
-        if rows.isEmpty():
-            return
+        rows = rows.drop("_copy").withColumn("file_name", file_name_for("counter")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not rows.isEmpty():
+                _write_rows(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _write_rows(rows: DataFrame, batch_id: int) -> None:
         files = rows.select("file_name").distinct()
         data = render_rows(rows, ["tag", "ts", "value"], "plain").select(
             "file_name", F.lit(1).alias("_section"), F.lit(0).alias("_pos"), "tag", "ts", "value", "line")
