@@ -156,6 +156,21 @@ class _Tables:
         if not len(text):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         starts = self.starts(text, offsets)
+        ids, counts, which = self._merged(text, starts)
+        firsts = np.cumsum(counts) - counts
+        sizes = counts[which]
+        ends = np.append(0, np.cumsum(sizes))
+        return ids[ragged(firsts[which], sizes)], ends[np.searchsorted(starts, offsets)]
+
+    def count(self, text: np.ndarray, offsets: np.ndarray) -> int:
+        """How many ids ``encode`` gives, without laying them out."""
+        if not len(text):
+            return 0
+        _, counts, which = self._merged(text, self.starts(text, offsets))
+        return int(np.bincount(which, minlength=len(counts)) @ counts)
+
+    def _merged(self, text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of the distinct pretokens, how many each has, and which of them each pretoken is."""
         lengths = np.diff(np.append(starts, len(text)))
         which = np.zeros(len(starts), np.int64)  # the distinct pretoken of each pretoken
         ids, counts, known = [], [], 0
@@ -177,11 +192,7 @@ class _Tables:
             ids.append(got)
             counts.append(np.array([len(got)]))
             known += 1
-        ids, counts = np.concatenate(ids), np.concatenate(counts)
-        firsts = np.cumsum(counts) - counts
-        sizes = counts[which]
-        ends = np.append(0, np.cumsum(sizes))
-        return ids[ragged(firsts[which], sizes)], ends[np.searchsorted(starts, offsets)]
+        return np.concatenate(ids), np.concatenate(counts), which
 
     def _single_ids(self, cells: np.ndarray) -> np.ndarray:
         return np.where(cells == PAD, np.int32(-1), self.single[cells])
@@ -212,8 +223,10 @@ class _Tables:
             ranks[right, best[right]] = self.pairs.lookup(ids[right, best[right]], ids[right, best[right] + 1])
             left = np.flatnonzero(best > 0)
             ranks[left, best[left] - 1] = self.pairs.lookup(ids[left, best[left] - 1], ids[left, best[left]])
-            used = int((ids >= 0).any(axis=0).sum())
-            ids, ranks = ids[:, :used], ranks[:, :max(0, used - 1)]
+            used = width - 1
+            while used > 1 and not (ids[:, used - 1] >= 0).any():  # padding stands at the right end
+                used -= 1
+            ids, ranks = ids[:, :used], ranks[:, :used - 1]
         counts = np.zeros(sum(map(len, done_rows)), np.int64)
         for block, at in zip(done, done_rows):
             counts[at] = (block >= 0).sum(axis=1)

@@ -85,9 +85,8 @@ def write_training_order(docs: DataFrame, codec: BytePairCodec, folder: str, end
     encoder, texts, folder = codec.worker_key, docs.select(key, text), full_path(docs.sparkSession, folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = worker_tables(*encoder).encode
-        tokens = sum(int(firsts[-1]) + len(offsets) - 1 for batch in batches for offsets, (_, firsts) in
-                     ((offsets, encode(data, offsets)) for data, offsets in pieces(batch.column(1))))
+        tables = worker_tables(*encoder)
+        tokens = sum(tables.count(data, offsets) + len(offsets) - 1 for batch in batches for data, offsets in pieces(batch.column(1)))
         yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "n": pa.array([-(-tokens // length)], pa.int64())})
 
     counts = {r["part"]: r["n"] for r in texts.mapInArrow(count, "part int, n long").collect()}  # one number a partition
