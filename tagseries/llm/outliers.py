@@ -4,9 +4,10 @@
 ``mark_outliers`` fails what the fixed rules reject, and then judges the
 transformed statistics of each document by their Mahalanobis distance from a
 minimum-covariance-determinant estimate of its group: the centre and covariance
-of the three quarters of a group that lie closest together, found by
-concentration steps from two starts. Small groups lean on the estimate over all
-documents. Everything runs as DataFrame expressions.
+of the half of a group that lies closest together, found by concentration steps
+from two starts. Documents with equal statistics count once in it, so neither
+copies nor a third of junk become what is ordinary. Small groups lean on the
+estimate over all documents. Everything runs as DataFrame expressions.
 
 Null texts count as texts without words. Null languages and sources form groups
 of their own.
@@ -30,11 +31,11 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 LEAST_SPREAD = (0.3, 0.08, 0.05, 0.12, 0.12)
 #: Squared distance beyond which a document is an outlier: seven deviations.
 CUTOFF = 49.0
-SUBSET = 0.75
-#: Brings the covariance of the inner three quarters of a normal sample in five dimensions up to the whole sample's.
-SUBSET_SCALE = 1.41
+SUBSET = 0.5
+#: Brings the covariance of the inner half of a normal sample in five dimensions up to the whole sample's.
+SUBSET_SCALE = 1.91
 CONCENTRATION_STEPS = 3
-#: Documents' worth of weight that the estimate over all documents has in each group's.
+#: Distinct documents' worth of weight that the estimate over all documents has in each group's.
 SHARED_WEIGHT = 100.0
 
 
@@ -152,7 +153,7 @@ def mark_outliers(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) ->
     by = list(by)
     docs = docs.drop("base_failed", "distance", "kept").checkpoint()
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = docs.where(~failed).select(*by, _features().alias("x")).checkpoint()
+    rows = docs.where(~failed).select(*by, _features().alias("x")).distinct().checkpoint()
     over_all = F.first(F.when(F.col("pooled"), F.struct("centre", "covariance")), ignorenulls=True).over(Window.partitionBy())
     estimates = (robust_moments(rows, by).withColumn("all", over_all).where(~F.col("pooled"))
                  .select(*by, "rows", "centre", "covariance", F.col("all.centre").alias("centre_all"), F.col("all.covariance").alias("covariance_all")))

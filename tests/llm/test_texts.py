@@ -71,6 +71,21 @@ def test_statistics_equal_brute_force(docs):
         assert row["base_failed"] or row["kept"] is not None
 
 
+def test_a_third_of_junk_is_rejected(spark):
+    # made-up statistics: ordinary texts, and symbol-heavy ones that pass the fixed rules
+    rng = np.random.default_rng(3)
+
+    def statistics(source, junk, n_words):
+        return (source, junk, n_words, round(n_words * rng.normal(5, 0.3)) if junk != "copy" else n_words * 5,
+                n_words * 2 if junk else int(rng.integers(0, 3)), 0, int(rng.integers(0, n_words // 20)) if junk != "copy" else 0, 10)
+
+    rows = [statistics(source, None, int(rng.integers(100, 600))) for source in "ab" for _ in range(1340)]
+    rows += [statistics("a", "copy", 200) for _ in range(660)] + [statistics("b", "varied", int(rng.integers(100, 600))) for _ in range(660)]
+    docs = spark.createDataFrame(rows, "source string, junk string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long")
+    found = mark_outliers(docs, by=("source",)).groupBy("junk", "kept").count().collect()
+    assert {(r["junk"], r["kept"]): r["count"] for r in found} == {(None, True): 2680, ("copy", False): 660, ("varied", False): 660}
+
+
 def test_license_places_labels_and_expressions(docs):
     found = {r["text"]: r["f"] for r in docs.select("text", license_findings(docs).alias("f")).collect()}
     hit = found[TEXTS[7]]
