@@ -8,9 +8,10 @@ cosine is ever made; a link between codes too far apart can be missed (see
 ``PARTS``).
 
 Equal vectors are searched once and counted as often as they occur, so copies
-are never paired with one another. Vectors that are null, zero, hold null or
-non-finite components, or have another length than most, link with nothing.
-Rows that repeat an id count as vectors of their own.
+are never paired with one another. Vectors of different lengths have no cosine,
+so each length is searched by itself, with its own rotation. Vectors that are
+null, zero, or hold null or non-finite components link with nothing. Rows that
+repeat an id count as vectors of their own.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ def learn_rotation(vectors: np.ndarray, bits: int = 64, rounds: int = 40, seed:
     axes = axes[:, np.argsort(values)[::-1][:bits]]
     random = np.random.default_rng(seed)
     if axes.shape[1] < bits:  # short vectors: more bits than dimensions, along random mixtures
-        axes = np.hstack([axes, axes @ np.linalg.qr(random.normal(size=(axes.shape[1], axes.shape[1])))[0]] * bits)[:, :bits]
-        return centre, axes
+        turns = [np.linalg.qr(random.normal(size=(axes.shape[1], axes.shape[1])))[0] for _ in range(bits // axes.shape[1])]
+        return centre, np.hstack([axes, *(axes @ turn for turn in turns)])[:, :bits]
     reduced = spread @ axes
     turn = np.linalg.qr(random.normal(size=(bits, bits)))[0]
     for _ in range(rounds):
@@ -65,23 +66,10 @@ def usable(vector: str) -> Column:
     return F.coalesce(~bad & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95, fit_rows: int = 20000) -> DataFrame:
-    """(key, n_links, component_id, kept) for each row of ``vectors``.
-
-    ``n_links`` counts the other vectors within the cosine, ``component_id`` is the smallest key
-    that links lead to. The rotation is learned from at most ``fit_rows`` vectors, chosen by hash.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
-    lengths = rows.where(usable("vector")).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    length = lengths["size"] if lengths else 0
-    good = usable("vector") & (F.size("vector") == length)
-    # equal vectors get one node, numbered by a hash of their content
-    distinct = (rows.where(good).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-                .withColumn("node", F.xxhash64("vector")).checkpoint())
-    sample = distinct.orderBy("node").limit(fit_rows).select("vector").toArrow().column(0).combine_chunks()
-    centre, axes = learn_rotation(unit_rows(sample) if len(sample) else np.zeros((0, max(length, 1))))
+def find_links(distinct: DataFrame, cosine: float, fit_rows: int) -> DataFrame:
+    """Rows (a, b, n) for vectors of one length: ``n`` counts links of node ``a``, and pairs (a, b) connect what links connect."""
+    sample = unit_rows(distinct.orderBy("node").limit(fit_rows).select("vector").toArrow().column(0).combine_chunks())
+    centre, axes = learn_rotation(sample)
 
     def code_of(column: pa.Array) -> pa.Array:
         if not len(column):
@@ -123,7 +111,26 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.zeros(len(a), np.int64))], ["a", "b", "n"])
 
     placed = met.join(distinct.select("node", "vector", "copies"), "node")
-    found = in_whole_groups(placed, TASK, ["cleared"], rerank, "a long, b long, n long").checkpoint()
+    return in_whole_groups(placed, TASK, ["cleared"], rerank, "a long, b long, n long").checkpoint()
+
+
+def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", cosine: float = 0.95, fit_rows: int = 20000) -> DataFrame:
+    """(key, n_links, component_id, kept) for each row of ``vectors``.
+
+    ``n_links`` counts the other vectors within the cosine, ``component_id`` is the smallest key
+    that links lead to. Each length's rotation is learned from at most ``fit_rows`` vectors, chosen by hash.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+    good = usable("vector")
+    # equal vectors get one node, numbered by a hash of their content
+    distinct = (rows.where(good).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                .withColumn("node", F.xxhash64("vector")).checkpoint())
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().where("count > 1").orderBy("length").collect()
+    found = spark.createDataFrame([], "a long, b long, n long")
+    for row in lengths:
+        found = found.union(find_links(distinct.where(F.size("vector") == row["length"]), cosine, fit_rows))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
     named = (distinct.join(components(found.select("a", "b")), "node", "left").join(links, "node", "left")
              .select("vector", "first", "copies", F.coalesce("component", "node").alias("group"), F.coalesce("others", F.lit(0)).alias("others")))

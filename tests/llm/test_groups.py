@@ -57,6 +57,16 @@ def test_near_vectors_equal_all_pairs(spark):
     assert 0.9 * exact <= links <= exact and found[10]["n_links"] >= 1
 
 
+def test_near_vectors_of_every_length(spark):
+    rng = np.random.default_rng(6)
+    rows = [rng.normal(size=length) for length in [64] * 40 + [48] * 20 + [3]]
+    rows += [rows[45], rows[45] * 2, rows[60], np.append(rows[0][:47], 0)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table).collect()}
+    linked = {45: (2, 45), 61: (2, 45), 62: (2, 45), 60: (1, 60), 63: (1, 60)}
+    assert found == {i: linked.get(i, (0, i)) for i in range(len(rows))}
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w" * rng.randint(1, 900)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(300)]
