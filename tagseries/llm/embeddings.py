@@ -4,8 +4,8 @@ A rotation is learned so that the signs of a rotated vector lose little of it
 and each bit splits the vectors evenly. Codes that are close in one of four
 parts meet in multi-index Hamming tables; meetings whose whole codes are close
 are reranked with the original vectors in double precision. No link below the
-cosine is ever made; a link between codes too far apart can be missed (see
-``PARTS``).
+cosine is ever made; a link between codes too far apart can be missed, so a
+sample tells how close they must be (see ``choose_parts``).
 
 Equal vectors are searched once and counted as often as they occur, so copies
 are never paired with one another. Vectors of different lengths have no cosine,
@@ -17,6 +17,7 @@ repeat an id count as vectors of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,17 @@ from tagseries.llm.hamming import TASK, Part, close_pairs, forest, group_starts,
 from tagseries.llm.textbatch import column_function
 from tagseries.session import ship_package
 
-#: Each part of 16 bits finds codes that differ in one of its bits at most. At a cosine of 0.95 a bit
-#: differs for one pair in ten, so all four parts miss about 5 % of such pairs; at 0.98 under 1 %.
-PARTS = [Part(tuple(range(at, at + 16)), 1) for at in range(0, 64, 16)]
-#: Bits in which codes may differ and still be reranked: four standard deviations over the mean at a cosine of 0.95.
+#: Reaches of four parts of 16 bits, from the cheapest up. One bit each finds 95 % of the pairs at a cosine
+#: of 0.95 if vectors have no common direction; what they have in common brings codes of far vectors no closer, but moves near ones apart.
+REACHES = [tuple((total + k) // 4 for k in range(4)) for total in range(4, 13)]
+#: Compares all codes with one another.
+ALL_PAIRS = ([Part((), 0)], 64)
+#: Share of the pairs at the cosine that the parts must find in the fitting sample.
+LEAST_FOUND = 0.93
+#: Bits in which codes may always differ and still be reranked: four standard deviations over the mean at a cosine of 0.95.
 CODE_DISTANCE = 16
+#: Tables of so few vectors are compared in full, and so many vectors of a sample are compared with the others.
+FEW_ROWS = 500
 
 
 def learn_rotation(vectors: np.ndarray, bits: int = 64, rounds: int = 40, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +67,42 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def codes_of(units: np.ndarray, centre: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    return np.packbits((units - centre) @ axes >= 0, axis=1, bitorder="little").view("<u8")[:, 0]
+
+
+def choose_parts(units: np.ndarray, centre: np.ndarray, axes: np.ndarray, cosine: float, seed: int = 7) -> tuple[list[Part], int]:
+    """The cheapest parts, and a code distance, that find ``LEAST_FOUND`` of the near pairs of a sample.
+
+    Each vector is paired with two at exactly the cosine from it: one turned as two others differ, and one turned
+    at random within the directions that the vectors have. Near pairs of the sample itself are judged as well.
+    """
+    if len(units) <= FEW_ROWS:
+        return ALL_PAIRS
+    random = np.random.default_rng(seed)
+    values, basis = np.linalg.eigh((units - centre).T @ (units - centre))
+    basis = basis[:, values > 1e-9 * values[-1]]
+    codes, differing = codes_of(units, centre, axes), []
+    for turn in (units[random.permutation(len(units))] - units, random.normal(size=(len(units), basis.shape[1])) @ basis.T):
+        turn -= np.einsum("ij,ij->i", turn, units)[:, None] * units
+        size = np.linalg.norm(turn, axis=1)
+        some = size > 1e-9
+        turned = cosine * units[some] + np.sqrt(max(0.0, 1 - cosine**2)) * turn[some] / size[some, None]
+        differing.append(codes[some] ^ codes_of(turned, centre, axes))
+    a, b = np.nonzero(units[:FEW_ROWS] @ units.T >= cosine)
+    a, b = a[a < b], b[a < b]
+    if len(a) >= FEW_ROWS:
+        differing.append(codes[a] ^ codes[b])
+    differing = [d for d in differing if len(d)]
+    distance = max([CODE_DISTANCE, *(int(np.quantile(np.bitwise_count(d), 0.999)) for d in differing)])
+    for reaches in REACHES:
+        parts = [Part(tuple(range(16 * k, 16 * k + 16)), reach) for k, reach in enumerate(reaches)]
+        met = [reduce(np.logical_or, (np.bitwise_count(d & np.uint64(p.mask)) <= p.reach for p in parts)) for d in differing]
+        if all(m.mean() >= LEAST_FOUND for m in met):
+            return parts, distance
+    return ALL_PAIRS
+
+
 def usable(vector: str) -> Column:
     """Whether a vector has a direction."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -70,24 +113,24 @@ def find_links(distinct: DataFrame, cosine: float, fit_rows: int) -> DataFrame:
     """Rows (a, b, n) for vectors of one length: ``n`` counts links of node ``a``, and pairs (a, b) connect what links connect."""
     sample = unit_rows(distinct.orderBy("node").limit(fit_rows).select("vector").toArrow().column(0).combine_chunks())
     centre, axes = learn_rotation(sample)
+    parts, distance = choose_parts(sample, centre, axes, cosine)
 
     def code_of(column: pa.Array) -> pa.Array:
         if not len(column):
             return pa.array([], pa.int64())
-        bits = (unit_rows(column) - centre) @ axes >= 0
-        return pa.array(np.packbits(bits, axis=1, bitorder="little").view("<i8")[:, 0])
+        return pa.array(codes_of(unit_rows(column), centre, axes).view("<i8"))
 
     codes = distinct.select("node", column_function(code_of, "long")(F.col("vector")).alias("code"))
 
     def meet(table: pa.Table) -> Iterator[pa.RecordBatch]:
         """The members of each meeting place that have a partner worth reranking there."""
         wanted = np.zeros(table.num_rows, bool)
-        for a, b in close_pairs(table, PARTS, CODE_DISTANCE):
+        for a, b in close_pairs(table, parts, distance):
             wanted[a] = wanted[b] = True
         yield from table.filter(pa.array(wanted)).combine_chunks().to_batches()
 
     columns = [*TASK, "block", "cleared", "node", "code"]
-    places = meeting_places(codes, PARTS).select(columns)
+    places = meeting_places(codes, parts).select(columns)
     met = in_whole_groups(places, TASK, ["cleared"], meet, "part int, key long, left int, right int, block int, cleared int, node long, code long")
 
     def rerank(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -98,7 +141,7 @@ def find_links(distinct: DataFrame, cosine: float, fit_rows: int) -> DataFrame:
             part = table.slice(start, end - start)
             units = unit_rows(part.column("vector").combine_chunks())
             counts, ends = np.zeros(len(units), np.int64), []
-            for a, b in close_pairs(part, PARTS, CODE_DISTANCE):
+            for a, b in close_pairs(part, parts, distance):
                 linked = np.concatenate([np.zeros(0, bool)] + [
                     np.einsum("ij,ij->i", units[a[k:k + 65536]], units[b[k:k + 65536]]) >= cosine for k in range(0, len(a), 65536)])
                 a, b = a[linked], b[linked]

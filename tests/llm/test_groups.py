@@ -67,6 +67,18 @@ def test_near_vectors_of_every_length(spark):
     assert found == {i: linked.get(i, (0, i)) for i in range(len(rows))}
 
 
+def test_near_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(8)
+    own, turn = rng.normal(size=(2, 1500, 64))
+    own[:, 0] = turn[:, 0] = 0
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    turn -= (turn * own).sum(axis=1, keepdims=True) * own
+    turned = 0.85 * own + np.sqrt(1 - 0.85**2) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.vstack([own, turned]) + 1.5 * np.eye(64)[0])], "vec_id long, embedding array<double>")
+    links = near_vectors(table).agg({"n_links": "sum"}).first()[0]
+    assert 0.9 * 3000 <= links <= 3000
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w" * rng.randint(1, 900)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(300)]
