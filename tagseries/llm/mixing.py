@@ -1,6 +1,7 @@
 """Mix sources to target weights, exactly and repeatably, by a splitting tree.
 
-Every source's documents stand in a random order on a line of words, twice over.
+Every source's documents stand in a random order on a line of words, repeated as
+often as its target needs.
 The mix takes each line up to its source's target and cuts it into blocks. A
 tree over the output shards then deals the blocks out: at each node a
 multivariate hypergeometric draw decides how many blocks of each source go left,
@@ -102,7 +103,7 @@ def draw_mixture(sized: DataFrame, targets: DataFrame, source: str = "source", s
     """(slot, size, copies, round, begins, words, shard, place): what the mix takes, piece by piece.
 
     ``sized`` comes from ``with_size``. A piece is the part of a document (of its ``copies`` identical
-    rows) within one block, in the first or second ``round``; ``begins`` marks the piece with its first word.
+    rows) within one block, in one ``round`` of its source's line; ``begins`` marks the piece with its first word.
     """
     slots = sized.where("size > 0").groupBy(F.col(source).alias("source"), "slot", "size").agg(F.count("*").alias("copies"))
     targets = targets.withColumns({"words": F.round("target").cast("long")}).withColumn("blocks", F.ceil(F.col("words") / BLOCK_WORDS))
@@ -117,7 +118,8 @@ def draw_mixture(sized: DataFrame, targets: DataFrame, source: str = "source", s
     in_run = Window.partitionBy("number", "run").orderBy("slot", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = slots.withColumn("inside", F.coalesce(F.sum(length).over(in_run), F.lit(0))).join(sums, ["number", "run"])
     start = F.col("before") + F.col("inside") + F.col("round") * F.col("source_size")
-    spans = (placed.withColumn("round", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("start", start).where("start < words")
+    rounds = F.expr("sequence(0, CAST(greatest(0, (words - 1) div source_size) AS INT))")
+    spans = (placed.withColumn("round", F.explode(rounds)).withColumn("start", start).where("start < words")
              .withColumn("end", F.least(F.col("start") + length, F.col("words"))))
     pieces = spans.withColumn("block", F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(end - 1) div {BLOCK_WORDS}"))))
     taken = F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
@@ -137,7 +139,7 @@ def draw_mixture(sized: DataFrame, targets: DataFrame, source: str = "source", s
 
 
 def mix_documents(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
-    """The mixed corpus with the columns of ``docs``: whole documents, none to two times each, in shards in random order.
+    """The mixed corpus with the columns of ``docs``: whole documents, each as often as its source's target needs, in shards in random order.
 
     A document is taken whole where the mix takes its first word.
     """

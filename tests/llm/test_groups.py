@@ -93,3 +93,12 @@ def test_mixture_meets_targets(spark):
     first, second = (sorted(map(str, mix_documents(docs).collect())) for _ in range(2))
     assert first == second and mix_documents(docs).columns == docs.columns
     assert mix_documents(docs.limit(0)).collect() == []
+
+
+def test_mixture_repeats_sources_as_often_as_targets_need(spark):
+    docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), "abc"[i % 3]) for i in range(90)], "doc_id long, text string, source string")
+    sized = with_size(docs).checkpoint()
+    targets = source_targets(sized, share=3.2, most=4.0).checkpoint()
+    wanted = sum(round(r["target"]) for r in targets.collect())
+    assert wanted > 3 * sized.agg({"size": "sum"}).first()[0]
+    assert draw_mixture(sized, targets).agg({"words": "sum"}).first()[0] == wanted
