@@ -16,12 +16,14 @@ from tagseries.llm.bpe import BytePairCodec, read_ranks
 from tagseries.llm.chat import format_conversations, read_back
 from tagseries.llm.embeddings import near_vectors
 from tagseries.llm.licenses import license_findings
+from tagseries.llm.merkle import folded, manifest, proof_digest, row_digest
 from tagseries.llm.mixing import draw_mixture, source_targets, with_size
 from tagseries.llm.neighbours import neighbour_score, train_neighbours
 from tagseries.llm.outliers import STATISTICS, mark_outliers, text_statistics
 from tagseries.llm.shards import write_training_order
 from tagseries.llm.simhash import near_duplicates
 from tagseries.llm.toxicity import toxicity_score, train_toxicity
+from tagseries.llm.whitening import finite, identity_error, whiten
 from tagseries.session import new_run_dir
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -115,3 +117,33 @@ def chat_digests(conversations: DataFrame, tokenizers: str | None = None) -> Dat
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Write every document's tokens in training order to binary files under the session's shared folder."""
     return write_training_order(read(spark, folder, "documents"), codec(spark), new_run_dir(spark, "tokens"), END_OF_TEXT)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Every usable embedding along the first principal components of all, and its distance from their mean.
+
+    Entries are whole numbers (1,024ths, moved up by 100,000), so sums and distances are exact.
+    """
+    entries = read(spark, folder, "embeddings").where(finite("embedding")).select("vec_id", F.transform(
+        "embedding", lambda c: (F.floor(1024 * c.cast("double")) + 100000).cast("long")).alias("embedding"))
+    rows = whiten(entries, components=components)
+    differences = F.zip_with("vector", "sums", lambda x, s: F.try_subtract(F.try_multiply("n", x), s))
+    squares = F.aggregate(differences, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    error = rows.agg(identity_error(rows, components)).first()[0]
+    return (rows.select("vec_id", "n", squares.alias("deviation"), F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "along"))
+            .select("vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "along.whitened", "along.explained", F.lit(error).alias("identity_error")))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle tree over all documents by language, with each document's proof checked against the root.
+
+    Every seventh document, by checksum, is presented with one character too many in ``n_chars``, so its proof must fail.
+    """
+    docs = read(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    leaf = row_digest(*(F.col(c) for c in docs.columns))
+    changed = row_digest(*(F.col(c) + 1 if c == "n_chars" else F.col(c) for c in docs.columns))
+    rows = manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, changed).alias("changed")), "leaf", "doc_id", "lang")
+    shown = rows.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return shown.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
