@@ -20,6 +20,7 @@ from tagseries.llm.merkle import folded, manifest, proof_digest, row_digest
 from tagseries.llm.mixing import draw_mixture, source_targets, with_size
 from tagseries.llm.neighbours import neighbour_score, train_neighbours
 from tagseries.llm.outliers import STATISTICS, mark_outliers, text_statistics
+from tagseries.llm.repeats import remove_repeats
 from tagseries.llm.shards import write_training_order
 from tagseries.llm.simhash import near_duplicates
 from tagseries.llm.toxicity import toxicity_score, train_toxicity
@@ -147,3 +148,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     shown = rows.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("path")))
     return shown.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 400 bytes or more that occur more than once."""
+    rows = remove_repeats(read(spark, folder, "documents").select("doc_id", "text"), length=400)
+    return rows.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
