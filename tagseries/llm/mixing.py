@@ -32,11 +32,15 @@ RUN_ROWS = 10000
 _STRIDE = 2**31 - 1
 
 
+def _size_and_slot(text: Column, source: Column, *content: Column) -> dict[str, Column]:
+    """Words of a text, and a hash of the whole row that puts documents in random order."""
+    return {"size": F.size(words_of(text)).cast("long"), "slot": F.xxhash64(source.isNull(), *content)}
+
+
 def with_size(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
-    """``docs`` with ``size`` (words) and ``slot``, a hash of the whole row that puts documents in random order."""
+    """``docs`` with ``size`` (words) and ``slot``; columns of these names are replaced."""
     docs = docs.drop("size", "slot")
-    content = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.withColumns({"size": F.size(words_of(F.col(text))).cast("long"), "slot": F.xxhash64(F.col(source).isNull(), *content)})
+    return docs.withColumns(_size_and_slot(F.col(text), F.col(source), *(F.col(f"`{c}`") for c in docs.columns)))
 
 
 def source_targets(sized: DataFrame, source: str = "source", share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -138,12 +142,15 @@ def draw_mixture(sized: DataFrame, targets: DataFrame, source: str = "source", s
     return pieces.join(ranks, ["number", "rank"]).select("slot", "size", "copies", "round", "begins", "words", "shard", place.alias("place"))
 
 
-def mix_documents(docs: DataFrame, source: str = "source", **settings) -> DataFrame:
+def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", **settings) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: whole documents, each as often as its source's target needs, in shards in random order.
 
     A document is taken whole where the mix takes its first word.
     """
-    sized = with_size(docs, source=source)
-    drawn = draw_mixture(sized.select(source, "size", "slot"), source_targets(sized, source, **settings), source).where("begins")
+    # documents travel in one column, so that theirs and the draw's can't clash
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    doc = F.col("doc")
+    sized = packed.withColumns({"source": doc[source], **_size_and_slot(doc[text], doc[source], doc)})
+    drawn = draw_mixture(sized.select("source", "size", "slot"), source_targets(sized, **settings)).where("begins")
     mixed = sized.join(drawn.select("slot", "size", "shard", "place"), ["slot", "size"])
-    return mixed.repartition("shard").sortWithinPartitions("shard", "place").select(docs.columns)
+    return mixed.repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagseries.llm.labelled import labelled_texts
-from tagseries.llm.textbatch import column_function, pieces
+from tagseries.llm.textbatch import column_function, flat, pieces
 from tagseries.session import ship_package
 
 PAIR_TERMS = 2048
@@ -53,10 +53,13 @@ def _repeated(text: np.ndarray, row: np.ndarray, rows: int, cut: np.ndarray, any
     """The share of a text's parts between cuts that equal the part before, or ``anywhere`` earlier in the text."""
     begins = ~cut
     begins[1:] &= cut[:-1] | (row[1:] != row[:-1])
+    places = np.arange(len(text))
+    places -= np.maximum.accumulate(np.where(begins, places, 0))
     begins = np.flatnonzero(begins)
     if not len(begins):
         return np.zeros(rows)
-    keys = np.add.reduceat(np.where(cut, 0, _BYTE_KEYS[text]), begins)  # equal for equal parts, and good enough for a frequency
+    # a hash of bytes and their places: good enough for a frequency
+    keys = np.add.reduceat(np.where(cut, 0, _BYTE_KEYS[text] * (2 * places + 1)), begins)
     owner = row[begins]
     order = np.lexsort((keys, owner)) if anywhere else np.arange(len(keys))
     same = (keys[order[1:]] == keys[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
@@ -94,20 +97,38 @@ class NeighbourModel:
         return np.clip(out, 0.0, 1.0)
 
 
+def _main_axes(terms: np.ndarray, weights: np.ndarray, dimensions: int, rounds: int = 40) -> np.ndarray:
+    """The first right singular vectors of the weighted terms, by subspace iteration over blocks of rows.
+
+    Nothing larger than a block of rows is made, so the fit takes little more memory than the terms themselves.
+    """
+    width = min(dimensions + 16, terms.shape[1])
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(terms.shape[1], width)))[0]
+    for _ in range(rounds):
+        turned = np.zeros_like(axes)
+        for at in range(0, len(terms), _BLOCK):
+            block = terms[at:at + _BLOCK] * weights
+            turned += block.T @ (block @ axes)
+        # in the order of their singular values
+        axes = np.linalg.svd(turned, full_matrices=False)[0]
+    return axes[:, :dimensions]
+
+
 def fit_neighbours(terms: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 15,
                    sharpness: float = 8.0) -> NeighbourModel:
     """Latent axes by truncated SVD of the labelled texts' terms, each weighted by how unevenly it is spread."""
     some = terms.any(axis=1)
     blank = labels[~some] if (~some).any() else labels
     share = float(blank.mean()) if len(blank) else 0.5
-    terms, labels = terms[some].astype(np.float64), labels[some].astype(np.float64)
-    if not len(terms):
+    labels = labels[some].astype(np.float64)
+    if not len(labels):
         return NeighbourModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, share, neighbours, sharpness)
-    weights = 1 / np.sqrt(terms.mean(axis=0) + 1e-4)
-    values, axes = np.linalg.eigh((terms * weights).T @ (terms * weights))
-    axes = axes[:, np.argsort(values)[::-1][:dimensions]] * weights[:, None]
-    model = NeighbourModel(axes.astype(np.float32), np.zeros((0, 0), np.float32), labels, share, neighbours, sharpness)
-    model.vectors = model.latent(terms.astype(np.float32))
+    if not some.all():
+        terms = terms[some]
+    weights = 1 / np.sqrt(terms.mean(axis=0, dtype=np.float64) + 1e-4)
+    axes = (_main_axes(terms, weights, dimensions) * weights[:, None]).astype(np.float32)
+    model = NeighbourModel(axes, np.zeros((0, 0), np.float32), labels, share, neighbours, sharpness)
+    model.vectors = np.vstack([model.latent(terms[at:at + _BLOCK].astype(np.float32)) for at in range(0, len(terms), _BLOCK)])
     return model
 
 
@@ -121,10 +142,10 @@ def train_neighbours(docs: DataFrame, labels: DataFrame, text: str = "text", key
         return pa.array([row.tobytes() for row in rows.astype("<f2")], pa.binary())
 
     sample = labelled_texts(docs, labels, text, key, label, fit_rows)
-    rows = sample.select("key", column_function(terms_of, "binary")(F.col("text")).alias("terms"), "label").collect()
-    rows.sort(key=lambda r: r["key"])  # sums in the same order on every run
-    terms = np.frombuffer(b"".join(bytes(r["terms"]) for r in rows), "<f2").reshape(-1, TERMS).astype(np.float32)
-    return fit_neighbours(terms, np.array([r["label"] for r in rows], np.float64))
+    rows = sample.select("key", column_function(terms_of, "binary")(F.col("text")).alias("terms"), "label").toArrow()
+    rows = rows.sort_by("key").combine_chunks()  # sums in the same order on every run
+    terms = flat(rows.column("terms").combine_chunks())[0].view("<f2").reshape(-1, TERMS)
+    return fit_neighbours(terms, rows.column("label").to_numpy().astype(np.float64))
 
 
 def neighbour_score(docs: DataFrame, model: NeighbourModel, text: str = "text") -> Column:
