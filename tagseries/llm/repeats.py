@@ -9,10 +9,9 @@ strings of one more byte each time marks the places where sorted suffixes part,
 by increasing common prefix. It stops at ``length``; suffixes that haven't
 parted by then share a repeated string.
 
-Equal segments are sent once with their number of occurrences, and texts that
-occur several times are followed once. What is sent of an anchor that more
-segments share than a task should hold is compared string by string in Spark,
-by 128-bit hashes of all their strings, which gives the same answer.
+Equal segments are sent once, with their number of occurrences. Where more
+segments share an anchor than a task should hold, Spark compares them string by
+string, by 128-bit hashes of all their strings, which gives the same answer.
 
 Texts are UTF-8 bytes, read whole; a null counts as empty. Repeated rows are
 copies, so each one's strings occur elsewhere. An empty table gives no rows.
@@ -24,19 +23,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagseries.llm.hamming import in_whole_groups
 from tagseries.llm.textbatch import binary_column, column_function, flat, pieces, ragged
-from tagseries.session import ensure_checkpoint_dir, ship_package
+from tagseries.session import new_run_dir, ship_package
 
 LENGTH = 400
-_ANCHOR = 64
+_ANCHOR = 128
 #: Bytes of segments with one anchor that a task compares by the transform, and that it transforms at once.
 GROUP_BYTES = 4 << 20
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 17
 #: Copies of a text's or segment's findings, so that the rows that wait for them don't meet in one task.
 SALTS = 16
 _BYTE_HASH = np.random.default_rng(13).integers(0, 2**63, 256, dtype=np.uint64)
@@ -190,52 +190,70 @@ def _hash_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([*same.values(), pa.array(places), pa.array(digests, pa.binary())], [*same, "begin", "string"])
 
 
+def _saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table in the shared folder: smaller there than a checkpoint."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """(node, spans) for each text of ``texts(node, text, copies)`` with repeated strings: the byte ranges (begin, end) they cover."""
+    """(node, spans) for each ``node`` of ``texts(node, text)`` with repeated strings: the byte ranges (begin, end) they cover.
+
+    Rows of one node are copies of one text.
+    """
     ship_package(texts.sparkSession)
-    ensure_checkpoint_dir(texts.sparkSession)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for text, offsets in pieces(batch.column("text")):
                 row, anchor, start, strings = find_segments(text, offsets, length)
-                data, begin = text.tobytes(), offsets[row] + start
-                content = [xxhash.xxh3_128_digest(data[b:e]) for b, e in zip(begin.tolist(), (begin + strings + length - 1).tolist())]
+                data, begin = memoryview(text), offsets[row] + start
+                content = [xxhash.xxh3_64_intdigest(data[b:e]) for b, e in zip(begin.tolist(), (begin + strings + length - 1).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").take(pa.array(row + done)), batch.column("copies").take(pa.array(row + done)), pa.array(anchor),
-                     pa.array(content, pa.binary()), pa.array(start), pa.array(strings)], ["node", "copies", "anchor", "content", "start", "strings"])
+                    [batch.column("node").take(pa.array(row + done)), pa.array(anchor), pa.array(np.array(content, np.uint64).view(np.int64)),
+                     pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int32))], ["node", "anchor", "content", "start", "strings"])
                 done += len(offsets) - 1
 
-    found = texts.select("node", "text", "copies").mapInArrow(
-        segments, "node binary, copies long, anchor long, content binary, start long, strings long").checkpoint()
-    distinct = found.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.min(F.struct("node", "start", "strings")).alias("one"))
+    found = _saved(texts.mapInArrow(segments, "node binary, anchor long, content long, start int, strings int"), "segments")
+    # one shuffle by anchor serves both the segments and their anchors' totals
+    distinct = (found.repartition("anchor").groupBy("anchor", "content")
+                .agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "strings")).alias("one")))
     shared = (distinct.groupBy("anchor").agg(F.sum("copies").alias("all"), F.sum(F.col("one.strings") + length - 1).alias("bytes"))
               .where("all > 1").select("anchor", (F.col("bytes") > group_bytes).alias("crowded")))
     wanted = distinct.join(shared, "anchor").select("anchor", "content", "copies", "crowded", "one.*")
     # the bytes of one text for each content, cut out where the text is
     places = wanted.groupBy("node").agg(F.collect_list(F.struct("anchor", "content", "copies", "crowded", "start", "strings")).alias("places"))
-    cut = F.call_function("substring", F.col("text"), (F.col("place.start") + 1).cast("int"), (F.col("place.strings") + length - 1).cast("int"))
-    held = (texts.select("node", "text").join(places, "node").select("text", F.explode("places").alias("place"))
-            .select("place.anchor", "place.content", "place.copies", "place.crowded", cut.alias("bytes")).checkpoint())
+    cut = F.call_function("substring", F.col("text"), F.col("place.start") + 1, F.col("place.strings") + length - 1)
+    held = _saved(texts.groupBy("node").agg(F.first("text").alias("text")).join(places, "node").select("text", F.explode("places").alias("place"))
+                  .select("place.anchor", "place.content", "place.copies", "place.crowded", cut.alias("bytes")), "contents")
     runs = in_whole_groups(held.where("not crowded").drop("crowded"), ["anchor"], [], lambda table: _compare_groups(table, length),
-                           "anchor long, content binary, begin long, end long")
-    strings = held.where("crowded").mapInArrow(lambda batches: _hash_strings(batches, length), "anchor long, content binary, copies long, begin long, string binary")
+                           "anchor long, content long, begin long, end long")
+    strings = held.where("crowded").mapInArrow(lambda batches: _hash_strings(batches, length), "anchor long, content long, copies long, begin long, string binary")
     often = strings.groupBy("string").agg(F.sum("copies").alias("times")).where("times > 1").select("string")
     runs = runs.union(strings.join(often, "string").select("anchor", "content", "begin", F.col("begin") + 1))
     runs = (runs.groupBy("anchor", "content").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    met = found.select("node", "anchor", "content", "start", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int").alias("salt")).join(runs, ["anchor", "content", "salt"])
+    met = found.select("node", "anchor", "content", "start", F.floor(F.rand(5) * SALTS).cast("int").alias("salt")).join(runs, ["anchor", "content", "salt"])
     spans = met.select("node", F.explode("runs").alias("run"), "start").select(
         "node", F.struct((F.col("start") + F.col("run.begin")).alias("begin"), (F.col("start") + F.col("run.end") + length - 1).alias("end")).alias("span"))
     return spans.groupBy("node").agg(F.array_sort(F.collect_set("span")).alias("spans"))
 
 
 def _cut_out(batch: pa.StructArray) -> pa.Array:
-    """(n_bytes, n_removed, n_spans, kept) of texts and the sorted spans to remove."""
+    """(n_bytes, n_removed, n_spans, kept) of texts and the spans to remove, a few megabytes at a time."""
+    done, parts = 0, []
+    for _, offsets in pieces(batch.field("text")):
+        parts.append(_cut_piece(batch.slice(done, len(offsets) - 1)))
+        done += len(offsets) - 1
+    return pa.concat_arrays(parts or [_cut_piece(batch)])
+
+
+def _cut_piece(batch: pa.StructArray) -> pa.Array:
     text, offsets = flat(batch.field("text"))
-    spans = batch.field("spans").fill_null([])
-    counts = np.diff(spans.offsets.to_numpy())
+    spans = batch.field("spans")
+    counts = pc.list_value_length(spans).fill_null(0).to_numpy()
     ends = spans.flatten()
     row = np.repeat(np.arange(len(counts)), counts)
     edges = np.zeros(len(text) + 1, np.int32)
@@ -258,8 +276,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, gr
     docs = docs.drop("cut")
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     node = F.unhex(F.substring(F.sha2(content, 256), 1, 32))
-    long = docs.select(content.alias("text")).where(F.octet_length("text") >= length)
-    texts = long.groupBy(F.unhex(F.substring(F.sha2("text", 256), 1, 32)).alias("node")).agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+    texts = docs.select(node.alias("node"), content.alias("text")).where(F.octet_length("text") >= length)
     spans = repeated_spans(texts, length, group_bytes).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).withColumnsRenamed({"node": "_node", "spans": "_spans"})
     salted = docs.withColumns({"_node": node, "_salt": F.floor(F.rand(3) * SALTS).cast("int")})
     joined = salted.join(spans, ["_node", "_salt"], "left")
