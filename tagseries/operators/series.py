@@ -88,9 +88,12 @@ def normalize(df: DataFrame, tag: str = "tag", value: str = "value", out: str =
     ranges = tag_ranges(df, tag, value)
     v = nan_to_null(value)
     span = F.col("max_value") - F.col("min_value")
+    # halves, where the range itself is wider than the largest double
+    scaled = F.when(span < float("inf"), (v - F.col("min_value")) / span).otherwise(
+        (v / 2 - F.col("min_value") / 2) / (F.col("max_value") / 2 - F.col("min_value") / 2))
     return (
         df.join(ranges, tag, "left")
-        .withColumn(out, F.when(span != 0, (v - F.col("min_value")) / span))
+        .withColumn(out, F.when(span != 0, scaled))
         .select(*df.columns, out)
     )
 

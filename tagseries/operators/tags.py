@@ -19,6 +19,11 @@ def tag_batches(tags: DataFrame, size: int = 50, tag: str = "tag_name") -> DataF
     return number_tags(tags, tag).withColumn("batch_no", chunk_of("rn", size))
 
 
+def tags_in_batches(tags: DataFrame, size: int = 50, tag: str = "tag_name") -> DataFrame:
+    """Each listed name once, with the lowest ``batch_no`` that it stands in, so that no batch asks for another's tags again."""
+    return tag_batches(tags, size, tag).where(F.col(tag).isNotNull()).groupBy(tag).agg(F.min("batch_no").alias("batch_no"))
+
+
 def batch_lists(batches: DataFrame, tag: str = "tag_name") -> DataFrame:
     """Per batch: the comma-joined quoted names in ``rn`` order (``tag_list``) and ``names``.
 

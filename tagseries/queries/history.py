@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagseries.operators.averages import weighted_averages
 from tagseries.operators.changes import changes, sampling_gaps
 from tagseries.operators.ordinals import with_ordinal
 from tagseries.operators.series import join_tags, normalize, select_tags, tag_ranges as tag_value_ranges, \
     time_slice, with_number
-from tagseries.operators.tags import tag_list_audit as audit_tag_list
+from tagseries.operators.tags import tag_list_audit as audit_tag_list, tags_in_batches
 from tagseries.operators.windows import assign_windows, rows_in_windows, window_grid
 from tagseries.plans.window_files import file_name_for, write_window_files
 from tagseries.session import new_run_dir
@@ -386,3 +387,42 @@ FROM (SELECT tag_name, lag(ts) OVER (PARTITION BY tag_name ORDER BY ts) AS gap_s
       FROM tag_history WHERE tag_name IS NOT NULL AND ts IS NOT NULL)
 WHERE epoch_us(gap_end) - epoch_us(gap_start) > {RECORDING_GAP_SECONDS * 1_000_000}
 """
+
+
+AVERAGES_UNTIL = "2024-04-01 00:00:00"
+
+
+def tag_hourly_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag and hour, the mean of its values weighted by how long each held, and for how many seconds one did."""
+    return weighted_averages(_history(spark, folder), AVERAGES_UNTIL, HOUR).withColumnRenamed("period_start", "hour_start")
+
+
+# means are sums of fractions, so they agree up to rounding only
+HOURLY_AVERAGES_UP_TO_ROUNDING_SQL = f"""
+WITH single AS (SELECT tag_name, ts, max(raw_value) AS raw_value FROM tag_history
+                WHERE ts < TIMESTAMP '{AVERAGES_UNTIL}' GROUP BY tag_name, ts),
+     held AS (SELECT tag_name, ts AS a, {NUMBER_SQL.format(c='raw_value')} AS v,
+                     coalesce(lead(ts) OVER (PARTITION BY tag_name ORDER BY ts), TIMESTAMP '{AVERAGES_UNTIL}') AS b FROM single),
+     hours AS (SELECT *, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h
+               FROM held WHERE v IS NOT NULL),
+     parts AS (SELECT tag_name, h, v, (epoch_us(least(b, h + INTERVAL 1 HOUR)) - epoch_us(greatest(a, h))) / 1e6 AS s FROM hours)
+SELECT tag_name, h AS hour_start, sum(s) AS known_seconds, sum(v * s) / sum(s) AS avg_value FROM parts GROUP BY tag_name, h
+"""
+
+BATCHED_DAY = ("2024-03-10 00:00:00", "2024-03-11 00:00:00")
+
+
+def history_batched_read(spark: SparkSession, folder: str) -> DataFrame:
+    """A day's history of the listed tags, each row with the hour and the batch of at most 50 tags whose request reads it."""
+    batches = tags_in_batches(load_table(spark, folder, "export_tags"), 50)
+    rows = assign_windows(_history(spark, folder), *BATCHED_DAY, HOUR).join(batches, "tag_name")
+    return rows.select("window_start", "batch_no", *HISTORY_COLUMNS)
+
+
+HISTORY_BATCHED_READ_SQL = f"""
+WITH numbered AS (SELECT tag_name, row_number() OVER (ORDER BY tag_name NULLS FIRST) AS rn FROM export_tags),
+     batches AS (SELECT tag_name, CAST(min((rn - 1) // 50 + 1) AS BIGINT) AS batch_no FROM numbered GROUP BY tag_name)
+SELECT date_trunc('hour', h.ts) AS window_start, b.batch_no, h.ts, h.tag_name, h.raw_value, h.quality_detail
+FROM tag_history h JOIN batches b USING (tag_name)
+WHERE h.ts >= TIMESTAMP '{BATCHED_DAY[0]}' AND h.ts < TIMESTAMP '{BATCHED_DAY[1]}'
+"""

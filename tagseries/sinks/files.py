@@ -61,6 +61,15 @@ def path_exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name) of the files directly in ``folder``, from its listing. Spark's own readers skip empty files."""
+    import pyarrow.fs as pafs
+
+    fs, base = open_filesystem(full_path(spark, folder))
+    listed = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    return spark.createDataFrame([(info.base_name,) for info in listed if info.is_file], "file_name string")
+
+
 def _file_writer(folder: str, encoding: str, newline: str):
     def write(batches):
         import uuid

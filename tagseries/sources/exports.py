@@ -41,7 +41,7 @@ def file_stamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, folder: str, start=None, end=None, width=None, prune: str = "safe",
-                 strict: bool = False) -> DataFrame:
+                 strict: bool = False, dialect: str = "rfc4180") -> DataFrame:
     """Read export files as ``file_name, ts, value, tag``; ``value`` is a double or null.
 
     With ``start``/``end``, files are pruned by stamp before any is opened:
@@ -53,6 +53,9 @@ def read_exports(spark: SparkSession, folder: str, start=None, end=None, width=N
       drops the tail file when files are stamped with their window end.
     - ``prune='none'``: read everything.
 
+    ``dialect`` is that of the writer: in ``'plain'`` files nothing is quoted, so every line is a row
+    and a double quote is a character like any other.
+
     ``strict=True`` fails when a .csv file has no parseable stamp. Rows are not
     filtered by time here; use ``time_slice`` for that.
     """
@@ -63,9 +66,9 @@ def read_exports(spark: SparkSession, folder: str, start=None, end=None, width=N
     raw = (
         spark.read.schema(EXPORT_SCHEMA)
         .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
+        .option("quote", '"' if dialect == "rfc4180" else "")
+        .option("escape", '"' if dialect == "rfc4180" else "\0")
+        .option("multiLine", str(dialect == "rfc4180").lower())
         .option("mode", "PERMISSIVE")
         .option("timestampNTZFormat", TS_FORMAT)
         .option("pathGlobFilter", "*.csv")

@@ -46,7 +46,20 @@ def window_predicates(windows: list[tuple], ts_column: str = "DateTime", tags: l
 
 def read_history_windows(spark: SparkSession, url: str, table: str, windows: list[tuple],
                          ts_column: str = "DateTime", tags: list[str] | None = None, tag_column: str = "TagName",
-                         properties: dict | None = None) -> DataFrame:
-    """Read ``table`` one window per partition (``spark.read.jdbc`` with predicates)."""
-    preds = window_predicates(windows, ts_column, tags, tag_column)
+                         tags_per_request: int = 50, properties: dict | None = None) -> DataFrame:
+    """Read ``table`` with one request for each window and at most ``tags_per_request`` tags, each in a partition of its own."""
+    preds = request_predicates(windows, tags, tags_per_request, ts_column, tag_column)
     return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
+
+
+def request_predicates(windows: list[tuple], tags: list[str] | None, tags_per_request: int = 50, ts_column: str = "DateTime",
+                       tag_column: str = "TagName") -> list[str]:
+    """WHERE clauses that ask for every window and listed tag exactly once; names listed twice are asked for once.
+
+    Without ``tags`` (None) a request reads all tags of its window; an empty list asks for nothing.
+    """
+    if tags is None:
+        return window_predicates(windows, ts_column)
+    names = sorted(set(tags))
+    batches = [names[i:i + tags_per_request] for i in range(0, len(names), tags_per_request)]
+    return [p for batch in batches for p in window_predicates(windows, ts_column, batch, tag_column)] or ["1 = 0"]

@@ -17,18 +17,24 @@ checkpoint makes a restart continue where it stopped.
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagseries.functions.scalars import to_number
+from tagseries.functions.scalars import ntz, to_number
 from tagseries.operators.changes import changes
+from tagseries.operators.windows import to_datetime
 from tagseries.plans.window_files import file_name_for, write_window_files
 from tagseries.sinks.files import full_path, path_exists, write_named_files
 from tagseries.sinks.tables import LOG_COLUMNS
+from tagseries.session import ship_package
 from tagseries.streaming.common import as_instant, as_local
 
 HISTORY_FILE_COLUMNS = ["ts", "value", "tag_name"]
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def closed_window_samples(stream: DataFrame, tags: DataFrame, width: str = "1 hour",
@@ -68,6 +74,80 @@ def _empty_windows(last, windows: list[tuple]) -> list[tuple]:
     return gaps
 
 
+def window_clock(stream: DataFrame, first_window, width: str = "1 hour", delay: str = "2 hours") -> DataFrame:
+    """(window_start, window_end) of every window from ``first_window`` on, with or without samples, when it closes.
+
+    An event-time timer is set to the end of the oldest open window. Each task sends only
+    its latest time, so the one group that holds the timer gets few rows.
+    """
+    ship_package(stream.sparkSession)
+    span = int(pd.Timedelta(width).total_seconds() * 1000)
+    first = int((to_datetime(first_window) - to_datetime(_EPOCH)).total_seconds() * 1000)
+
+    def latest(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array([pc.max(batch.column(0)).as_py()], batch.column(0).type)], ["event_time"])
+
+    def close(key, rows, state):
+        for _ in rows:
+            pass
+        start, passed = state.get[0] if state.exists else first, state.getCurrentWatermarkMs()
+        closed = list(range(start, passed - span + 1, span))
+        start += span * len(closed)
+        state.update((start,))
+        state.setTimeoutTimestamp(start + span - 1)
+        yield pd.DataFrame({"start_ms": pd.Series(closed, dtype="int64")})
+
+    times = (stream.select(as_instant("ts").alias("event_time")).where("event_time is not null")
+             .mapInArrow(latest, "event_time timestamp").withColumn("clock", F.lit(0)).withWatermark("event_time", delay))
+    ends = times.groupBy("clock").applyInPandasWithState(close, "start_ms long", "start_ms long", "append", "EventTimeTimeout")
+    start = F.timestamp_millis("start_ms")
+    return ends.select(as_local(start).alias("window_start"), as_local(F.timestamp_millis(F.col("start_ms") + span)).alias("window_end"))
+
+
+def _export_closed(folder: str, log_path: str, windows_path: str, export_type: str):
+    """Write the file, the log row and the status row of every window that a micro-batch closes."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            windows = batch.where("closed").select("window_start", "window_end", file_name_for("range").alias("file_name"))
+            if windows.isEmpty():
+                return
+            kept = changes(batch.where("not closed").drop("closed"), per=["window_start"]).withColumn("value", to_number("raw_value"))
+            manifest = write_window_files(kept.withColumn("file_name", file_name_for("range")), windows.select("file_name"), folder,
+                                          HISTORY_FILE_COLUMNS, ["tag_name", "ts", "raw_value"], dialect="rfc4180")
+            status = windows.join(manifest, "file_name").select("window_start", "window_end", "file_name", F.col("line_count").alias("row_count"))
+            new_log = windows.select(F.lit(export_type).alias("export_type"), F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time"))
+            if path_exists(full_path(spark, log_path)):  # a replayed batch logs only what it hadn't
+                new_log = new_log.join(spark.read.parquet(log_path).select(*LOG_COLUMNS), LOG_COLUMNS, "left_anti")
+            new_log.coalesce(1).write.mode("append").parquet(log_path)
+            status.coalesce(1).write.mode("overwrite").parquet(f"{windows_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return run
+
+
+def stream_every_window(stream: DataFrame, tags: DataFrame, folder: str, log_path: str, checkpoint: str, windows_path: str,
+                        first_window, export_type: str = "HistorianToCsv", width: str = "1 hour", delay: str = "2 hours"):
+    """Start a streaming export that writes and logs every window from ``first_window`` on once it closes, also without samples.
+
+    Which windows close depends on time alone: an empty window doesn't wait for a later one with
+    samples. ``windows_path`` takes a row for each closed window: its bounds, file and number of lines.
+    Processes what is there and stops; a later start with the same ``checkpoint`` goes on.
+    """
+    samples = closed_window_samples(stream, tags, width, delay).select(
+        as_local(F.col("w.start")).alias("window_start"), as_local(F.col("w.end")).alias("window_end"), "ts", "tag_name", "raw_value",
+        F.lit(False).alias("closed")).where(F.col("window_start") >= ntz(to_datetime(first_window)))
+    clock = window_clock(stream, first_window, width, delay).select(
+        "window_start", "window_end", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("tag_name"),
+        F.lit(None).cast("string").alias("raw_value"), F.lit(True).alias("closed"))
+    return (samples.union(clock).writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True)
+            .foreachBatch(_export_closed(folder, log_path, windows_path, export_type)).start())
+
+
 def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type: str, empty_windows: bool,
                   closed_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
