@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
@@ -163,6 +164,17 @@ def read_workbook(content: bytes, sheet: str | None = None) -> Iterator[tuple[st
                     yield name, row_no, names, values
 
 
+def filled_cells(content: bytes) -> Iterator[tuple[str, int, str, int]]:
+    """(sheet, place from 1, column name, filled data cells) of every column that a sheet's header names."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        strings = _shared_strings(zf)
+        for name, path in sheet_targets(zf):
+            rows = _iter_sheet_rows(zf, path, strings)
+            header = unique_names(next(rows, (0, {}))[1])
+            filled = Counter(place for _, cells in rows for place in cells)
+            yield from ((name, place + 1, column, filled[place]) for place, column in sorted(header.items()))
+
+
 # ---------------------------------------------------------------- writing
 
 _CONTENT_TYPES = (

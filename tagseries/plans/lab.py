@@ -121,3 +121,18 @@ def extract_report(spec: ExtractSpec, manifest: DataFrame, header: str = "first"
     rows = F.col("line_count") - F.when(has_header, 1).otherwise(0)
     return manifest.select(F.lit(spec.table_name).alias("table_name"), chunk.alias("chunk_no"), "file_name",
                            rows.cast("long").alias("row_count"), has_header.alias("has_header"))
+
+
+def lost_samples(samples: DataFrame, items: DataFrame, children: DataFrame, department: str, prefix: str) -> DataFrame:
+    """(sample_id, reason, data_items, child_samples) of the samples that a department's extract misses without a word.
+
+    ``no sample``: results or child samples name an id that no sample has. ``spelling``: the sample
+    is the department's only once case and outer spaces are ignored.
+    """
+    counts = (items.select("sample_id", F.lit(1).alias("d"), F.lit(0).alias("c")).union(children.select("sample_id", F.lit(0), F.lit(1)))
+              .where("sample_id is not null").groupBy("sample_id").agg(F.sum("d").alias("data_items"), F.sum("c").alias("child_samples")))
+    orphans = counts.join(samples.select("sample_id"), "sample_id", "left_anti").select("sample_id", F.lit("no sample").alias("reason"), "data_items", "child_samples")
+    exact = (F.col("department") == department) & F.col("sample_id").startswith(prefix)
+    close = (F.lower(F.trim("department")) == department.strip().lower()) & F.lower(F.trim("sample_id")).startswith(prefix.strip().lower())
+    misspelt = samples.where(close & ~exact).select("sample_id").distinct().join(counts, "sample_id", "left")
+    return orphans.union(misspelt.select("sample_id", F.lit("spelling"), F.coalesce("data_items", F.lit(0)), F.coalesce("child_samples", F.lit(0))))

@@ -57,3 +57,18 @@ def join_sheets(rows: DataFrame, lookup: DataFrame, folder: str, flag: str | Non
         cols_out = [c for c in data_cols if c not in ("workbook", "sheet")]
         manifest = write_workbooks(out, folder, "_file", "sheet", cols_out, sort_cols=order, sheets=sheets)
     return joined, manifest
+
+
+def import_list(rows: DataFrame, types: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tags that flagged blocks need, each once, and the (block, type) pairs that give no tag name.
+
+    A tag is named by its block and its type's suffix. ``type_count`` counts the data types it would
+    have; ``data_type`` is null where they contradict one another. ``block_count`` counts the sheet rows behind it.
+    """
+    pairs = sheet_rows(rows, types, flag="ocm_possible")
+    named = (F.col("block_name") != "") & (F.col("tag_suffix") != "")
+    tags = (pairs.where(named).withColumn("tag_name", F.concat_ws(".", "block_name", "tag_suffix")).groupBy("tag_name")
+            .agg(F.min("data_type").alias("low"), F.count_distinct("data_type").alias("type_count"),
+                 F.count_distinct(F.struct("workbook", "sheet", "row_no")).alias("block_count")))
+    return (tags.select("tag_name", F.when(F.col("type_count") == 1, F.col("low")).alias("data_type"), "type_count", "block_count"),
+            pairs.where(~F.coalesce(named, F.lit(False))))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagseries.operators.tables import number_chunks
-from tagseries.plans.lab import CHUNK_SIZE, chunk_lines, extract_report, lab_specs, numbered_extract, write_chunks
+from tagseries.plans.lab import CHUNK_SIZE, chunk_lines, extract_report, lab_specs, lost_samples, numbered_extract, write_chunks
 from tagseries.session import new_run_dir
 from tagseries.sources.tables import load_table
 
@@ -151,3 +151,19 @@ LAB_EXTRACT_SQL = " UNION ALL ".join([
     _report_sql("lab_data_items", LAB_DATA_ITEM_EXTRACT_SQL),
     _report_sql("lab_child_samples", LAB_CHILD_SAMPLE_EXTRACT_SQL),
 ])
+
+
+def lab_extract_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples that the department's extract misses: named by results but not stored, or spelt differently."""
+    return lost_samples(*(load_table(spark, folder, t) for t in ("lab_samples", "lab_data_items", "lab_child_samples")), DEPARTMENT, PREFIX)
+
+
+LAB_EXTRACT_LOSSES_SQL = f"""
+WITH c AS (SELECT sample_id, CAST(sum(d) AS BIGINT) AS data_items, CAST(sum(k) AS BIGINT) AS child_samples FROM (
+             SELECT sample_id, 1 AS d, 0 AS k FROM lab_data_items UNION ALL SELECT sample_id, 0, 1 FROM lab_child_samples) GROUP BY sample_id),
+     s AS (SELECT DISTINCT sample_id FROM lab_samples
+           WHERE lower(trim(department, ' ')) = '{DEPARTMENT.lower()}' AND lower(trim(sample_id, ' ')) LIKE '{PREFIX.lower()}%'
+             AND NOT (department = '{DEPARTMENT}' AND sample_id LIKE '{PREFIX}%'))
+SELECT sample_id, 'no sample' AS reason, data_items, child_samples FROM c WHERE sample_id NOT IN (SELECT sample_id FROM lab_samples)
+UNION ALL SELECT s.sample_id, 'spelling', coalesce(data_items, 0), coalesce(child_samples, 0) FROM s LEFT JOIN c USING (sample_id)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagseries.operators.tables import flagged
-from tagseries.plans.sheets import join_sheets, sheet_manifest, sheet_rows
+from tagseries.plans.sheets import import_list, join_sheets, sheet_manifest, sheet_rows
 from tagseries.session import new_run_dir
 from tagseries.sources.tables import load_table
 
@@ -58,3 +58,20 @@ SELECT s.workbook, s.sheet, regexp_replace(s.workbook, '\\.xlsx$', '') || '/' ||
        coalesce(c.n, 0) AS row_count
 FROM s LEFT JOIN c ON s.workbook = c.workbook AND s.sheet = c.sheet
 """
+
+
+def tag_import_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The tags to create for all flagged blocks; pairs without a tag name are written beside the run's other files."""
+    tags, unnamed = import_list(load_table(spark, folder, "block_rows"), load_table(spark, folder, "block_types"))
+    unnamed.write.parquet(f"{new_run_dir(spark, 'tag_import')}/unnamed")
+    return tags
+
+
+TAG_IMPORT_LIST_SQL = """
+WITH p AS (SELECT b.block_name || '.' || t.tag_suffix AS tag_name, t.data_type, b.workbook, b.sheet, b.row_no
+           FROM block_rows b JOIN block_types t ON b.block_type IS NOT DISTINCT FROM t.type_code
+           WHERE b.ocm_possible = 1 AND b.block_name <> '' AND t.tag_suffix <> '')
+SELECT tag_name, CASE WHEN count(DISTINCT data_type) = 1 THEN min(data_type) END AS data_type, count(DISTINCT data_type) AS type_count,
+       count(DISTINCT (workbook, sheet, row_no)) AS block_count
+FROM p GROUP BY tag_name
+"""

@@ -18,7 +18,7 @@ from tagseries.sinks.files import open_filesystem
 WORKBOOK_MANIFEST = "file_name string, sheets long, row_count long"
 
 
-def _encoder(folder: str, columns: list[str], row_col: str | None, sort_cols: list[str]):
+def _encoder(folder: str, columns: list[str], header: list[str], row_col: str | None, sort_cols: list[str]):
     def encode(pdf):
         import uuid
 
@@ -40,7 +40,7 @@ def _encoder(folder: str, columns: list[str], row_col: str | None, sort_cols: li
                 row_nos = data[row_col].astype("int64").tolist()
             else:
                 row_nos = list(range(2, len(values) + 2))
-            sheets.append((sheet, sheet_xml(columns, zip(row_nos, values))))
+            sheets.append((sheet, sheet_xml(header, zip(row_nos, values))))
             total += len(values)
         payload = write_workbook(sheets)
         target = f"{base}/{name}"
@@ -57,11 +57,11 @@ def _encoder(folder: str, columns: list[str], row_col: str | None, sort_cols: li
 
 def write_workbooks(df: DataFrame, folder: str, file_col: str, sheet_col: str, columns: list[str],
                     row_col: str | None = None, sort_cols: list[str] | None = None,
-                    sheets: DataFrame | None = None) -> DataFrame:
+                    sheets: DataFrame | None = None, header: list[str] | None = None) -> DataFrame:
     """Write ``df`` as workbooks under ``folder``: one file per ``file_col`` value
     (a relative path such as ``book/sheet.xlsx``), one sheet per ``sheet_col`` value.
 
-    Row 1 holds ``columns``; data rows sit at ``row_col`` when given, else
+    Row 1 holds ``header`` (default: the names in ``columns``); data rows sit at ``row_col`` when given, else
     follow in ``sort_cols`` order from row 2. ``sheets`` (``file_col``,
     ``sheet_col``) lists sheets to write even when empty. Returns the
     manifest ``file_name, sheets, row_count``.
@@ -78,6 +78,6 @@ def write_workbooks(df: DataFrame, folder: str, file_col: str, sheet_col: str, c
             if field.name not in ("_wb_file", "_wb_sheet", "_wb_marker"):
                 markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
         data = data.unionByName(markers.select(*data.columns))
-    out = data.groupBy("_wb_file").applyInPandas(_encoder(folder, columns, row_col, sort_cols or []),
+    out = data.groupBy("_wb_file").applyInPandas(_encoder(folder, columns, header or columns, row_col, sort_cols or []),
                                                  WORKBOOK_MANIFEST)
     return out.checkpoint(eager=True)

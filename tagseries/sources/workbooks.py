@@ -51,6 +51,26 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None, glo
                           F.map_from_arrays("names", "cell_values").alias("cells"))
 
 
+def workbook_columns(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """(workbook, sheet, position, column_name, filled_cells) of every column of every sheet, also of columns without data.
+
+    A name that a sheet uses again gets ``.1``, ``.2`` and so on, as in ``read_workbooks``.
+    """
+    ship_package(spark)
+
+    def count(batches):
+        import pandas as pd
+
+        from tagseries.formats.xlsx import filled_cells
+
+        for pdf in batches:
+            rows = [(os.path.basename(book.rstrip("/")), *column) for book, content in zip(pdf["path"], pdf["content"]) for column in filled_cells(bytes(content))]
+            yield pd.DataFrame(rows, columns=["workbook", "sheet", "position", "column_name", "filled_cells"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
+    return files.mapInPandas(count, "workbook string, sheet string, position int, column_name string, filled_cells long")
+
+
 def typed_columns(cells: DataFrame, schema: T.StructType | str, keep: tuple[str, ...] = ("workbook", "sheet", "row_no"),
                   spark: SparkSession | None = None) -> DataFrame:
     """Project the ``cells`` map onto declared columns; text that does not convert gives null."""
