@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagseries.llm.hamming import in_whole_groups
-from tagseries.llm.textbatch import binary_column, column_function, flat, pieces, ragged
+from tagseries.llm.textbatch import binary_column, column_function, flat, pieces
 from tagseries.session import new_run_dir, ship_package
 
 LENGTH = 400
@@ -71,17 +71,22 @@ def find_segments(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     return row[first], hashes[at[first]].view(np.int64), inside[first] - offsets[row[first]], np.diff(np.append(first, len(at)))
 
 
+def _beginnings(text: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` bytes (up to 7) of every suffix as a number in their order; shorter suffixes come before longer ones."""
+    padded = np.append(text, np.zeros(7, np.uint8)).astype(np.uint64)
+    word = np.zeros(len(text), np.uint64)
+    for k in range(size):
+        word = word << np.uint64(8) | np.where(left > k, padded[k:len(text) + k], np.uint64(0))
+    return word << np.uint64(8) | np.minimum(left, size).astype(np.uint64)
+
+
 def sorted_suffixes(text: np.ndarray, segment: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Places of ``text`` in the order of their suffixes; a suffix ends with its segment, ``left`` places on.
 
     The sorted beginning doubles each round, and only suffixes that are still equal are sorted again.
     """
     size = len(text)
-    padded = np.append(text, np.zeros(7, np.uint8)).astype(np.uint64)
-    word = np.zeros(size, np.uint64)
-    for k in range(7):
-        word = word << np.uint64(8) | np.where(left > k, padded[k:size + k], np.uint64(0))
-    word = word << np.uint64(8) | np.minimum(left, 7).astype(np.uint64)
+    word = _beginnings(text, left, 7)
     order = np.argsort(word)
     rank = np.zeros(size, np.int64)  # the first place of a group of suffixes that are still equal
     starts = np.append(True, word[order[1:]] != word[order[:-1]])
@@ -115,26 +120,28 @@ def parted_before(text: np.ndarray, order: np.ndarray, left: np.ndarray, length:
     place = np.empty(size, np.int64)
     place[order] = np.arange(size)
     steps = place[order - 1]  # where the suffix that is one byte longer stands
-    parted = np.zeros(size + 1, bool)
-    parted[:np.count_nonzero(left == 0) + 1] = parted[size] = True
-    reached, owner = np.zeros(size, bool), np.zeros(size, np.int64)
-    starts, ends = np.array([0]), np.array([size])
-    for _ in range(length):
-        if not len(starts):
+    # suffixes that part within their first bytes are known from these; from there on, string by longer string
+    known = min(7, length)
+    begin, short = _beginnings(text, left, known)[order], left[order] < known
+    parted = np.ones(size + 1, bool)
+    parted[1:size] = (begin[1:] != begin[:-1]) | short[1:] | short[:-1]
+    # the open strings: the places of their suffixes, and which string each belongs to
+    places, string = np.arange(size), np.cumsum(parted[:size])
+    for _ in range(known, length):
+        if not len(places):
             break
-        inside = ragged(starts, ends - starts)
-        string = np.repeat(np.arange(len(starts)), ends - starts) * 257 + before[inside]
-        kept = before[inside] < 256
-        longer, string = steps[inside[kept]], string[kept]
-        # suffixes that begin with one more byte and the same string stand side by side
-        owner[longer], reached[longer] = string, True
-        at = np.flatnonzero(reached)
-        names, reached[longer] = owner[at], False
-        edge = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (at[1:] != at[:-1] + 1))) if len(at) else at
-        starts, ends = at[edge], at[np.append(edge[1:], len(at)) - 1] + 1 if len(at) else at
+        # suffixes that begin with one more byte and the same string stand side by side; segments' beginnings
+        # lead to end marks, which have parted
+        string, places = string * 257 + before[places], steps[places]
+        by_place = np.argsort(places)
+        string, places = string[by_place], places[by_place]
+        last = np.append(string[1:] != string[:-1], True)
+        ends = places[last] + 1
         new = ~parted[ends]
-        starts, ends = starts[new], ends[new]
         parted[ends] = True
+        string = np.cumsum(last) - last
+        open_still = new[string]
+        string, places = string[open_still], places[open_still]
     return parted[:size]
 
 
@@ -217,12 +224,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_bytes: int = GR
                 done += len(offsets) - 1
 
     found = _saved(texts.mapInArrow(segments, "node binary, anchor long, content long, start int, strings int"), "segments")
-    # one shuffle by anchor serves both the segments and their anchors' totals
-    distinct = (found.repartition("anchor").groupBy("anchor", "content")
-                .agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "strings")).alias("one")))
-    shared = (distinct.groupBy("anchor").agg(F.sum("copies").alias("all"), F.sum(F.col("one.strings") + length - 1).alias("bytes"))
-              .where("all > 1").select("anchor", (F.col("bytes") > group_bytes).alias("crowded")))
-    wanted = distinct.join(shared, "anchor").select("anchor", "content", "copies", "crowded", "one.*")
+    # most anchors occur once; what they hold goes no further
+    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    distinct = found.join(often, "anchor").groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "strings")).alias("one"))
+    size = distinct.groupBy("anchor").agg((F.sum(F.col("one.strings") + length - 1) > group_bytes).alias("crowded"))
+    wanted = distinct.join(size, "anchor").select("anchor", "content", "copies", "crowded", "one.*")
     # the bytes of one text for each content, cut out where the text is
     places = wanted.groupBy("node").agg(F.collect_list(F.struct("anchor", "content", "copies", "crowded", "start", "strings")).alias("places"))
     cut = F.call_function("substring", F.col("text"), F.col("place.start") + 1, F.col("place.strings") + length - 1)
@@ -231,8 +237,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_bytes: int = GR
     runs = in_whole_groups(held.where("not crowded").drop("crowded"), ["anchor"], [], lambda table: _compare_groups(table, length),
                            "anchor long, content long, begin long, end long")
     strings = held.where("crowded").mapInArrow(lambda batches: _hash_strings(batches, length), "anchor long, content long, copies long, begin long, string binary")
-    often = strings.groupBy("string").agg(F.sum("copies").alias("times")).where("times > 1").select("string")
-    runs = runs.union(strings.join(often, "string").select("anchor", "content", "begin", F.col("begin") + 1))
+    twice = strings.groupBy("string").agg(F.sum("copies").alias("times")).where("times > 1").select("string")
+    runs = runs.union(strings.join(twice, "string").select("anchor", "content", "begin", F.col("begin") + 1))
     runs = (runs.groupBy("anchor", "content").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     met = found.select("node", "anchor", "content", "start", F.floor(F.rand(5) * SALTS).cast("int").alias("salt")).join(runs, ["anchor", "content", "salt"])
