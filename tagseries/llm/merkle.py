@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from tagseries.operators.ordinals import with_ordinal
 
+#: Levels that are joined in one plan on the way down; plans of all levels would fill the driver's memory.
+PLAN_LEVELS = 3
+
 
 def row_digest(*columns: Column) -> Column:
     """SHA-256 of a row: ``-`` for each null, else the value's length in UTF-8 bytes, a colon and the value."""
@@ -80,6 +83,8 @@ def _descend(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fan_ou
         above = below.select("tree", "at", "subroot", F.concat(own, "path").alias("path"), *(["row", "digest"] if height == 0 else []))
         if height:
             above = above.union(ending(height))
+            if height % PLAN_LEVELS == 0:
+                above = above.checkpoint()
     single = leaves.where("size = 1").join(ending(0).drop("at"), "tree").select("tree", "at", "subroot", "path", "row", "digest")
     return above.union(single) if levels else single
 
