@@ -7,8 +7,8 @@ groups' roots, in group order, are the leaves of one more tree, whose root
 stands for the table. Going back down, every node hands its children the
 digests that lead from them to the root.
 
-Trees are numbered by the place of their first row, so tree and place in it add
-up to one key, and a group that holds most rows is spread like any other. A level is written to the checkpoint folder before the next one reads it.
+Joins are on a node's number within its level, so a group that holds most rows
+is spread like any other. A level is written to the checkpoint folder before the next one reads it.
 
 Nulls in any column have a digest of their own, and a null group comes first.
 Rows that repeat a key are ordered by digest; repeated rows are leaves of their
@@ -42,13 +42,19 @@ def proof_digest(path: Column) -> Column:
     return F.sha2(F.array_join(F.transform(path, lambda level: F.concat(level["before"], level["after"])), ""), 256)
 
 
+def _node(at: str, fan_out: int) -> str:
+    """SQL for a node's number among all trees of a level. Trees are ``fan_out`` times as far apart as their first rows,
+    so that the place after a tree's last node is no other tree's."""
+    return f"{fan_out} * tree + ({at})"
+
+
 def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
     """``nodes`` with the digests that stand ``before`` and ``after`` each one in its run of ``fan_out`` siblings."""
     others = []
     for step in range(1, fan_out):
         place = "at ^ 1" if fan_out == 2 else f"at - at % {fan_out} + (at + {step}) % {fan_out}"
-        sibling = nodes.selectExpr(f"tree + at AS node{step}", f"digest AS digest{step}")
-        nodes = nodes.withColumns({f"at{step}": F.expr(place), f"node{step}": F.expr(f"tree + ({place})")}).join(sibling, f"node{step}", "left")
+        sibling = nodes.selectExpr(f"{_node('at', fan_out)} AS node{step}", f"digest AS digest{step}")
+        nodes = nodes.withColumns({f"at{step}": F.expr(place), f"node{step}": F.expr(_node(place, fan_out))}).join(sibling, f"node{step}", "left")
         others.append(f"struct(at{step} AS at, digest{step} AS digest)")
     run = f"array_sort(filter(array({', '.join(others)}), other -> other.digest IS NOT NULL))"
     sides = {name: F.expr(f"array_join(transform(filter({run}, other -> other.at {side} at), other -> other.digest), '')")
@@ -73,18 +79,18 @@ def _climb(leaves: DataFrame, largest: int, fan_out: int) -> tuple[list[DataFram
 def _descend(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fan_out: int) -> DataFrame:
     """``leaves`` with ``subroot`` and the whole ``path`` to the root, from the same of every tree's top (``tops``)."""
     def ending(height: int) -> DataFrame:
-        return tops.where(F.col("height") == height).select(F.col("tree").alias("node"), "subroot", "path")
+        return tops.where(F.col("height") == height).select(F.expr(_node("0", fan_out)).alias("node"), "subroot", "path")
 
     above = ending(len(levels))
     for height in reversed(range(len(levels))):
         own = F.array(F.struct("before", "after"))
-        below = levels[height].withColumn("node", F.expr(f"tree + at div {fan_out}")).join(above, "node")
-        above = below.select(F.expr("tree + at AS node"), "subroot", F.concat(own, "path").alias("path"), *(["row", "digest"] if height == 0 else []))
+        below = levels[height].withColumn("node", F.expr(_node(f"at div {fan_out}", fan_out))).join(above, "node")
+        above = below.select(F.expr(_node("at", fan_out)).alias("node"), "subroot", F.concat(own, "path").alias("path"), *(["row", "digest"] if height == 0 else []))
         if height:
             above = above.union(ending(height))
             if height % PLAN_LEVELS == 0:
                 above = above.checkpoint()
-    single = leaves.where("size = 1").withColumnRenamed("tree", "node").join(ending(0), "node").select("node", "subroot", "path", "row", "digest")
+    single = leaves.where("size = 1").withColumn("node", F.expr(_node("0", fan_out))).join(ending(0), "node").select("node", "subroot", "path", "row", "digest")
     return above.union(single) if levels else single
 
 
