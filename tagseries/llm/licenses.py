@@ -50,7 +50,7 @@ IDENTIFIERS = {
 }
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
-_TAGGED = re.compile(r"spdx[\W_]+license[\W_]+identifier[\s:]*([^\n]*)", re.IGNORECASE | re.ASCII)
+_TAGGED = re.compile(r"spdx[\W_]+license[\W_]+identifier[ \t:]*([^\n]*)", re.IGNORECASE | re.ASCII)
 _SYMBOL = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 
 
@@ -71,7 +71,8 @@ def label_of(identifier: str) -> str | None:
 def evaluate(expression: str) -> tuple[float, set[str]] | None:
     """Freedom and labels of a licence expression; None where no expression stands.
 
-    The longest well-formed beginning counts, so text after the expression does no harm.
+    The longest well-formed beginning counts, so text after the expression does no harm. After ``and``
+    and ``or`` only known licences and ``LicenseRef-`` names continue it.
     """
     values: list[float] = []
     waiting: list[str] = []
@@ -87,6 +88,8 @@ def evaluate(expression: str) -> tuple[float, set[str]] | None:
         if operand_next and word == "(":
             waiting.append("(")
         elif operand_next and word != ")" and word not in _PRECEDENCE:
+            if waiting and waiting[-1] in ("and", "or") and not label_of(word) and not word.startswith("licenseref-"):
+                break  # prose that goes on after the expression
             if not (waiting and waiting[-1] == "with") and (label := label_of(word)):
                 labels.add(label)
             values.append(FREEDOM.get(label_of(word), UNKNOWN_LICENCE))

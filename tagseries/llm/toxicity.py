@@ -14,8 +14,10 @@ A null or empty text has no match and gets the curve's lowest score.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -77,8 +79,15 @@ class Matcher:
 
     def weigh(self, text: str) -> float:
         hits = [(end - size, end, weight) for end, (size, weight) in self.found.iter(fold(text))]
-        spared = [(start, end) for start, end, weight in hits if weight is None]
-        return sum(w for start, end, w in hits if w is not None and not any(a <= start and end <= b for a, b in spared))
+        spared = sorted((start, end) for start, end, weight in hits if weight is None)
+        starts, reach = [start for start, _ in spared], list(accumulate((end for _, end in spared), max))
+
+        def inside(start: int, end: int) -> bool:
+            """Whether an exception that starts no later reaches as far."""
+            before = bisect_right(starts, start)
+            return before > 0 and reach[before - 1] >= end
+
+        return sum(w for start, end, w in hits if w is not None and not inside(start, end))
 
 
 @dataclass
@@ -113,9 +122,10 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic",
-                   fit_rows: int = 20000, lexicon_rows: int = 5000) -> ToxicityModel:
+                   fit_rows: int = 20000) -> ToxicityModel:
     """Learn phrase weights and the curve from at most ``fit_rows`` labelled texts.
 
+    Only these texts bound the lexicon: every word that sets toxic ones apart is in it.
     A word's weight is the lower confidence bound of its log odds between toxic
     and other texts. Near copies among the labelled texts count once.
     """
@@ -141,7 +151,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     learned = (sample.select("label", "half", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
                .agg(*(count(x, h).alias(f"n{x}{h}") for x in (0, 1) for h in (0, 1)))
                .where("n10 + n11 >= 3").withColumns(odds).where("weight > 1 or weight0 > 1 or weight1 > 1")
-               .orderBy(F.desc("weight"), "word").limit(lexicon_rows).collect())
+               .orderBy("word").collect())
 
     def lexicon(name: str) -> dict[str, float]:
         return {w: INSULT_WEIGHT for w in INSULTS} | {r["word"]: r[name] for r in learned if r[name] > 1}

@@ -124,3 +124,16 @@ def test_chat_reads_back_what_it_formats(spark):
     found = {r["conv_id"]: ([tuple(t) for t in r["turns"]], r["learned"]) for r in made.collect()}
     assert found == {1: ([("user", tricky), ("assistant", tricky), ("assistant", "")], tricky), 2: ([("", "  hi \U0001f600 ")], ""), None: ([("assistant", " a\n")], " a\n")}
     assert unescape(escape(tricky)) == tricky and hashlib.sha256(tricky.encode())
+
+
+def test_exception_phrases_take_time_in_proportion_to_the_text():
+    """Made-up text: exceptions everywhere, and one word that none of them covers."""
+    matcher = Matcher({"trash": 2.0, "idiot": 3.0})
+    assert matcher.weigh("trash can " * 200_000 + "trash idiot") == 5.0
+    assert matcher.weigh("trash can") == 0.0 and matcher.weigh("trash cant") == 2.0
+
+
+def test_prose_after_a_licence_tag_does_no_harm(spark):
+    assert evaluate("MIT and the quick brown fox") == (0.95, {"mit"}) and evaluate("MIT AND LicenseRef-own")[0] < 0.2
+    texts = spark.createDataFrame([("SPDX-License-Identifier:\nGPL-3.0 is named on the next line",)], "text string")
+    assert texts.select(license_findings(texts).alias("found")).first()["found"]["labels"] == ""
