@@ -224,9 +224,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, group_bytes: int = GR
                 done += len(offsets) - 1
 
     found = _saved(texts.mapInArrow(segments, "node binary, anchor long, content long, start int, strings int"), "segments")
-    # most anchors occur once; what they hold goes no further
-    often = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    distinct = found.join(often, "anchor").groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "strings")).alias("one"))
+    # most anchors occur once; what they hold goes no further. The others are saved, so that Spark knows their size before it joins
+    often = _saved(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
+    found = found.join(often, "anchor")
+    distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("node", "start", "strings")).alias("one"))
     size = distinct.groupBy("anchor").agg((F.sum(F.col("one.strings") + length - 1) > group_bytes).alias("crowded"))
     wanted = distinct.join(size, "anchor").select("anchor", "content", "copies", "crowded", "one.*")
     # the bytes of one text for each content, cut out where the text is
