@@ -8,7 +8,9 @@ stands for the table. Going back down, every node hands its children the
 digests that lead from them to the root.
 
 Joins are on a node's number within its level, so a group that holds most rows
-is spread like any other. A level is written to the checkpoint folder before the next one reads it.
+is spread like any other. A tree that has shrunk to its root passes through the
+levels of larger ones unchanged. Each level is a Parquet folder under the shared
+work folder, so Spark knows its size, and joins the small upper levels without a shuffle.
 
 Nulls in any column have a digest of their own, and a null group comes first.
 Rows that repeat a key are ordered by digest; repeated rows are leaves of their
@@ -21,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagseries.operators.ordinals import with_ordinal
+from tagseries.session import new_run_dir
 
 #: Levels that are joined in one plan on the way down; plans of all levels would fill the driver's memory.
 PLAN_LEVELS = 3
@@ -42,10 +45,10 @@ def proof_digest(path: Column) -> Column:
     return F.sha2(F.array_join(F.transform(path, lambda level: F.concat(level["before"], level["after"])), ""), 256)
 
 
-def _node(at: str, fan_out: int) -> str:
-    """SQL for a node's number among all trees of a level. Trees are ``fan_out`` times as far apart as their first rows,
-    so that the place after a tree's last node is no other tree's."""
-    return f"{fan_out} * tree + ({at})"
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
@@ -53,8 +56,8 @@ def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
     others = []
     for step in range(1, fan_out):
         place = "at ^ 1" if fan_out == 2 else f"at - at % {fan_out} + (at + {step}) % {fan_out}"
-        sibling = nodes.selectExpr(f"{_node('at', fan_out)} AS node{step}", f"digest AS digest{step}")
-        nodes = nodes.withColumns({f"at{step}": F.expr(place), f"node{step}": F.expr(_node(place, fan_out))}).join(sibling, f"node{step}", "left")
+        sibling = nodes.selectExpr(f"base + at AS node{step}", f"digest AS digest{step}")
+        nodes = nodes.withColumns({f"at{step}": F.expr(place), f"node{step}": F.expr(f"base + ({place})")}).join(sibling, f"node{step}", "left")
         others.append(f"struct(at{step} AS at, digest{step} AS digest)")
     run = f"array_sort(filter(array({', '.join(others)}), other -> other.digest IS NOT NULL))"
     sides = {name: F.expr(f"array_join(transform(filter({run}, other -> other.at {side} at), other -> other.digest), '')")
@@ -62,36 +65,32 @@ def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
     return nodes.withColumns(sides).drop(*(f"{name}{step}" for step in range(1, fan_out) for name in ("at", "node", "digest")))
 
 
-def _climb(leaves: DataFrame, largest: int, fan_out: int) -> tuple[list[DataFrame], DataFrame]:
-    """All levels of the trees in ``leaves(tree, size, at, digest, ...)``, and each tree's (tree, height, digest) at its top."""
-    nodes, levels = leaves, []
-    tops = nodes.where("size = 1").select("tree", F.lit(0).alias("height"), "digest")
+def _climb(nodes: DataFrame, largest: int, fan_out: int, folder: str) -> tuple[list[DataFrame], DataFrame]:
+    """All levels of the trees in ``nodes(id, tree, base, size, at, digest, ...)``, the largest of ``largest`` nodes, and the trees' roots.
+
+    ``base + at`` numbers the nodes of a level; ``id`` is what their children know them by, as ``parent``.
+    """
+    levels = []
     while largest > 1:
-        levels.append(_with_siblings(nodes.where("size > 1"), fan_out).checkpoint())
-        parent = F.sha2(F.concat("before", "digest", "after"), 256)
+        level = _with_siblings(nodes, fan_out).withColumn("parent", F.expr(f"base + at div {fan_out}"))
+        levels.append(_saved(level, f"{folder}/{len(levels)}"))
         nodes = levels[-1].where(F.col("at") % fan_out == 0).select(
-            "tree", F.expr(f"(size + {fan_out - 1}) div {fan_out}").alias("size"), F.expr(f"at div {fan_out}").alias("at"), parent.alias("digest"))
-        tops = tops.union(nodes.where("size = 1").select("tree", F.lit(len(levels)), "digest"))
+            F.col("parent").alias("id"), "tree", "base", F.expr(f"(size + {fan_out - 1}) div {fan_out}").alias("size"), F.expr(f"at div {fan_out}").alias("at"),
+            F.when(F.col("size") == 1, F.col("digest")).otherwise(F.sha2(F.concat("before", "digest", "after"), 256)).alias("digest"))
         largest = -(-largest // fan_out)
-    return levels, tops
-
+    return levels, nodes
 
-def _descend(leaves: DataFrame, levels: list[DataFrame], tops: DataFrame, fan_out: int) -> DataFrame:
-    """``leaves`` with ``subroot`` and the whole ``path`` to the root, from the same of every tree's top (``tops``)."""
-    def ending(height: int) -> DataFrame:
-        return tops.where(F.col("height") == height).select(F.expr(_node("0", fan_out)).alias("node"), "subroot", "path")
 
-    above = ending(len(levels))
+def _descend(levels: list[DataFrame], above: DataFrame, subroot: str, folder: str) -> DataFrame:
+    """``(id, subroot, path)`` of the lowest level's nodes, and their ``row`` if they have one, from the same of the roots (``above``)."""
+    own = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array())
     for height in reversed(range(len(levels))):
-        own = F.array(F.struct("before", "after"))
-        below = levels[height].withColumn("node", F.expr(_node(f"at div {fan_out}", fan_out))).join(above, "node")
-        above = below.select(F.expr(_node("at", fan_out)).alias("node"), "subroot", F.concat(own, "path").alias("path"), *(["row", "digest"] if height == 0 else []))
-        if height:
-            above = above.union(ending(height))
-            if height % PLAN_LEVELS == 0:
-                above = above.checkpoint()
-    single = leaves.where("size = 1").withColumn("node", F.expr(_node("0", fan_out))).join(ending(0), "node").select("node", "subroot", "path", "row", "digest")
-    return above.union(single) if levels else single
+        level = levels[height]
+        above = level.join(above.withColumnRenamed("id", "parent"), "parent").select(
+            "id", F.col(subroot).alias("subroot"), F.concat(own, "path").alias("path"), *({"row"} & set(level.columns)))
+        if height and height % PLAN_LEVELS == 0:
+            above = _saved(above, f"{folder}/{height}")
+    return above
 
 
 def manifest(docs: DataFrame, digest: str, key: str, group: str, fan_out: int = 2) -> DataFrame:
@@ -101,21 +100,23 @@ def manifest(docs: DataFrame, digest: str, key: str, group: str, fan_out: int =
     have one parent, and the last run may be shorter. ``path`` holds, level by level from the leaf to
     the root, the digests before and after a row's own.
     """
+    folder = new_run_dir(docs.sparkSession, "manifest")
     docs = docs.drop("subroot", "root", "path")
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).checkpoint()
+    rows = _saved(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), f"{folder}/rows")
     placed = with_ordinal(rows, [F.col("row")[group].asc_nulls_first(), F.col("row")[key].asc_nulls_first(), F.col("row")[digest]], "place")
-    trees = placed.groupBy(F.col("row")[group].alias("group")).agg(F.min("place").alias("tree"), F.count("*").alias("size")).checkpoint()
+    groups = placed.groupBy(F.col("row")[group].alias("group")).agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    trees = _saved(with_ordinal(groups, [F.col("first")], "tree"), f"{folder}/trees")
+    # trees are fan_out times as far apart as their first rows, so that the place after a tree's last node is no other tree's
     leaves = (placed.join(trees, F.col("row")[group].eqNullSafe(F.col("group")))
-              .select("tree", "size", (F.col("place") - F.col("tree")).alias("at"), F.col("row")[digest].alias("digest"), "row"))
+              .select("tree", (fan_out * F.col("first")).alias("base"), "size", (F.col("place") - F.col("first")).alias("at"), F.col("row")[digest].alias("digest"), "row")
+              .withColumn("id", F.expr("base + at")))
     found = trees.agg(F.max("size").alias("largest"), F.count("*").alias("trees")).first()
-    levels, tops = _climb(leaves, found["largest"] or 0, fan_out)
-    # the tops of all trees, in order, are the leaves of the last one
-    upper = with_ordinal(tops, [F.col("tree")], "place").select(
-        F.lit(0).cast("long").alias("tree"), F.lit(found["trees"]).alias("size"), (F.col("place") - 1).alias("at"), "digest", F.struct("tree", "height").alias("row"))
-    upper_levels, upper_top = _climb(upper, found["trees"], fan_out)
-    start = upper_top.select("tree", "height", F.col("digest").alias("subroot"), F.array().cast("array<struct<before:string,after:string>>").alias("path"))
-    ends = (_descend(upper, upper_levels, start.checkpoint(), fan_out)
-            .select("row.tree", "row.height", F.col("digest").alias("subroot"), F.col("subroot").alias("root"), "path").checkpoint())
-    root = ends.select("root").first()
-    paths = _descend(leaves, levels, ends.drop("root"), fan_out)
-    return paths.select("row.*", "subroot", F.lit(root and root["root"]).cast("string").alias("root"), "path")
+    levels, tops = _climb(leaves, found["largest"] or 0, fan_out, f"{folder}/up")
+    # the roots of all trees, in order, are the leaves of the last one
+    upper = tops.withColumns({"base": F.lit(0).cast("long"), "size": F.lit(found["trees"]).cast("long"), "at": F.col("tree") - 1})
+    upper_levels, top = _climb(upper, found["trees"], fan_out, f"{folder}/top")
+    root = top.select("digest").first()
+    start = top.select("id", F.col("digest").alias("subroot"), F.array().cast("array<struct<before:string,after:string>>").alias("path"), *({"row"} & set(top.columns)))
+    ends = _saved(_descend(upper_levels, start, "digest", f"{folder}/ends"), f"{folder}/ends/0")
+    paths = _descend(levels, ends, "subroot", f"{folder}/down")
+    return paths.select("row.*", "subroot", F.lit(root and root["digest"]).cast("string").alias("root"), "path")
