@@ -1,4 +1,4 @@
-"""Time-weighted averages of step-wise series.
+"""Time-weighted averages and running times of step-wise series.
 
 History that is stored only on change says nothing of a value while it stays:
 a plain mean of the samples counts a value by how often it changed, not by how
@@ -8,7 +8,7 @@ period it reaches into gets its share.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagseries.functions.scalars import add_micros, micros_between, ntz, to_number
@@ -18,6 +18,12 @@ from tagseries.operators.windows import floor_div, to_datetime, width_micros
 _EPOCH = "1970-01-01 00:00:00"
 
 
+def counting_samples(samples: DataFrame, until) -> DataFrame:
+    """(tag_name, ts, raw_value) before ``until``, one for each tag and time: that with the greatest text, null lowest."""
+    return (samples.where((F.col("ts") < ntz(to_datetime(until))) & F.col("tag_name").isNotNull())
+            .groupBy("tag_name", "ts").agg(F.max("raw_value").alias("raw_value")))
+
+
 def held_values(samples: DataFrame, until) -> DataFrame:
     """(tag_name, held_from, held_to, raw_value): how long each sample's value holds.
 
@@ -25,9 +31,7 @@ def held_values(samples: DataFrame, until) -> DataFrame:
     don't count. Of samples at the same time the one with the greatest text counts (null lowest).
     No step gathers a tag's history in one task.
     """
-    end = ntz(to_datetime(until))
-    single = (samples.where((F.col("ts") < end) & F.col("tag_name").isNotNull())
-              .groupBy("tag_name", "ts").agg(F.max("raw_value").alias("raw_value")))
+    end, single = ntz(to_datetime(until)), counting_samples(samples, until)
     before = with_previous(single, ["ts", "raw_value"], name="before").where("before is not null").select(
         "tag_name", F.col("before.ts").alias("held_from"), F.col("ts").alias("held_to"), "before.raw_value")
     last = single.groupBy("tag_name").agg(F.max(F.struct("ts", "raw_value")).alias("last"))
@@ -49,3 +53,25 @@ def weighted_averages(samples: DataFrame, until, width=3600) -> DataFrame:
     return (spread.withColumn("held_for", held_for).groupBy("tag_name", "period")
             .agg((F.sum("held_for") / 1e6).alias("known_seconds"), (F.sum(F.col("value") * share) / F.sum(share)).alias("avg_value"))
             .select("tag_name", add_micros(epoch, F.col("period") * w).alias("period_start"), "known_seconds", "avg_value"))
+
+
+def state_runtimes(samples: DataFrame, until) -> DataFrame:
+    """(tag_name, day, state, seconds, starts): how long each tag was in each state, day by day, and how often it entered it.
+
+    A state is a value's text as it stands; null, empty or blank text is none. It is entered by a sample whose
+    predecessor, of any day, has another state or none; running on over midnight is no start.
+    """
+    def state(value) -> Column:
+        return F.when(F.trim(value) != "", value)
+
+    day_us, epoch = 86_400_000_000, ntz(_EPOCH)
+    held = held_values(samples, until).select("tag_name", state(F.col("raw_value")).alias("state"), micros_between(epoch, F.col("held_from")).alias("a"),
+                                              micros_between(epoch, F.col("held_to")).alias("b")).where("state is not null")
+    days = held.withColumn("day", F.explode(F.sequence(floor_div(F.col("a"), day_us), floor_div(F.col("b") - 1, day_us))))
+    times = days.select("tag_name", "day", "state", (F.least("b", (F.col("day") + 1) * day_us) - F.greatest("a", F.col("day") * day_us)).alias("held_for"),
+                        F.lit(0).alias("starts"))
+    entered = with_previous(counting_samples(samples, until), ["ts", "raw_value"], name="before").where(
+        state(F.col("raw_value")).isNotNull() & ~state(F.col("raw_value")).eqNullSafe(state(F.col("before.raw_value"))))
+    starts = entered.select("tag_name", floor_div(micros_between(epoch, F.col("ts")), day_us), "raw_value", F.lit(0).cast("long"), F.lit(1))
+    return (times.union(starts).groupBy("tag_name", "day", "state").agg((F.sum("held_for") / 1e6).alias("seconds"), F.sum("starts").alias("starts"))
+            .select("tag_name", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "state", "seconds", "starts"))

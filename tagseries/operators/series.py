@@ -32,22 +32,28 @@ def select_tags(df: DataFrame, tags: list[str], tag: str = "tag_name") -> DataFr
     return df.where(F.col(tag).isin(list(tags)))
 
 
+#: Names that differ only in case (of any alphabet) or trailing spaces are equal, as for most historians.
+LOOSE_NAMES = "UTF8_LCASE_RTRIM"
+
+
 def join_tags(samples: DataFrame, tags: DataFrame, how: str = "inner", tag: str = "tag_name",
-              list_tag: str = "tag_name") -> DataFrame:
-    """Join samples to a tag list on exact name equality.
+              list_tag: str = "tag_name", collation: str = "UTF8_BINARY") -> DataFrame:
+    """Join samples to a tag list on equal names: exactly equal ones, or those that are equal in ``collation``.
 
     ``how='inner'``: a tag listed n times yields each sample n times, with the
     list's other columns. ``how='semi'``: each sample once if its tag is
     listed at all. Null list entries match nothing.
     """
     listed = tags.where(F.col(list_tag).isNotNull())
+    name = samples[tag] if collation == "UTF8_BINARY" else F.collate(samples[tag], collation)
+    key = F.col(list_tag) if collation == "UTF8_BINARY" else F.collate(F.col(list_tag), collation)
     if how == "semi":
-        keys = listed.select(F.col(list_tag).alias("_tag_key")).distinct()
-        return samples.join(keys, samples[tag] == keys["_tag_key"], "left_semi")
+        keys = listed.select(key.alias("_tag_key")).distinct()
+        return samples.join(keys, name == keys["_tag_key"], "left_semi")
     if how != "inner":
         raise ValueError("how must be 'inner' or 'semi'")
-    renamed = listed.withColumnRenamed(list_tag, "_tag_key")
-    return samples.join(renamed, samples[tag] == renamed["_tag_key"], "inner").drop("_tag_key")
+    renamed = listed.withColumn("_tag_key", key).drop(list_tag)
+    return samples.join(renamed, name == renamed["_tag_key"], "inner").drop("_tag_key")
 
 
 def export_map(tag_map: DataFrame) -> DataFrame:

@@ -64,3 +64,20 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     names = [c + suffixes[0] if c in shared else c for c in left.columns] + \
             [c + suffixes[1] if c in shared else c for c in right.columns]
     return joined.select(*[F.col(f"`{n}`") for n in names])
+
+
+def table_changes(previous: DataFrame, current: DataFrame, key: str) -> DataFrame:
+    """Rows that differ between two states of a table with a unique ``key``: ``change``, ``changed_columns``, then the table's columns.
+
+    ``change`` is 'new', 'deleted' or 'changed'; ``changed_columns`` names what differs in a changed row, in
+    table order, joined by commas. Nulls equal nulls, and NaN equals NaN. Deleted rows show their old values.
+    """
+    columns = current.columns
+    old = previous.select(F.struct(*columns).alias("old"))
+    new = current.select(F.struct(*columns).alias("new"))
+    both = old.join(new, F.col("old")[key] == F.col("new")[key], "full")
+    differing = F.array_compact(F.array(*(F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), F.lit(c)) for c in columns)))
+    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "deleted").when(F.size(differing) > 0, "changed")
+    compared = both.select(change.alias("change"), F.when(change == "changed", F.array_join(differing, ",")).alias("changed_columns"),
+                           F.coalesce("new", "old").alias("row"))
+    return compared.where("change IS NOT NULL").select("change", "changed_columns", "row.*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagseries.functions.scalars import quote_literal, valid_formula
 from tagseries.operators.ordinals import chunk_of, with_ordinal
+from tagseries.operators.series import LOOSE_NAMES
 
 
 def number_tags(tags: DataFrame, tag: str = "tag_name") -> DataFrame:
@@ -71,6 +72,25 @@ def tag_list_audit(history: DataFrame, tags: DataFrame) -> DataFrame:
         F.max("last_ts").alias("last_ts"))
 
 
+def corrected_tags(history: DataFrame, tags: DataFrame, collation: str = LOOSE_NAMES) -> tuple[DataFrame, DataFrame]:
+    """The tag list in the history's spelling, and the list entries that match no history tag.
+
+    The first has one row per history name that equals a list entry in ``collation``: ``tag_name,
+    listed_count`` (entries that match), ``exact_count`` (entries spelt the same) and ``history_rows``.
+    The second has ``tag_name, listed_count`` for each spelling without history. Null names match
+    nothing and are in neither.
+    """
+    names = history.where("tag_name IS NOT NULL").groupBy("tag_name").agg(F.count("*").alias("history_rows"))
+    listed = tags.where("tag_name IS NOT NULL").groupBy("tag_name").agg(F.count("*").alias("exact_count"))
+    # list entries are summed per collated name first, so spellings never meet in pairs
+    loose = listed.groupBy(F.collate("tag_name", collation).alias("_name")).agg(F.sum("exact_count").alias("listed_count"))
+    matched = (names.join(loose, F.collate("tag_name", collation) == F.col("_name")).join(listed, "tag_name", "left")
+               .select("tag_name", "listed_count", F.coalesce("exact_count", F.lit(0)).alias("exact_count"), "history_rows"))
+    known = names.select(F.collate("tag_name", collation).alias("_name"))
+    unmatched = listed.join(known, F.collate("tag_name", collation) == F.col("_name"), "left_anti")
+    return matched, unmatched.withColumnRenamed("exact_count", "listed_count")
+
+
 def tag_map_audit(samples: DataFrame, tag_map: DataFrame) -> DataFrame:
     """Per distinct short name in the map or the scan data: map rows, export rows,
     export rows with an unusable formula, and sample rows."""

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tagseries.functions.scalars import run_clock, to_number
 from tagseries.operators.changes import changes
-from tagseries.operators.series import export_map, join_tags, nan_to_null, time_slice
+from tagseries.operators.series import export_map, join_tags, map_tags, nan_to_null, time_slice
 from tagseries.operators.windows import (
     assign_windows,
     log_of_type,
@@ -38,7 +38,7 @@ from tagseries.plans.window_files import file_name_for, numbered_lines, preamble
     write_window_files
 from tagseries.session import ensure_checkpoint_dir
 from tagseries.sinks.files import write_named_files
-from tagseries.sinks.tables import append_log
+from tagseries.sinks.tables import append_log, refill_table
 from tagseries.sources.tables import SCHEMAS
 
 HISTORY_FILE_COLUMNS = ["ts", "value", "tag_name"]
@@ -176,6 +176,16 @@ def interval_rows(samples: DataFrame, tag_map: DataFrame, start, end, width, fir
     )
 
 
+def refill_staging(samples: DataFrame, tag_map: DataFrame, start, end, table: str) -> DataFrame:
+    """Refill the catalog table ``table(ts, tag, value)`` with the mapped samples of ``[start, end)``; returns its rows.
+
+    The table may come from an earlier run. None of its old rows remain, and a rerun gives the same contents.
+    """
+    mapped = map_tags(time_slice(samples, start, end), tag_map)
+    refill_table(mapped.select("ts", "tag", nan_to_null("num_data").alias("value")), table)
+    return samples.sparkSession.table(table)
+
+
 def interval_lines(spark: SparkSession, rows: DataFrame, start, end, width, first_no: int = 0) -> DataFrame:
     """Every line of every interval file: preamble, then ``tag,time,value`` sorted by tag
     (nulls first), time, value; files for empty windows hold only the preamble.
@@ -232,4 +242,5 @@ __all__ = [
     "interval_rows",
     "log_frontier_value",
     "range_rows",
+    "refill_staging",
 ]

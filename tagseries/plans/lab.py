@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagseries.operators.tables import children_of, number_chunks, scope, with_prefix
+from tagseries.functions.scalars import to_number
+from tagseries.operators.asof import latest_before
+from tagseries.operators.tables import children_of, number_chunks, scope, table_changes, with_prefix
 from tagseries.sinks.files import write_named_files
 from tagseries.sinks.text import csv_line, header_line
 
@@ -136,3 +138,34 @@ def lost_samples(samples: DataFrame, items: DataFrame, children: DataFrame, depa
     close = (F.lower(F.trim("department")) == department.strip().lower()) & F.lower(F.trim("sample_id")).startswith(prefix.strip().lower())
     misspelt = samples.where(close & ~exact).select("sample_id").distinct().join(counts, "sample_id", "left")
     return orphans.union(misspelt.select("sample_id", F.lit("spelling"), F.coalesce("data_items", F.lit(0)), F.coalesce("child_samples", F.lit(0))))
+
+
+def scoped_results(samples: DataFrame, items: DataFrame, department: str, prefix: str) -> DataFrame:
+    """Results of a department's scoped samples, each once, however often its sample is stored."""
+    return items.join(scoped_samples(samples, department, prefix).select("sample_id"), "sample_id", "left_semi").select(*items.columns)
+
+
+def extract_result_changes(results: DataFrame, previous: DataFrame | None, keep_as: str, folder: str, run_date="today") -> DataFrame:
+    """Write what changed in ``results`` since the ``previous`` extract as chunk files, and keep today's extract.
+
+    Today's extract is saved at ``keep_as``, to be the next run's ``previous``; without one, every result
+    is new. Returns the changes (see ``table_changes``), by ``dataitem_id``.
+    """
+    results.write.parquet(keep_as)
+    today = results.sparkSession.read.schema(results.schema).parquet(keep_as)
+    changed = table_changes(today.limit(0) if previous is None else previous, today, "dataitem_id")
+    columns = ["dataitem_id", "change", "changed_columns", *(c for c in results.columns if c != "dataitem_id")]
+    numbered = numbered_extract(ExtractSpec("lab_result_changes", changed, [F.col("dataitem_id").asc()], columns), CHUNK_SIZE, run_date)
+    write_chunks(numbered, columns, folder)
+    return numbered.select(*columns)
+
+
+def process_conditions(samples: DataFrame, history: DataFrame, tags: list[str]) -> DataFrame:
+    """(sample_id, created_at, tag_name, value_ts, value): what each of ``tags`` read when a laboratory sample was created.
+
+    The latest reading counts, however old; if it is no number, ``value`` is null.
+    """
+    asked = samples.select("sample_id", "created_at").dropDuplicates(["sample_id"]).withColumn("tag_name", F.explode(F.array(*map(F.lit, tags))))
+    known = history.where(F.col("tag_name").isin(tags)).select("tag_name", "ts", "raw_value")
+    return latest_before(asked, known, at="created_at").select(
+        "sample_id", "created_at", "tag_name", F.col("latest.ts").alias("value_ts"), to_number("latest.raw_value").alias("value"))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagseries.operators.averages import weighted_averages
+from tagseries.operators.averages import state_runtimes, weighted_averages
 from tagseries.operators.changes import changes, sampling_gaps
 from tagseries.operators.ordinals import with_ordinal
 from tagseries.operators.series import join_tags, normalize, select_tags, tag_ranges as tag_value_ranges, \
@@ -426,3 +426,22 @@ SELECT date_trunc('hour', h.ts) AS window_start, b.batch_no, h.ts, h.tag_name, h
 FROM tag_history h JOIN batches b USING (tag_name)
 WHERE h.ts >= TIMESTAMP '{BATCHED_DAY[0]}' AND h.ts < TIMESTAMP '{BATCHED_DAY[1]}'
 """
+
+
+def tag_state_runtimes(spark: SparkSession, folder: str) -> DataFrame:
+    """Running hours and starts of equipment: per discrete tag and day, the time in each state and how often it was entered."""
+    return state_runtimes(_history(spark, folder).where(F.col("tag_name").endswith(".STATE")), AVERAGES_UNTIL)
+
+
+TAG_STATE_RUNTIMES_SQL = f"""
+WITH single AS (SELECT tag_name, ts, max(raw_value) AS v FROM tag_history
+                WHERE ts < TIMESTAMP '{AVERAGES_UNTIL}' AND ends_with(tag_name, '.STATE') GROUP BY tag_name, ts),
+     held AS (SELECT tag_name, ts AS a, CASE WHEN trim(v, ' ') <> '' THEN v END AS state,
+                     coalesce(lead(ts) OVER (PARTITION BY tag_name ORDER BY ts), TIMESTAMP '{AVERAGES_UNTIL}') AS b FROM single),
+     runs AS (SELECT *, lag(state) OVER (PARTITION BY tag_name ORDER BY a) IS DISTINCT FROM state AS entered FROM held),
+     days AS (SELECT *, unnest(generate_series(date_trunc('day', a)::TIMESTAMP, b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS d
+              FROM runs WHERE state IS NOT NULL)
+SELECT tag_name, CAST(d AS DATE) AS day, state, sum(epoch_us(least(b, d + INTERVAL 1 DAY)) - epoch_us(greatest(a, d))) / 1e6 AS seconds,
+       CAST(count(*) FILTER (WHERE entered AND a >= d) AS BIGINT) AS starts
+FROM days GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagseries.operators.tables import number_chunks
-from tagseries.plans.lab import CHUNK_SIZE, chunk_lines, extract_report, lab_specs, lost_samples, numbered_extract, write_chunks
+from tagseries.plans.lab import CHUNK_SIZE, chunk_lines, extract_report, lab_specs, lost_samples, numbered_extract, process_conditions, write_chunks
 from tagseries.session import new_run_dir
 from tagseries.sources.tables import load_table
 
@@ -167,3 +167,22 @@ WITH c AS (SELECT sample_id, CAST(sum(d) AS BIGINT) AS data_items, CAST(sum(k) A
 SELECT sample_id, 'no sample' AS reason, data_items, child_samples FROM c WHERE sample_id NOT IN (SELECT sample_id FROM lab_samples)
 UNION ALL SELECT s.sample_id, 'spelling', coalesce(data_items, 0), coalesce(child_samples, 0) FROM s LEFT JOIN c USING (sample_id)
 """
+
+
+CONDITION_TAGS = ["FURN1.ELC.CUR.L1.PV", "K00.U00.TT00000.PV", "K00.Ovn,sone 3.TT00002.PV"]
+
+
+def lab_process_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every laboratory sample with the furnace current and two temperatures at the time it was created."""
+    return process_conditions(load_table(spark, folder, "lab_samples"), load_table(spark, folder, "tag_history"), CONDITION_TAGS)
+
+
+_VALUE = "trim(h.raw_value, ' ')"
+LAB_PROCESS_CONDITIONS_SQL = f"""
+WITH asked AS (SELECT DISTINCT s.sample_id, s.created_at, t.tag_name FROM lab_samples s, (SELECT unnest({CONDITION_TAGS}) AS tag_name) t),
+     h AS (SELECT tag_name, ts, max(raw_value) AS raw_value FROM tag_history GROUP BY ALL)
+SELECT a.sample_id, a.created_at, a.tag_name, h.ts AS value_ts,
+       CASE WHEN regexp_full_match({_VALUE}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST({_VALUE} AS DOUBLE))
+            THEN TRY_CAST({_VALUE} AS DOUBLE) END AS value
+FROM asked a ASOF LEFT JOIN h ON a.tag_name = h.tag_name AND a.created_at >= h.ts
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagseries.operators.tags import batch_lists, number_tags, tag_batches as cut_batches, \
+from tagseries.operators.tags import batch_lists, corrected_tags, number_tags, tag_batches as cut_batches, \
     tag_count as count_tags
+from tagseries.session import new_run_dir
 from tagseries.sources.tables import load_table
 
 BATCH_SIZE = 50
@@ -51,3 +52,18 @@ SELECT CAST((rn - 1) // {BATCH_SIZE} + 1 AS BIGINT) AS batch_no,
 FROM (SELECT row_number() OVER (ORDER BY tag_name NULLS FIRST) AS rn, tag_name FROM export_tags)
 GROUP BY 1
 """
+
+
+def tag_list_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """The export tag list in the history's own spelling; entries without any history are written to a table of their own."""
+    matched, unmatched = corrected_tags(load_table(spark, folder, "tag_history"), load_table(spark, folder, "export_tags"))
+    unmatched.write.parquet(new_run_dir(spark, "tag_list_correction") + "/unmatched")
+    return matched
+
+
+TAG_LIST_CORRECTION_SQL = """
+WITH names AS (SELECT tag_name, count(*) AS history_rows FROM tag_history GROUP BY tag_name)
+SELECT n.tag_name, count(*) AS listed_count, count(*) FILTER (WHERE t.tag_name = n.tag_name) AS exact_count, any_value(history_rows) AS history_rows
+FROM names n JOIN export_tags t ON lower(rtrim(t.tag_name, ' ')) = lower(rtrim(n.tag_name, ' '))
+GROUP BY n.tag_name
+"""

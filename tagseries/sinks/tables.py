@@ -1,7 +1,9 @@
-"""Table sinks: overwrite a staging table, append to the export log."""
+"""Table sinks: overwrite or refill a staging table, append to the export log."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,33 @@ def overwrite_table(df: DataFrame, path: str, replace: bool = False) -> None:
     _OWN_TABLES.add(key)
 
 
+def refill_table(df: DataFrame, name: str) -> None:
+    """Replace the contents of the catalog table ``name``, whoever made it, with ``df``.
+
+    The table keeps its name, columns and format; ``df`` must have the same column names, in any order.
+    New rows go to a folder of their own, and the table is pointed there once they are all written: a
+    run that stops on the way leaves the old contents in place, and nobody ever reads a mix. The old
+    files stay where they are, so that queries which still read them can finish.
+    """
+    spark = df.sparkSession
+    columns = spark.catalog.listColumns(name)
+    if any(column.isPartition for column in columns):
+        raise ValueError(f"{name} is partitioned; only tables without partitions can be refilled")
+    names = [column.name for column in columns]
+    if sorted(names) != sorted(df.columns):
+        raise ValueError(f"{name} has the columns {names}, not {df.columns}")
+    described = {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    fresh = f"{name.rpartition('.')[2].strip('`')}_{uuid.uuid4().hex[:12]}"
+    location = f"{described['Location'].rstrip('/').rpartition('/')[0]}/{fresh}".replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {fresh} LIKE {name} LOCATION '{location}'")
+    try:
+        df.select(*(f"`{column}`" for column in names)).write.insertInto(fresh)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    finally:
+        spark.sql(f"DROP TABLE {fresh}")  # the table has a location of its own, so its files stay
+    spark.catalog.refreshTable(name)
+
+
 def append_log(windows: DataFrame, export_type: str, log_path: str) -> None:
     """Append one log row (type, window_start, window_end) per window. Never rewrites old rows."""
     rows = windows.select(
