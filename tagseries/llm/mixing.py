@@ -28,8 +28,8 @@ BLOCK_WORDS = 4096
 SHARD_BLOCKS = 256
 #: Documents that a task puts in order at once.
 RUN_ROWS = 10000
-#: Coprime to every number of blocks below it, so multiples of it visit each block once.
-_STRIDE = 2**31 - 1
+#: Rounds of the shuffle that puts a source's blocks in order.
+SHUFFLE_ROUNDS = 16
 
 
 def _size_and_slot(text: Column, source: Column, *content: Column) -> dict[str, Column]:
@@ -103,6 +103,18 @@ def split_blocks(tree: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("first").alias("shard"), "counts")
 
 
+def shuffled(number: str, count: str, *key: str) -> Column:
+    """Where ``number`` (0 ... ``count`` - 1) goes in a permutation that depends on ``key``; all are SQL.
+
+    Each round pairs up all numbers, and a hash of the pair says whether its two trade places. So no
+    table of blocks and no sort are needed, whatever the count.
+    """
+    parts = ", ".join(("r", *key))
+    other = f"pmod(pmod(xxhash64({parts}), {count}) - x, {count})"
+    swap = f"xxhash64({parts}, greatest(x, {other})) & 1 = 1"
+    return F.expr(f"aggregate(sequence(1, {SHUFFLE_ROUNDS}), CAST({number} AS BIGINT), (x, r) -> IF({swap}, {other}, x))")
+
+
 def draw_mixture(sized: DataFrame, targets: DataFrame, source: str = "source", seed: int = 11) -> DataFrame:
     """(slot, size, copies, round, begins, words, shard, place): what the mix takes, piece by piece.
 
@@ -127,8 +139,7 @@ def draw_mixture(sized: DataFrame, targets: DataFrame, source: str = "source", s
              .withColumn("end", F.least(F.col("start") + length, F.col("words"))))
     pieces = spans.withColumn("block", F.explode(F.sequence(F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(end - 1) div {BLOCK_WORDS}"))))
     taken = F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-    rank = F.pmod(F.col("block") * _STRIDE + F.col("number"), F.col("blocks"))
-    pieces = pieces.select("number", rank.alias("rank"), "slot", "size", "copies", "round", taken.alias("words"),
+    pieces = pieces.select("number", shuffled("block", "blocks", f"{seed}L", "number").alias("rank"), "slot", "size", "copies", "round", taken.alias("words"),
                            (F.expr(f"start div {BLOCK_WORDS}") == F.col("block")).alias("begins"))
 
     counts = plan.agg(F.array_sort(F.collect_list(F.struct("number", "blocks"))).alias("sources"), F.coalesce(F.sum("blocks"), F.lit(0)).alias("all")).checkpoint()

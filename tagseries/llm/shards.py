@@ -8,7 +8,7 @@ the last one, so the order needs no sort and no table. A range of places makes
 a file of fixed-size records: place p stands in file ``p // records`` at byte
 ``p % records * 2 * length``, and reading can resume anywhere.
 
-Ids are unsigned 16-bit little-endian, so a vocabulary may have 65,536 ids.
+Ids are unsigned 16-bit little-endian; an id above 65,535 is an error.
 Null and empty texts add their end-of-text id only. The documents must come
 from files or a checkpoint, which read the same each time: they are encoded
 once to count the sequences and once to write them, and a sequence beyond the
@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from tagseries.llm.bpe import BytePairCodec, worker_tables
 from tagseries.llm.textbatch import pieces
@@ -59,6 +61,8 @@ def _sequences(batches: Iterator[pa.RecordBatch], encode, end_id: int, length: i
         for text, offsets in pieces(batch.column(1)):
             tokens, firsts = encode(text, offsets)
             rows = len(offsets) - 1
+            if max(end_id, tokens.max(initial=0)) > 65535:
+                raise ValueError("a token id above 65,535 doesn't fit in 16 bits")
             joined = np.insert(tokens, firsts[1:], end_id).astype(np.uint16)
             ends = firsts[1:] + np.arange(1, rows + 1) + len(ids)
             keys += zip(batch.column(0).slice(row, rows).to_pylist(), ends.tolist())
@@ -82,6 +86,8 @@ def write_training_order(docs: DataFrame, codec: BytePairCodec, folder: str, end
     Each file is written under another name and then moved, so a repeated task does no harm.
     """
     ship_package(docs.sparkSession)
+    keys_type = ArrayType(docs.schema[key].dataType)
+    keys_arrow, keys_sql = to_arrow_type(keys_type), keys_type.simpleString()
     encoder, texts, folder = codec.worker_key, docs.select(key, text), full_path(docs.sparkSession, folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +106,7 @@ def write_training_order(docs: DataFrame, codec: BytePairCodec, folder: str, end
         for ids, keys in _sequences(batches, worker_tables(*encoder).encode, end_id, length):
             if number == len(places):
                 raise ValueError("the documents changed between two reads; write them to a table first")
-            yield pa.RecordBatch.from_pydict({"place": pa.array([places[number]], pa.int64()), "doc_ids": pa.array([keys], pa.list_(pa.int64())),
+            yield pa.RecordBatch.from_pydict({"place": pa.array([places[number]], pa.int64()), "doc_ids": pa.array([keys], keys_arrow),
                                               "ids": pa.array([ids.astype("<u2").tobytes()], pa.binary())})
             number += 1
 
@@ -122,7 +128,7 @@ def write_training_order(docs: DataFrame, codec: BytePairCodec, folder: str, end
             stream.close()
             files.move(name, f"{base}/{number:08d}.bin")
 
-    sequences = texts.mapInArrow(place, "place long, doc_ids array<long>, ids binary")
+    sequences = texts.mapInArrow(place, f"place long, doc_ids {keys_sql}, ids binary")
     sequences = sequences.withColumns({"file": F.expr(f"place div {records}"), "byte_offset": F.col("place") % records * 2 * length})
     ranged = sequences.repartitionById(max(1, -(-total // records)), F.col("file").cast("int")).sortWithinPartitions("place")
-    return ranged.mapInArrow(write, "place long, file long, byte_offset long, doc_ids array<long>").checkpoint()
+    return ranged.mapInArrow(write, f"place long, file long, byte_offset long, doc_ids {keys_sql}").checkpoint()

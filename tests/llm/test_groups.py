@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from tagseries.llm.embeddings import near_vectors
-from tagseries.llm.mixing import draw_mixture, mix_documents, source_targets, with_size
+from tagseries.llm.mixing import draw_mixture, mix_documents, shuffled, source_targets, with_size
 from tagseries.llm.simhash import drop_near_duplicates, fingerprint_of, near_duplicates, split_bits
 
 
@@ -79,6 +79,16 @@ def test_near_vectors_with_a_common_direction(spark):
     assert 0.9 * 3000 <= links <= 3000
 
 
+def test_blocks_are_permuted_by_key(spark):
+    for count in (1, 2, 3, 6, 7, 22, 1000):
+        rows = spark.range(count).select(*(shuffled("id", f"{count}L", f"{key}L").alias(f"k{key}") for key in (1, 2))).collect()
+        first, second = [r["k1"] for r in rows], [r["k2"] for r in rows]
+        assert sorted(first) == sorted(second) == list(range(count))
+        if count > 20:
+            # neighbours are spread over the whole range: a third of it apart on average
+            assert first != second and sum(abs(a - b) for a, b in zip(first, first[1:])) / count > count / 5
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w" * rng.randint(1, 900)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(300)]

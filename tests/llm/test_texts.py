@@ -58,6 +58,16 @@ def test_training_order_holds_every_token_once(spark, docs, ranks, scratch):
     assert sorted(i for i in got if i != 50256) == expected
 
 
+def test_training_order_takes_text_keys_and_rejects_wide_ids(spark, docs, ranks, scratch):
+    named = docs.select(F.concat(F.lit("document "), "doc_id").alias("name"), "text")
+    named.write.parquet(f"{scratch}/docs")
+    named, codec = spark.read.parquet(f"{scratch}/docs"), BytePairCodec(spark, ranks)
+    rows = write_training_order(named, codec, f"{scratch}/out", 50256, key="name", length=64).collect()
+    assert {name for r in rows for name in r["doc_ids"]} == {r["name"] for r in named.collect()}
+    with pytest.raises(Exception, match="65,535"):
+        write_training_order(named, codec, f"{scratch}/wide", 65536, key="name", length=64)
+
+
 def test_statistics_equal_brute_force(docs):
     found = mark_outliers(text_statistics(docs)).collect()
     assert len(found) == len(TEXTS)
