@@ -89,6 +89,23 @@ def test_blocks_are_permuted_by_key(spark):
             assert first != second and sum(abs(a - b) for a, b in zip(first, first[1:])) / count > count / 5
 
 
+def test_every_shard_is_a_fair_sample_of_the_sources(spark):
+    sizes = {"a": 3_000_000, "b": 1_500_000, None: 300_000}
+    docs = [(source, 500, number) for number, source in enumerate(s for s, size in sizes.items() for _ in range(size // 500))]
+    sized = spark.createDataFrame(docs, "source string, size long, number long").selectExpr("source", "size", "xxhash64(number) AS slot").checkpoint()
+    targets = source_targets(sized).checkpoint()
+    wanted = {r["source"]: r["target"] for r in targets.collect()}
+    pieces = draw_mixture(sized, targets).join(sized, ["slot", "size"]).groupBy("shard", "source").sum("words").collect()
+    shards, total = {r["shard"] for r in pieces}, sum(wanted.values())
+    assert len(shards) > 4
+    for source, target in wanted.items():
+        shares = [r["sum(words)"] for r in pieces if r["source"] == source]
+        assert abs(sum(shares) - target) <= 1 and len(shares) == len(shards)
+        # five deviations of a fair draw of a shard's blocks, and the blocks that aren't full
+        blocks, part = total / len(shards) / 4096, target / total
+        assert all(abs(s - target / len(shards)) / 4096 < 5 * (blocks * part * (1 - part)) ** 0.5 + 2 for s in shares)
+
+
 def test_mixture_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w" * rng.randint(1, 900)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(300)]
