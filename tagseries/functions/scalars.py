@@ -100,7 +100,16 @@ def format_ts(c, style: str = "seconds") -> Column:
     if style not in parts:
         return F.date_format(t, style)
     fmt, cols = parts[style]
-    return F.when(t.isNotNull(), F.format_string(fmt, *cols))
+    text = t.cast("timestamp_ntz").cast("string")  # with as many digits after the second as it has, or none
+    cut = {
+        "seconds": F.substring(text, 1, 19),
+        "millis": F.substring(F.overlay(F.lit("0000-00-00 00:00:00.000"), text, 1), 1, 23),
+        "compact": F.translate(F.substring(text, 1, 19), "- :", ""),
+        "date": F.substring(text, 1, 10),
+    }
+    # format strings are parsed again for every row, so they are left to times whose year hasn't four digits
+    formatted = F.when(t.isNotNull(), F.format_string(fmt, *cols))
+    return F.when(F.year(t).between(1, 9999), cut[style]).otherwise(formatted) if style in cut else formatted
 
 
 def micros_between(start, end) -> Column:

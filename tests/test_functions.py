@@ -83,3 +83,12 @@ def test_paths_mean_what_they_mean_to_spark():
     from tagseries.sinks.files import open_filesystem
 
     assert [open_filesystem(p)[1] for p in ("/a/b", "file:/a/b", "file:///a/b")] == ["/a/b"] * 3
+
+
+def test_format_ts_of_short_and_long_times(spark):
+    times = ["2024-03-10 02:30:00", "2024-03-10 02:30:05.1", "2024-03-10 02:30:05.129999", "0900-01-02 03:04:05.06", "+12024-03-10 02:30:00.1"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate([*times, None])], "i int, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    got = {style: [r[0] for r in frame.orderBy("i").select(format_ts("t", style)).collect()] for style in ("seconds", "millis", "compact", "date")}
+    assert got["millis"] == ["2024-03-10 02:30:00.000", "2024-03-10 02:30:05.100", "2024-03-10 02:30:05.129", "0900-01-02 03:04:05.060", "12024-03-10 02:30:00.100", None]
+    assert got["seconds"] == [t and t[:-4] for t in got["millis"]] and got["date"] == [t and t[:-13] for t in got["millis"]]
+    assert got["compact"] == ["20240310023000", "20240310023005", "20240310023005", "09000102030405", "120240310023000", None]
