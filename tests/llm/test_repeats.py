@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tagseries.llm.repeats import remove_repeats, repeated_strings
+from tagseries.llm.repeats import joined_spans, remove_repeats, repeated_spans, repeated_strings
 
 
 def _expected(texts, length):
@@ -62,3 +62,16 @@ def test_removed_bytes_equal_counting(spark, group_bytes):
     assert [found[i] for i in range(len(texts))] == _expected(texts, 100)
     assert rows.columns == ["doc_id", "text", "spans", "cut"]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_spans_that_touch_become_one(spark):
+    rows = [([(0, 5), (3, 8), (8, 9), (11, 12), (13, 20), (14, 21)],), ([(4, 6)],), ([],)]
+    found = spark.createDataFrame(rows, "spans array<struct<begin:long,end:long>>").select(joined_spans("spans").alias("spans")).collect()
+    assert [[tuple(s) for s in r["spans"]] for r in found] == [[(0, 9), (11, 12), (13, 21)], [(4, 6)], []]
+
+
+def test_a_whole_copy_is_one_span(spark):
+    """However many segments a text has, its copy sends a single span."""
+    text = _texts()[-2].encode()
+    texts = spark.createDataFrame([(b"a", text), (b"b", b"!" + text)], "node binary, text binary")
+    assert {bytes(r["node"]): [tuple(s) for s in r["spans"]] for r in repeated_spans(texts, 100).collect()} == {b"a": [(0, len(text))], b"b": [(1, len(text) + 1)]}
