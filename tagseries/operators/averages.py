@@ -38,6 +38,17 @@ def held_values(samples: DataFrame, until) -> DataFrame:
     return before.union(last.select("tag_name", "last.ts", end, "last.raw_value"))
 
 
+def stretches(width: int) -> Column:
+    """What the time from ``a`` to ``b`` covers of periods of ``width``: (period, until) for the first, for all between, for the last.
+
+    A value that holds through whole periods is alone in them, so they are summed up as one and told apart afterwards:
+    the rows to group grow with the samples, not with the time between them.
+    """
+    first, last = floor_div(F.col("a"), width), floor_div(F.col("b") - 1, width)
+    parts = [F.struct(a.alias("period"), b.alias("until")) for a, b in ((first, first), (first + 1, last - 1), (F.greatest(last, first + 1), last))]
+    return F.filter(F.array(*parts), lambda part: part["period"] <= part["until"])
+
+
 def weighted_averages(samples: DataFrame, until, width=3600) -> DataFrame:
     """(tag_name, period_start, known_seconds, avg_value) for every tag and period in which a number holds.
 
@@ -46,12 +57,14 @@ def weighted_averages(samples: DataFrame, until, width=3600) -> DataFrame:
     w, epoch = width_micros(width), ntz(_EPOCH)
     held = held_values(samples, until).withColumn("value", to_number("raw_value")).where("value is not null")
     held = held.select("tag_name", "value", micros_between(epoch, F.col("held_from")).alias("a"), micros_between(epoch, F.col("held_to")).alias("b"))
-    spread = held.withColumn("period", F.explode(F.sequence(floor_div(F.col("a"), w), floor_div(F.col("b") - 1, w))))
+    spread = held.select("*", F.inline(stretches(w)))
     held_for = F.least("b", (F.col("period") + 1) * w) - F.greatest("a", F.col("period") * w)
     # weights are shares of the period, so that large values don't overflow
     share = F.col("held_for") / F.lit(float(w))
     return (spread.withColumn("held_for", held_for).groupBy("tag_name", "period")
-            .agg((F.sum("held_for") / 1e6).alias("known_seconds"), (F.sum(F.col("value") * share) / F.sum(share)).alias("avg_value"))
+            .agg((F.sum("held_for") / 1e6).alias("known_seconds"), (F.sum(F.col("value") * share) / F.sum(share)).alias("avg_value"),
+                 F.max("until").alias("until"))
+            .withColumn("period", F.explode(F.sequence("period", "until")))
             .select("tag_name", add_micros(epoch, F.col("period") * w).alias("period_start"), "known_seconds", "avg_value"))
 
 
@@ -67,11 +80,13 @@ def state_runtimes(samples: DataFrame, until) -> DataFrame:
     day_us, epoch = 86_400_000_000, ntz(_EPOCH)
     held = held_values(samples, until).select("tag_name", state(F.col("raw_value")).alias("state"), micros_between(epoch, F.col("held_from")).alias("a"),
                                               micros_between(epoch, F.col("held_to")).alias("b")).where("state is not null")
-    days = held.withColumn("day", F.explode(F.sequence(floor_div(F.col("a"), day_us), floor_div(F.col("b") - 1, day_us))))
+    days = held.select("*", F.inline(stretches(day_us))).withColumnRenamed("period", "day")
     times = days.select("tag_name", "day", "state", (F.least("b", (F.col("day") + 1) * day_us) - F.greatest("a", F.col("day") * day_us)).alias("held_for"),
-                        F.lit(0).alias("starts"))
+                        F.lit(0).alias("starts"), "until")
     entered = with_previous(counting_samples(samples, until), ["ts", "raw_value"], name="before").where(
         state(F.col("raw_value")).isNotNull() & ~state(F.col("raw_value")).eqNullSafe(state(F.col("before.raw_value"))))
-    starts = entered.select("tag_name", floor_div(micros_between(epoch, F.col("ts")), day_us), "raw_value", F.lit(0).cast("long"), F.lit(1))
-    return (times.union(starts).groupBy("tag_name", "day", "state").agg((F.sum("held_for") / 1e6).alias("seconds"), F.sum("starts").alias("starts"))
+    day = floor_div(micros_between(epoch, F.col("ts")), day_us)
+    starts = entered.select("tag_name", day, "raw_value", F.lit(0).cast("long"), F.lit(1), day)
+    return (times.union(starts).groupBy("tag_name", "day", "state").agg((F.sum("held_for") / 1e6).alias("seconds"), F.sum("starts").alias("starts"), F.max("until").alias("until"))
+            .withColumn("day", F.explode(F.sequence("day", "until")))
             .select("tag_name", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "state", "seconds", "starts"))

@@ -6,7 +6,7 @@ import os
 import random
 from collections import defaultdict
 
-from tagseries.operators.averages import weighted_averages
+from tagseries.operators.averages import stretches, weighted_averages
 from tagseries.operators.series import normalize
 from tagseries.queries.history import HOURLY_AVERAGES_UP_TO_ROUNDING_SQL, tag_hourly_averages
 from tests.oracle import duck
@@ -55,3 +55,10 @@ def test_hourly_averages_agree_with_sql(spark, tables_root):
 def test_ranges_wider_than_the_largest_double_are_scaled(spark):
     rows = spark.createDataFrame([("a", v) for v in (-1.5e308, 0.0, 1.5e308, None)], "tag string, value double")
     assert [r["normalized"] for r in normalize(rows).orderBy("value").collect()] == [None, 0.0, 0.5, 1.0]
+
+
+def test_a_long_hold_is_three_rows(spark):
+    """A value that holds for years is not spread over its hours before they are grouped."""
+    rows = spark.createDataFrame([(5, 10), (5, 11), (10, 30), (5, 100_003), (-15, -3)], "a long, b long")
+    found = [[tuple(part) for part in r["parts"]] for r in rows.select(stretches(10).alias("parts")).collect()]
+    assert found == [[(0, 0)], [(0, 0), (1, 1)], [(1, 1), (2, 2)], [(0, 0), (1, 9999), (10_000, 10_000)], [(-2, -2), (-1, -1)]]
