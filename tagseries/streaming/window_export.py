@@ -1,15 +1,14 @@
 """Streaming window export of sample history.
 
-Samples of listed tags are grouped by (tumbling window, tag, time, value) in
-append mode with a watermark: the state store keeps the distinct samples of
-every open window, hash-partitioned by the whole key (so a hot tag does not
-land in one task), and emits a window's samples exactly once, when the
-watermark passes its end. Rows that arrive after that are dropped by Spark.
+Samples of listed tags wait in files (see ``waiting``) until the watermark
+passes the end of their tumbling window; Spark's state holds the open windows
+only. Each window closes exactly once, and samples that arrive after that are
+left out.
 
 Each micro-batch of closed windows goes through ``foreachBatch`` into the
 batch export: change-only per (tag, window), values cast to doubles, one file
-``ExportData_<start>_<end>.csv`` per window, then the log rows. Exact
-duplicates collapse in the grouping, which change-only would drop anyway.
+``ExportData_<start>_<end>.csv`` per window, then the log rows. Change-only
+drops exact duplicates.
 The sink is idempotent: a replayed batch rewrites the same files, rewrites its
 own slice of the row table and appends only log rows not yet present, and the
 checkpoint makes a restart continue where it stopped.
@@ -32,21 +31,16 @@ from tagseries.sinks.files import full_path, path_exists, write_named_files
 from tagseries.sinks.tables import LOG_COLUMNS
 from tagseries.session import ship_package
 from tagseries.streaming.common import as_instant, as_local
+from tagseries.streaming.waiting import WaitingRows, closing_windows
 
 HISTORY_FILE_COLUMNS = ["ts", "value", "tag_name"]
 _EPOCH = "1970-01-01 00:00:00"
 
 
-def closed_window_samples(stream: DataFrame, tags: DataFrame, width: str = "1 hour",
-                          delay: str = "2 hours") -> DataFrame:
-    """Distinct (window, tag, time, value) of listed tags, emitted when their window closes."""
+def listed_samples(samples: DataFrame, tags: DataFrame) -> DataFrame:
+    """The samples of tags in ``tags``, each once however often its tag is listed."""
     keys = tags.where(F.col("tag_name").isNotNull()).select(F.col("tag_name").alias("_tag_key")).distinct()
-    # every sample moves the watermark, also those of tags that aren't listed
-    timed = (stream.select("ts", "tag_name", "raw_value", as_instant("ts").alias("event_time"))
-             .withWatermark("event_time", delay))
-    return (timed.join(keys, timed["tag_name"] == keys["_tag_key"], "left_semi")
-            .groupBy(F.window("event_time", width).alias("w"), "tag_name", "ts", "raw_value")
-            .agg(F.count(F.lit(1)).alias("copies")))
+    return samples.join(keys, samples["tag_name"] == keys["_tag_key"], "left_semi")
 
 
 def _range_name(start, end) -> str:
@@ -106,26 +100,23 @@ def window_clock(stream: DataFrame, first_window, width: str = "1 hour", delay:
     return ends.select(as_local(start).alias("window_start"), as_local(F.timestamp_millis(F.col("start_ms") + span)).alias("window_end"))
 
 
-def _export_closed(folder: str, log_path: str, windows_path: str, export_type: str):
+def _export_closed(folder: str, log_path: str, windows_path: str, export_type: str, waiting: WaitingRows):
     """Write the file, the log row and the status row of every window that a micro-batch closes."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            windows = batch.where("closed").select("window_start", "window_end", file_name_for("range").alias("file_name"))
-            if windows.isEmpty():
-                return
-            kept = changes(batch.where("not closed").drop("closed"), per=["window_start"]).withColumn("value", to_number("raw_value"))
-            manifest = write_window_files(kept.withColumn("file_name", file_name_for("range")), windows.select("file_name"), folder,
-                                          HISTORY_FILE_COLUMNS, ["tag_name", "ts", "raw_value"], dialect="rfc4180")
-            status = windows.join(manifest, "file_name").select("window_start", "window_end", "file_name", F.col("line_count").alias("row_count"))
-            new_log = windows.select(F.lit(export_type).alias("export_type"), F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time"))
-            if path_exists(full_path(spark, log_path)):  # a replayed batch logs only what it hadn't
-                new_log = new_log.join(spark.read.parquet(log_path).select(*LOG_COLUMNS), LOG_COLUMNS, "left_anti")
-            new_log.coalesce(1).write.mode("append").parquet(log_path)
-            status.coalesce(1).write.mode("overwrite").parquet(f"{windows_path}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        closed, rows = waiting.take_closed(batch, batch_id)
+        if not closed:
+            return
+        windows = spark.createDataFrame(closed, "window_start timestamp_ntz, window_end timestamp_ntz").withColumn("file_name", file_name_for("range"))
+        kept = changes(rows, per=["window_start"]).withColumn("value", to_number("raw_value"))
+        manifest = write_window_files(kept.withColumn("file_name", file_name_for("range")), windows.select("file_name"), folder,
+                                      HISTORY_FILE_COLUMNS, ["tag_name", "ts", "raw_value"], dialect="rfc4180")
+        status = windows.join(manifest, "file_name").select("window_start", "window_end", "file_name", F.col("line_count").alias("row_count"))
+        new_log = windows.select(F.lit(export_type).alias("export_type"), F.col("window_start").alias("start_time"), F.col("window_end").alias("end_time"))
+        if path_exists(full_path(spark, log_path)):  # a replayed batch logs only what it hadn't
+            new_log = new_log.join(spark.read.parquet(log_path).select(*LOG_COLUMNS), LOG_COLUMNS, "left_anti")
+        new_log.coalesce(1).write.mode("append").parquet(log_path)
+        status.coalesce(1).write.mode("overwrite").parquet(f"{windows_path}/batch_id={batch_id}")
 
     return run
 
@@ -138,32 +129,18 @@ def stream_every_window(stream: DataFrame, tags: DataFrame, folder: str, log_pat
     samples. ``windows_path`` takes a row for each closed window: its bounds, file and number of lines.
     Processes what is there and stops; a later start with the same ``checkpoint`` goes on.
     """
-    samples = closed_window_samples(stream, tags, width, delay).select(
-        as_local(F.col("w.start")).alias("window_start"), as_local(F.col("w.end")).alias("window_end"), "ts", "tag_name", "raw_value",
-        F.lit(False).alias("closed")).where(F.col("window_start") >= ntz(to_datetime(first_window)))
-    clock = window_clock(stream, first_window, width, delay).select(
-        "window_start", "window_end", F.lit(None).cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("tag_name"),
-        F.lit(None).cast("string").alias("raw_value"), F.lit(True).alias("closed"))
-    return (samples.union(clock).writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .foreachBatch(_export_closed(folder, log_path, windows_path, export_type)).start())
+    samples = listed_samples(stream.select("ts", "tag_name", "raw_value"), tags).where(F.col("ts") >= ntz(to_datetime(first_window)))
+    clock = window_clock(stream, first_window, width, delay).select(F.col("window_start").alias("closed_start"), F.col("window_end").alias("closed_end"))
+    return (samples.unionByName(clock, allowMissingColumns=True).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .foreachBatch(_export_closed(folder, log_path, windows_path, export_type, WaitingRows(f"{checkpoint}/waiting", width))).start())
 
 
 def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type: str, empty_windows: bool,
-                  closed_path: str):
+                  closed_path: str, waiting: WaitingRows):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(as_local(F.col("w.start")).alias("window_start"),
-                            as_local(F.col("w.end")).alias("window_end"), "ts", "tag_name", "raw_value")
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _export_rows(spark, rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _export_rows(spark, rows: DataFrame, batch_id: int) -> None:
-        # the closed windows of one micro-batch: a handful of rows, read as metadata
-        windows = [(r.window_start, r.window_end) for r in rows.select("window_start", "window_end").distinct()
-                   .collect()]
+        windows, rows = waiting.take_closed(batch, batch_id)
         if not windows:
             return
         kept = changes(rows, per=["window_start"]).withColumn("value", to_number("raw_value"))
@@ -206,10 +183,13 @@ def stream_export(stream: DataFrame, tags: DataFrame, folder: str, log_path: str
     closed windows that got no row still get their (empty) file and log row,
     as in the batch export, once a later window closes.
     """
-    closed = closed_window_samples(stream, tags, width, delay)
-    writer = (closed.writeStream.outputMode("append")
+    samples = stream.select("ts", "tag_name", "raw_value")
+    # every sample moves the watermark, also those of tags that aren't listed
+    timed = samples.select("tag_name", as_instant("ts").alias("event_time")).withWatermark("event_time", delay)
+    closing = closing_windows(listed_samples(timed, tags), width)
+    writer = (listed_samples(samples, tags).unionByName(closing, allowMissingColumns=True).writeStream.outputMode("append")
               .foreachBatch(_export_batch(folder, log_path, rows_path, export_type, empty_windows,
-                                          f"{checkpoint}/closed_windows"))
+                                          f"{checkpoint}/closed_windows", WaitingRows(f"{checkpoint}/waiting", width)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
