@@ -1,8 +1,8 @@
 """Streaming interval export: numeric scan data in closed 10-minute windows.
 
-Samples are mapped through the static formula map (a stream-static join),
-then grouped by (window, tag, time, value) in append mode with a watermark,
-counting copies so repeated rows survive. When a window closes its rows are
+Samples are mapped through the static formula map (a stream-static join) and
+wait in files (see ``waiting``) until the watermark passes the end of their
+window; repeated rows stay repeated. When a window closes its rows are
 written by ``foreachBatch`` as ``dataset_<window_no>.csv`` with the interval
 preamble in Windows-1252, windows numbered from a fixed origin. A replayed
 batch rewrites the same files.
@@ -20,31 +20,22 @@ from tagseries.operators.windows import floor_div, to_datetime, width_micros
 from tagseries.plans.exports import INTERVAL_ENCODING, INTERVAL_LINE_ORDER, INTERVAL_PREAMBLE
 from tagseries.plans.window_files import file_name_for, preamble_rows, render_rows
 from tagseries.sinks.files import write_named_files
-from tagseries.streaming.common import as_instant, as_local
+from tagseries.streaming.common import as_instant
+from tagseries.streaming.waiting import WaitingRows, closing_windows
 
 
-def closed_interval_rows(stream: DataFrame, tag_map: DataFrame, width: str = "10 minutes",
-                         delay: str = "30 minutes") -> DataFrame:
-    """Mapped samples grouped by (window, tag, time, value) with their copy count, emitted on close."""
-    mapped = export_map(tag_map)
-    # every sample moves the watermark, also those without a mapped tag
-    timed = stream.withColumn("event_time", as_instant("ts")).withWatermark("event_time", delay)
-    joined = timed.join(mapped, timed["pv_short_name"] == mapped["short_name"], "inner")
-    return (joined.select("tag", "ts", nan_to_null("num_data").alias("value"), "event_time")
-            .groupBy(F.window("event_time", width).alias("w"), "tag", "ts", "value")
-            .agg(F.count(F.lit(1)).alias("copies")))
-
-
-def _write_batch(folder: str, origin, width_us: int, rows_path: str | None):
+def _write_batch(folder: str, origin, width_us: int, rows_path: str | None, waiting: WaitingRows):
     def run(batch: DataFrame, batch_id: int) -> None:
-        start = as_local(F.col("w.start"))
-        window_no = floor_div(micros_between(ntz(to_datetime(origin)), start), width_us)
-        rows = batch.select(window_no.alias("window_no"), "tag", "ts", "value",
-                            F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-        rows = rows.drop("_copy").withColumn("file_name", file_name_for("counter")).persist(StorageLevel.MEMORY_AND_DISK)
+        windows, rows = waiting.take_closed(batch, batch_id)
+        if not windows:
+            return
+        # numbered once for each window, not for each row
+        numbered = batch.sparkSession.createDataFrame(windows, "window_start timestamp_ntz, window_end timestamp_ntz").select(
+            "window_start", floor_div(micros_between(ntz(to_datetime(origin)), F.col("window_start")), width_us).alias("window_no"))
+        rows = rows.join(F.broadcast(numbered.withColumn("file_name", file_name_for("counter"))), "window_start").select(
+            "window_no", "tag", "ts", "value", "file_name").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not rows.isEmpty():
-                _write_rows(rows, batch_id)
+            _write_rows(rows, batch_id)
         finally:
             rows.unpersist()
 
@@ -75,9 +66,13 @@ def stream_intervals(stream: DataFrame, tag_map: DataFrame, folder: str, checkpo
     """
     amount, unit = width.split()
     seconds = float(amount) * {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
-    closed = closed_interval_rows(stream, tag_map, width, delay)
-    writer = (closed.writeStream.outputMode("append")
-              .foreachBatch(_write_batch(folder, origin, width_micros(seconds), rows_path))
+    mapped = export_map(tag_map)
+    # every sample moves the watermark, also those without a mapped tag
+    timed = stream.select("pv_short_name", as_instant("ts").alias("event_time")).withWatermark("event_time", delay)
+    closing = closing_windows(timed.join(mapped, timed["pv_short_name"] == mapped["short_name"], "left_semi"), width)
+    rows = stream.join(mapped, stream["pv_short_name"] == mapped["short_name"]).select("tag", "ts", nan_to_null("num_data").alias("value"))
+    writer = (rows.unionByName(closing, allowMissingColumns=True).writeStream.outputMode("append")
+              .foreachBatch(_write_batch(folder, origin, width_micros(seconds), rows_path, WaitingRows(f"{checkpoint}/waiting", width)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -10,7 +10,7 @@ from tagseries.streaming.window_export import stream_every_window, stream_export
 DAY = dt.datetime(2024, 3, 10)
 
 
-@pytest.mark.parametrize("kind", ["window", "every window"])
+@pytest.mark.parametrize("kind", ["window", "every window", "interval"])
 def test_state_does_not_grow_with_samples(spark, scratch, kind):
     spark.range(500).selectExpr("timestamp_ntz'2024-03-10' + make_dt_interval(0, 0, 0, cast(id AS int)) AS ts", "'a' AS tag_name", "cast(id AS string) AS raw_value",
                                 "cast(id AS double) AS num_data").coalesce(1).write.parquet(f"{scratch}/in")
