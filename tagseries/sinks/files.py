@@ -6,7 +6,7 @@ empty windows, a code page other than UTF-8, and line order inside each file.
 
 The lines are hash-partitioned by file name and sorted within partitions, so
 every file is produced by one task that streams its lines in order; an
-Arrow-batched ``mapInPandas`` function encodes them and writes through
+Arrow-batched ``mapInArrow`` function writes them, as the bytes that Arrow holds, through
 ``pyarrow.fs`` (local, HDFS or object stores). Each file is written under a
 temporary name and moved into place, so a retried or speculative task
 replaces rather than corrupts it. Memory per task is one Arrow batch, however
@@ -70,11 +70,24 @@ def file_names(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(info.base_name,) for info in listed if info.is_file], "file_name string")
 
 
-def _file_writer(folder: str, encoding: str, newline: str):
+def _text_bytes(part) -> memoryview:
+    """The UTF-8 text of all of ``part``, an Arrow text array, which lies there in one piece."""
+    import pyarrow as pa
+
+    _, offsets, data = part.buffers()
+    if not len(part) or data is None:
+        return memoryview(b"")
+    wide = pa.types.is_large_string(part.type)
+    places = memoryview(offsets).cast("B").cast("q" if wide else "i")
+    return memoryview(data).cast("B")[places[part.offset]:places[part.offset + len(part)]]
+
+
+def _file_writer(folder: str, encoding: str):
     def write(batches):
         import uuid
 
-        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
         fs, base = open_filesystem(folder)
         fs.create_dir(base, recursive=True)
@@ -94,24 +107,28 @@ def _file_writer(folder: str, encoding: str, newline: str):
             state.update(name=name, stream=fs.open_output_stream(tmp), tmp=tmp, lines=0, bytes=0)
 
         try:
-            for pdf in batches:
-                for name, group in pdf.groupby("file_name", sort=False):
+            for batch in batches:
+                names, text, at = pc.run_end_encode(batch.column("file_name")), batch.column("text"), 0
+                for name, end in zip(names.values.to_pylist(), names.run_ends.to_pylist()):
                     if name != state["name"]:
                         close()
                         open_(name)
-                    text = group["line"].dropna()
-                    if len(text):
-                        data = (newline.join(text.tolist()) + newline).encode(encoding, errors="replace")
-                        state["stream"].write(data)
-                        state["lines"] += len(text)
-                        state["bytes"] += len(data)
+                    part, at = text.slice(at, end - at), end
+                    data = _text_bytes(part)
+                    if encoding.lower() not in ("utf-8", "utf8"):
+                        data = str(data, "utf-8").encode(encoding, errors="replace")
+                    state["stream"].write(data)
+                    state["lines"] += len(part) - part.null_count
+                    state["bytes"] += len(data)
             close()
         except BaseException:
             if state["stream"] is not None and state["name"] is not None:
                 state["stream"].close()
                 fs.delete_file(state["tmp"])
             raise
-        yield pd.DataFrame(done, columns=["file_name", "line_count", "byte_count"])
+        columns = zip(*done) if done else ([], [], [])
+        types = (("file_name", pa.string()), ("line_count", pa.int64()), ("byte_count", pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, (_, t) in zip(columns, types)], [n for n, _ in types])
 
     return write
 
@@ -135,13 +152,15 @@ def write_named_files(lines: DataFrame, folder: str, order_by: list[Column] | No
     folder = full_path(spark, folder)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     placed = lines if prepartitioned else lines.repartition(n, "file_name")
-    ordered = placed.sortWithinPartitions("file_name", *(order_by or []))
-    manifest = ordered.select("file_name", "line").mapInPandas(
-        _file_writer(folder, encoding, newline), MANIFEST_SCHEMA).checkpoint(eager=True)
+    # names of one folder begin alike, so they are told apart by their hash first
+    by_file = [F.xxhash64("file_name"), F.col("file_name")]
+    ordered = placed.sortWithinPartitions(*by_file, *(order_by or []))
+    manifest = ordered.select("file_name", F.concat("line", F.lit(newline)).alias("text")).mapInArrow(
+        _file_writer(folder, encoding), MANIFEST_SCHEMA).checkpoint(eager=True)
     if files is None:
         return manifest
     missing = files.select("file_name").distinct().join(manifest, "file_name", "left_anti")
-    empty = missing.select("file_name", F.lit(None).cast("string").alias("line")).repartition(n, "file_name")
-    written = empty.sortWithinPartitions("file_name").mapInPandas(
-        _file_writer(folder, encoding, newline), MANIFEST_SCHEMA).checkpoint(eager=True)
+    empty = missing.select("file_name", F.lit(None).cast("string").alias("text")).repartition(n, "file_name")
+    written = empty.sortWithinPartitions("file_name").mapInArrow(
+        _file_writer(folder, encoding), MANIFEST_SCHEMA).checkpoint(eager=True)
     return manifest.unionByName(written)

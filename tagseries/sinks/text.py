@@ -52,7 +52,10 @@ def quote_field(text: Column, dialect: str = "rfc4180") -> Column:
 
 def csv_line(df: DataFrame, columns: list[str], dialect: str = "rfc4180", ts_style: str = "millis") -> Column:
     """A CSV line (no terminator) of ``columns`` of ``df``."""
-    return F.concat_ws(",", *[quote_field(field_text(df, c, ts_style), dialect) for c in columns])
+    # numbers and times in the named styles never need quotes, so they aren't searched for reasons to
+    plain = {c for c in columns if isinstance(df.schema[c].dataType, T.NumericType)
+             or (isinstance(df.schema[c].dataType, T.TimestampNTZType) and ts_style in TS_STYLES)}
+    return F.concat_ws(",", *[quote_field(field_text(df, c, ts_style), "plain" if c in plain else dialect) for c in columns])
 
 
 def header_line(names: list[str], dialect: str = "rfc4180") -> str:

@@ -63,3 +63,25 @@ def test_each_file_of_a_day_starts_with_the_header(spark, scratch, tables_root):
     texts = [open(path, newline="").read() for path in glob.glob(f"{made}/*.csv")]
     assert len(texts) == 24 and all(t.startswith("timestamp,value,tag\r\n") for t in texts)
     assert sum(t.count("\r\n2024-03-10 ") for t in texts) == lines
+
+
+def test_times_and_numbers_are_not_searched_for_quotes(spark):
+    """They never need any, and the search took longer than writing the text."""
+    rows = spark.sql("SELECT timestamp_ntz'2024-03-10 01:02:03.5' AS ts, 1.5D AS n, 'a,b' AS tag")
+    lines = [rows.select(csv_line(rows, columns).alias("line")) for columns in (["ts", "n"], ["ts", "n", "tag"])]
+    assert [df.first()["line"] for df in lines] == ["2024-03-10 01:02:03.500,1.5", '2024-03-10 01:02:03.500,1.5,"a,b"']
+    searches = [df._jdf.queryExecution().analyzed().toString().count("RLIKE") for df in lines]
+    assert searches == [0, 1]
+
+
+def test_text_is_written_whole_in_any_encoding(spark, scratch):
+    """Files that share a batch, with letters of several bytes and a file without text."""
+    rows = [("a.csv", "Støperi"), ("a.csv", "€ 1"), ("b.csv", None), ("c.csv", ""), ("c.csv", "日")]
+    lines = spark.createDataFrame(rows, "file_name string, line string")
+    for encoding in ("utf-8", "cp1252"):
+        made = {r["file_name"]: (r["line_count"], r["byte_count"]) for r in write_named_files(lines, f"{scratch}/{encoding}", [lines["line"]], encoding=encoding).collect()}
+        texts = {"a.csv": "Støperi\r\n€ 1\r\n", "b.csv": "", "c.csv": "\r\n日\r\n"}
+        for name, text in texts.items():
+            with open(f"{scratch}/{encoding}/{name}", "rb") as file:
+                data = file.read()
+            assert data == text.encode(encoding, errors="replace") and made[name] == (text.count("\r\n"), len(data))
