@@ -8,8 +8,9 @@ from there. A replayed batch writes its folder anew and reads what it read befor
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagseries.sinks.files import full_path, open_filesystem
 from tagseries.streaming.common import as_local
@@ -33,23 +34,35 @@ class WaitingRows:
         self.latest = {}  # the greatest time in each folder of this run
         self.exported = None
 
-    def take_closed(self, batch: DataFrame, batch_id: int) -> tuple[list[tuple], DataFrame | None]:
-        """Add ``batch``; the windows that it closes as (start, end), and their rows with ``window_start`` and ``window_end``."""
+    def add(self, batch: DataFrame, batch_id: int, *by: str) -> list:
+        """Add ``batch``; the values of its columns ``by``, each once."""
         spark = batch.sparkSession
         self._remove_exported(spark)  # the batch before is finished, so nothing reads them again
         added = f"{self.path}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(added)
-        found = spark.read.schema(batch.schema).parquet(added).groupBy("closed_start", "closed_end").agg(F.max("ts").alias("latest")).collect()
+        found = spark.read.schema(batch.schema).parquet(added).groupBy(*by).agg(F.max("ts").alias("latest")).collect()
         self.latest[batch_id] = max((r["latest"] for r in found if r["latest"] is not None), default=None)
+        return found
+
+    def between(self, spark: SparkSession, schema: StructType, batch_id: int, start, end) -> DataFrame:
+        """The rows from ``start`` to before ``end`` that are there by this micro-batch, with ``window_start`` and ``window_end``.
+
+        They count as exported from then on.
+        """
+        self.exported = end
+        rows = spark.read.schema(StructType(schema.fields).add("batch_id", "long")).parquet(self.path).where(
+            (F.col("batch_id") <= batch_id) & (F.col("ts") >= _time(start)) & (F.col("ts") < _time(end)))
+        rows = rows.drop("batch_id").withColumn("_window", F.window("ts", self.width))
+        return rows.select(F.col("_window.start").alias("window_start"), F.col("_window.end").alias("window_end"), "*").drop("_window")
+
+    def take_closed(self, batch: DataFrame, batch_id: int) -> tuple[list[tuple], DataFrame | None]:
+        """Add ``batch``; the windows that it closes as (start, end), and their rows with ``window_start`` and ``window_end``."""
+        found = self.add(batch, batch_id, "closed_start", "closed_end")
         windows = sorted((r["closed_start"], r["closed_end"]) for r in found if r["closed_start"] is not None)
         if not windows:
             return [], None
         # windows close in order of time: those between the first and the last of a batch close with it
-        self.exported = windows[-1][1]
-        rows = spark.read.schema(batch.schema.add("batch_id", "long")).parquet(self.path).where(
-            (F.col("batch_id") <= batch_id) & (F.col("ts") >= _time(windows[0][0])) & (F.col("ts") < _time(self.exported)))
-        rows = rows.drop("batch_id", "closed_start", "closed_end").withColumn("_window", F.window("ts", self.width))
-        return windows, rows.select(F.col("_window.start").alias("window_start"), F.col("_window.end").alias("window_end"), "*").drop("_window")
+        return windows, self.between(batch.sparkSession, batch.schema, batch_id, windows[0][0], windows[-1][1]).drop("closed_start", "closed_end")
 
     def _remove_exported(self, spark) -> None:
         for batch_id, latest in list(self.latest.items()):

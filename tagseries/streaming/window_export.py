@@ -17,8 +17,6 @@ checkpoint makes a restart continue where it stopped.
 from __future__ import annotations
 
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +27,10 @@ from tagseries.operators.windows import to_datetime
 from tagseries.plans.window_files import file_name_for, write_window_files
 from tagseries.sinks.files import full_path, path_exists, write_named_files
 from tagseries.sinks.tables import LOG_COLUMNS
-from tagseries.session import ship_package
 from tagseries.streaming.common import as_instant, as_local
 from tagseries.streaming.waiting import WaitingRows, closing_windows
 
 HISTORY_FILE_COLUMNS = ["ts", "value", "tag_name"]
-_EPOCH = "1970-01-01 00:00:00"
 
 
 def listed_samples(samples: DataFrame, tags: DataFrame) -> DataFrame:
@@ -55,6 +51,11 @@ def _closed_before(spark, closed_path: str, batch_id: int):
     return ends.where(F.col("batch_id") < batch_id).agg(F.max("end_time")).first()[0]
 
 
+def _save_closed(spark, closed_path: str, batch_id: int, windows: list[tuple]) -> None:
+    latest = spark.createDataFrame([(max(e for _, e in windows),)], "end_time timestamp_ntz")
+    latest.write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")
+
+
 def _empty_windows(last, windows: list[tuple]) -> list[tuple]:
     """Closed windows without rows, from ``last`` (the end of what this stream closed before, or
     its first window) to the latest window closed now. Once a window closes, every earlier one has."""
@@ -68,45 +69,29 @@ def _empty_windows(last, windows: list[tuple]) -> list[tuple]:
     return gaps
 
 
-def window_clock(stream: DataFrame, first_window, width: str = "1 hour", delay: str = "2 hours") -> DataFrame:
-    """(window_start, window_end) of every window from ``first_window`` on, with or without samples, when it closes.
+def _windows_up_to(start, seen, width: str, delay: str) -> list[tuple]:
+    """(start, end) of every window from ``start`` on that has closed once a sample of the time ``seen`` is there."""
+    span, closed = pd.Timedelta(width).to_pytimedelta(), []
+    while start + span <= seen - pd.Timedelta(delay).to_pytimedelta():
+        closed.append((start, start + span))
+        start += span
+    return closed
+
 
-    An event-time timer is set to the end of the oldest open window. Each task sends only
-    its latest time, so the one group that holds the timer gets few rows.
+def _export_closed(spark, folder: str, log_path: str, windows_path: str, export_type: str, first_window, delay: str,
+                   closed_path: str, waiting: WaitingRows):
+    """Write the file, the log row and the status row of every window that a micro-batch closes.
+
+    This runs in the session ``spark``: that of a stream with state has no adaptive execution, so each step
+    there takes as many tasks as shuffle partitions, however few rows it has.
     """
-    ship_package(stream.sparkSession)
-    span = int(pd.Timedelta(width).total_seconds() * 1000)
-    first = int((to_datetime(first_window) - to_datetime(_EPOCH)).total_seconds() * 1000)
-
-    def latest(batches):
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([pa.array([pc.max(batch.column(0)).as_py()], batch.column(0).type)], ["event_time"])
-
-    def close(key, rows, state):
-        for _ in rows:
-            pass
-        start, passed = state.get[0] if state.exists else first, state.getCurrentWatermarkMs()
-        closed = list(range(start, passed - span + 1, span))
-        start += span * len(closed)
-        state.update((start,))
-        state.setTimeoutTimestamp(start + span - 1)
-        yield pd.DataFrame({"start_ms": pd.Series(closed, dtype="int64")})
-
-    times = (stream.select(as_instant("ts").alias("event_time")).where("event_time is not null")
-             .mapInArrow(latest, "event_time timestamp").withColumn("clock", F.lit(0)).withWatermark("event_time", delay))
-    ends = times.groupBy("clock").applyInPandasWithState(close, "start_ms long", "start_ms long", "append", "EventTimeTimeout")
-    start = F.timestamp_millis("start_ms")
-    return ends.select(as_local(start).alias("window_start"), as_local(F.timestamp_millis(F.col("start_ms") + span)).alias("window_end"))
-
-
-def _export_closed(folder: str, log_path: str, windows_path: str, export_type: str, waiting: WaitingRows):
-    """Write the file, the log row and the status row of every window that a micro-batch closes."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        closed, rows = waiting.take_closed(batch, batch_id)
+        seen = max((r["seen"] for r in waiting.add(batch, batch_id, "seen") if r["seen"] is not None), default=None)
+        start = _closed_before(spark, closed_path, batch_id) or to_datetime(first_window)
+        closed = _windows_up_to(start, seen, waiting.width, delay) if seen is not None else []
         if not closed:
             return
+        rows = waiting.between(spark, batch.schema, batch_id, start, closed[-1][1]).drop("seen")
         windows = spark.createDataFrame(closed, "window_start timestamp_ntz, window_end timestamp_ntz").withColumn("file_name", file_name_for("range"))
         kept = changes(rows, per=["window_start"]).withColumn("value", to_number("raw_value"))
         manifest = write_window_files(kept.withColumn("file_name", file_name_for("range")), windows.select("file_name"), folder,
@@ -117,6 +102,7 @@ def _export_closed(folder: str, log_path: str, windows_path: str, export_type: s
             new_log = new_log.join(spark.read.parquet(log_path).select(*LOG_COLUMNS), LOG_COLUMNS, "left_anti")
         new_log.coalesce(1).write.mode("append").parquet(log_path)
         status.coalesce(1).write.mode("overwrite").parquet(f"{windows_path}/batch_id={batch_id}")
+        _save_closed(spark, closed_path, batch_id, closed)
 
     return run
 
@@ -126,14 +112,16 @@ def stream_every_window(stream: DataFrame, tags: DataFrame, folder: str, log_pat
     """Start a streaming export that writes and logs every window from ``first_window`` on once it closes, also without samples.
 
     Which windows close depends on time alone: an empty window doesn't wait for a later one with
-    samples. ``windows_path`` takes a row for each closed window: its bounds, file and number of lines.
+    samples. The stream's state is the latest time of all samples, in one partition.
+    ``windows_path`` takes a row for each closed window: its bounds, file and number of lines.
     Processes what is there and stops; a later start with the same ``checkpoint`` goes on.
     """
     samples = listed_samples(stream.select("ts", "tag_name", "raw_value"), tags).where(F.col("ts") >= ntz(to_datetime(first_window)))
-    clock = window_clock(stream, first_window, width, delay).select(F.col("window_start").alias("closed_start"), F.col("window_end").alias("closed_end"))
-    return (samples.unionByName(clock, allowMissingColumns=True).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .foreachBatch(_export_closed(folder, log_path, windows_path, export_type, WaitingRows(f"{checkpoint}/waiting", width))).start())
+    latest = stream.agg(F.max("ts").alias("seen"))  # also of tags that aren't listed
+    export = _export_closed(stream.sparkSession, folder, log_path, windows_path, export_type, first_window, delay,
+                            f"{checkpoint}/closed_windows", WaitingRows(f"{checkpoint}/waiting", width))
+    return (samples.unionByName(latest, allowMissingColumns=True).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).foreachBatch(export).start())
 
 
 def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type: str, empty_windows: bool,
@@ -166,8 +154,7 @@ def _export_batch(folder: str, log_path: str, rows_path: str | None, export_type
         if existing is not None:
             new_log = new_log.join(existing, LOG_COLUMNS, "left_anti")
         new_log.write.mode("append").parquet(log_path)
-        latest = spark.createDataFrame([(max(e for _, e in windows),)], "end_time timestamp_ntz")
-        latest.write.mode("overwrite").parquet(f"{closed_path}/batch_id={batch_id}")
+        _save_closed(spark, closed_path, batch_id, windows)
 
     return run
 

@@ -26,3 +26,15 @@ def test_state_does_not_grow_with_samples(spark, scratch, kind):
     query.awaitTermination()
     assert query.exception() is None
     assert 1 <= max(sum(o["numRowsTotal"] for o in p["stateOperators"]) for p in query.recentProgress) <= 2
+
+
+def test_the_clock_of_every_window_takes_one_task(spark, scratch):
+    """However many shuffle partitions there are: each would start a task in every micro-batch, for one row in all."""
+    spark.sql("SELECT timestamp_ntz'2024-03-10 05:00:00' AS ts, 'a' AS tag_name, '1' AS raw_value").write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("ts timestamp_ntz, tag_name string, raw_value string").parquet(f"{scratch}/in")
+    query = stream_every_window(stream, spark.createDataFrame([("a",)], "tag_name string"), f"{scratch}/out", f"{scratch}/log", f"{scratch}/state",
+                                f"{scratch}/windows", DAY)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert [o["numStateStoreInstances"] for o in query.lastProgress["stateOperators"]] == [1]
+    assert spark.read.parquet(f"{scratch}/windows").count() == 3
