@@ -79,14 +79,20 @@ def _windows_up_to(start, seen, width: str, delay: str) -> list[tuple]:
 
 
 def _export_closed(spark, folder: str, log_path: str, windows_path: str, export_type: str, first_window, delay: str,
-                   closed_path: str, waiting: WaitingRows):
+                   closed_path: str, seen_path: str, waiting: WaitingRows):
     """Write the file, the log row and the status row of every window that a micro-batch closes.
 
     This runs in the session ``spark``: that of a stream with state has no adaptive execution, so each step
     there takes as many tasks as shuffle partitions, however few rows it has.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        seen = max((r["seen"] for r in waiting.add(batch, batch_id, "seen") if r["seen"] is not None), default=None)
+        now = max((r["seen"] for r in waiting.add(batch, batch_id, "seen") if r["seen"] is not None), default=None)
+        # what earlier batches had seen closes windows, as a watermark does; the last batch brings no samples
+        times = spark.createDataFrame([], "seen timestamp_ntz, batch_id long")
+        if batch_id:
+            times = spark.read.schema(times.schema).parquet(seen_path)
+        seen = times.where(F.col("batch_id") < batch_id).agg(F.max("seen")).first()[0]
+        spark.createDataFrame([(now,)], "seen timestamp_ntz").write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
         start = _closed_before(spark, closed_path, batch_id) or to_datetime(first_window)
         closed = _windows_up_to(start, seen, waiting.width, delay) if seen is not None else []
         if not closed:
@@ -117,9 +123,10 @@ def stream_every_window(stream: DataFrame, tags: DataFrame, folder: str, log_pat
     Processes what is there and stops; a later start with the same ``checkpoint`` goes on.
     """
     samples = listed_samples(stream.select("ts", "tag_name", "raw_value"), tags).where(F.col("ts") >= ntz(to_datetime(first_window)))
-    latest = stream.agg(F.max("ts").alias("seen"))  # also of tags that aren't listed
+    # also of tags that aren't listed; the watermark has Spark run a last batch once all samples are read
+    latest = stream.select("ts", as_instant("ts").alias("event_time")).withWatermark("event_time", delay).agg(F.max("ts").alias("seen"))
     export = _export_closed(stream.sparkSession, folder, log_path, windows_path, export_type, first_window, delay,
-                            f"{checkpoint}/closed_windows", WaitingRows(f"{checkpoint}/waiting", width))
+                            f"{checkpoint}/closed_windows", f"{checkpoint}/seen", WaitingRows(f"{checkpoint}/waiting", width))
     return (samples.unionByName(latest, allowMissingColumns=True).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).foreachBatch(export).start())
 
